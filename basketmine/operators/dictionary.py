@@ -98,6 +98,17 @@ class ItemDictionary:
     items: list[str] | None = None
     keys: list[tuple] | None = field(default=None, repr=False)
 
+    @classmethod
+    def from_table(cls, table: DataFrame, group_cols: tuple[str, ...] = ()) -> "ItemDictionary":
+        """Reopen a saved dictionary table (group..., item, freq, item_rank, code)."""
+        rows = table.limit(LITERAL_DICTIONARY_MAX_ITEMS + 1).collect()
+        if len(rows) > LITERAL_DICTIONARY_MAX_ITEMS:
+            return cls(table, tuple(group_cols))
+        rows = sorted(rows, key=lambda r: r["code"])
+        items = [r["item"] for r in rows]
+        keys = [(*[r[g] for g in group_cols], r["item"]) for r in rows]
+        return cls(table, tuple(group_cols), items=items, keys=keys)
+
     @property
     def literal(self) -> bool:
         return self.items is not None

@@ -372,3 +372,62 @@ def rule_consequent_sets(spark: SparkSession, tables: str, support: float = DEFA
     return users.join(answers, "codes", "left").select(
         "user_id", F.coalesce(F.col("items"), F.array().cast("array<string>")).alias("items")
     )
+
+
+# -- catalog checks ------------------------------------------------------------------------
+def unknown_tokens(lines: DataFrame, catalog: DataFrame, source: str) -> DataFrame:
+    """(source, token, line_id) for every token of ``lines`` that is no catalog code.
+
+    Codes compare exactly: case and every character count.  The catalog is
+    broadcast when a count shows it small; the explode and anti-join then run
+    without a shuffle.
+    """
+    from basketmine.config import BROADCAST_MAX_ROWS
+    from basketmine.session import broadcast_if_small
+
+    codes, _ = broadcast_if_small(catalog.select(F.col("item").alias("token")).distinct(), BROADCAST_MAX_ROWS)
+    tokens = scan_baskets(lines).select(F.col("basket_id").alias("line_id"), F.explode("items").alias("token"))
+    return tokens.join(codes, "token", "left_anti").select(F.lit(source).alias("source"), "token", "line_id")
+
+
+def unknown_item_quarantine(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
+    """Tokens of basket and user lines that are not catalog codes:
+    (source, token, n_occurrences, n_lines, first_line_id).  Lines holding
+    one are written with their raw text to a quarantine table."""
+    from basketmine.session import new_work_dir
+
+    output = output or new_work_dir(spark, "unknown_item_quarantine")
+    catalog = read_table(spark, tables, "item_catalog")
+    sources = {"baskets": read_table(spark, tables, "basket_lines"), "users": read_table(spark, tables, "user_lines")}
+    found = None
+    for source, lines in sources.items():
+        part = unknown_tokens(lines, catalog, source)
+        found = part if found is None else found.unionByName(part)
+    found = materialize(found)
+    per_line = found.groupBy("source", "token", "line_id").agg(F.count(F.lit(1)).alias("_n"))
+    summary = per_line.groupBy("source", "token").agg(
+        F.sum("_n").alias("n_occurrences"),
+        F.count(F.lit(1)).alias("n_lines"),
+        F.min("line_id").alias("first_line_id"),
+    )
+    flagged = found.select("source", "line_id").distinct()
+    quarantined = None
+    for source, lines in sources.items():
+        part = lines.join(flagged.filter(F.col("source") == source).select("line_id"), "line_id", "left_semi").select(
+            F.lit(source).alias("source"), "line_id", "line"
+        )
+        quarantined = part if quarantined is None else quarantined.unionByName(part)
+    quarantined.write.mode("errorifexists").parquet(f"{output}/quarantine")
+    return summary
+
+
+def category_frequent_itemsets(spark: SparkSession, tables: str, support: float = DEFAULT_SUPPORT) -> DataFrame:
+    """Frequent sets of departments, mapping basket tokens through the catalog:
+    (departments, size, freq).  Tokens outside the catalog are dropped and a
+    department counts once per basket."""
+    from basketmine.operators.lookup import map_tokens
+
+    catalog = read_table(spark, tables, "item_catalog")
+    baskets = map_tokens(basket_tokens(spark, tables), "items", catalog, "item", "department", "departments")
+    model = mine(baskets.select("basket_id", F.col("departments").alias("items")), support, count_repeats=False)
+    return model.itemsets().select(F.col("items").alias("departments"), "size", "freq")

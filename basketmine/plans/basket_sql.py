@@ -234,3 +234,52 @@ FROM itemsets i"""
 )
 
 LEVELWISE_FREQUENT_ITEMSETS_SQL = _basket("SELECT items, CAST(len(items) AS INTEGER) AS level, freq FROM itemsets")
+
+UNKNOWN_ITEM_QUARANTINE_SQL = (
+    "WITH "
+    + _tokens("basket_lines", "btok")
+    + ",\n"
+    + _tokens("user_lines", "utok")
+    + """,
+unk AS (SELECT 'baskets' AS source, line_id, unnest(items) AS token FROM btok
+        UNION ALL SELECT 'users', line_id, unnest(items) FROM utok)
+SELECT source, token, count(*) AS n_occurrences, count(DISTINCT line_id) AS n_lines, min(line_id) AS first_line_id
+FROM unk WHERE token NOT IN (SELECT item FROM item_catalog) GROUP BY source, token"""
+)
+
+CATEGORY_FREQUENT_ITEMSETS_SQL = (
+    "WITH RECURSIVE "
+    + _tokens("basket_lines", "btok")
+    + """,
+thr AS (SELECT CAST(ceil(CAST(0.092 AS DOUBLE) * CAST(count(*) AS DOUBLE)) AS BIGINT) AS min_count FROM basket_lines),
+dx AS (SELECT DISTINCT t.line_id, c.department AS item
+       FROM (SELECT line_id, unnest(items) AS token FROM btok) t JOIN item_catalog c ON c.item = t.token),
+fi AS (SELECT item, count(*) AS freq FROM dx GROUP BY item HAVING count(*) >= (SELECT min_count FROM thr)),
+sets AS (SELECT line_id, list_sort(list(item)) AS items FROM dx SEMI JOIN fi USING (item) GROUP BY line_id),
+cb AS (SELECT items, count(*) AS w FROM sets WHERE len(items) >= 2 GROUP BY items),
+subs(items, w, s, pos) AS (
+  SELECT items, w, []::VARCHAR[], 0 FROM cb
+  UNION ALL
+  SELECT items, w, list_append(s, items[p]), p FROM subs, range(pos + 1, len(items) + 1) t(p)),
+multi AS (SELECT s AS items, CAST(sum(w) AS BIGINT) AS freq FROM subs WHERE len(s) >= 2 GROUP BY s
+          HAVING sum(w) >= (SELECT min_count FROM thr))
+SELECT [item] AS departments, 1 AS size, freq FROM fi
+UNION ALL SELECT items, CAST(len(items) AS INTEGER), freq FROM multi"""
+)
+
+LEVEL_SUMMARY_SQL = _basket(
+    """, ext AS (SELECT DISTINCT list_sort(list_append(s.items, f.item)) AS items
+            FROM itemsets s JOIN fi f ON NOT list_contains(s.items, f.item) WHERE len(s.items) >= 2),
+cand AS (SELECT e.items FROM ext e WHERE (SELECT count(*) FROM itemsets t
+           WHERE len(t.items) = len(e.items) - 1 AND list_has_all(e.items, t.items)) = len(e.items)),
+cands AS (SELECT 1 AS size, count(DISTINCT item) AS n FROM bx
+          UNION ALL SELECT 2, count(*) FROM fi a JOIN fi b ON a.item < b.item HAVING count(*) > 0
+          UNION ALL SELECT len(items), count(*) FROM cand GROUP BY len(items)),
+per AS (SELECT CAST(c.size AS INTEGER) AS size, c.n AS n_candidates,
+               (SELECT count(*) FROM itemsets i WHERE len(i.items) = c.size) AS n_itemsets,
+               (SELECT count(*) FROM rules r WHERE len(r.antecedent) + 1 = c.size) AS n_rules,
+               (SELECT count(*) FROM kept k WHERE len(k.antecedent) + 1 = c.size) AS n_kept_rules
+        FROM cands c)
+SELECT * FROM per
+UNION ALL SELECT NULL, sum(n_candidates), sum(n_itemsets), sum(n_rules), sum(n_kept_rules) FROM per"""
+)
