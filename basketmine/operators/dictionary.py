@@ -77,8 +77,11 @@ def count_items(baskets: DataFrame, group_cols: tuple[str, ...] = (), distinct:
     one row per input partition in the shuffle.
     """
     items = F.array_distinct("items") if distinct else F.col("items")
+    # explode_outer keeps the optimizer from inferring a "non-empty" filter
+    # that would evaluate the tokenizer a second time before the explode.
     return (
-        baskets.select(*group_cols, F.explode(items).alias("item"))
+        baskets.select(*group_cols, F.explode_outer(items).alias("item"))
+        .filter(F.col("item").isNotNull())
         .groupBy(*group_cols, "item")
         .agg(F.count(F.lit(1)).alias("freq"))
     )
@@ -186,13 +189,13 @@ def build_dictionary(
     """Keep the items of ``counts`` (group..., item, freq) that reach the
     threshold, rank them by count descending then item, and assign codes."""
     group_cols = thresholds.group_cols
-    frequent = materialize(thresholds.keep(counts))
+    frequent = thresholds.keep(counts)
     order = [*[F.col(g) for g in group_cols], F.col("freq").desc(), F.col("item")]
     capped = frequent.limit(LITERAL_DICTIONARY_MAX_ITEMS + 1).collect()
     spark = counts.sparkSession
     if len(capped) <= LITERAL_DICTIONARY_MAX_ITEMS:
         return _literal_dictionary(spark, capped, group_cols, counts.schema)
-    numbered = number_rows(frequent, order, name="code")
+    numbered = number_rows(materialize(frequent), order, name="code")
     if group_cols:
         first = numbered.groupBy(*group_cols).agg(F.min("code").alias("_first"))
         numbered = numbered.join(first, list(group_cols))

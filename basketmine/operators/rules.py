@@ -61,7 +61,8 @@ def prune_rules(rules: DataFrame) -> DataFrame:
         links.filter(F.col("parent_confidence") >= F.col("confidence")).select(*RULE_KEY, "_n").distinct()
     )
     largest = sized.agg(F.max("_n")).first()[0] or 0
-    dropped_level = materialize(violators.filter(F.col("_n") == 2))
+    violators = materialize(violators)
+    dropped_level = violators.filter(F.col("_n") == 2)
     dropped = [dropped_level]
     for size in range(3, largest + 1):
         inherited = (
@@ -73,7 +74,7 @@ def prune_rules(rules: DataFrame) -> DataFrame:
             )
             .select(*RULE_KEY, "_n")
         )
-        dropped_level = materialize(violators.filter(F.col("_n") == size).unionByName(inherited).distinct())
+        dropped_level = violators.filter(F.col("_n") == size).unionByName(inherited).distinct()
         dropped.append(dropped_level)
     all_dropped = dropped[0]
     for level in dropped[1:]:

@@ -31,7 +31,7 @@ def basket_tokens(spark: SparkSession, tables: str) -> DataFrame:
 
 def user_tokens(spark: SparkSession, tables: str) -> DataFrame:
     """(user_id, line_id, items) for every user line, numbered in file order."""
-    return materialize(scan_user_baskets(read_table(spark, tables, "user_lines")))
+    return scan_user_baskets(read_table(spark, tables, "user_lines"))
 
 
 def basket_model(spark: SparkSession, tables: str, support: float = DEFAULT_SUPPORT, count_repeats: bool = True) -> BasketModel:

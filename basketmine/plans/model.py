@@ -115,7 +115,7 @@ class BasketModel:
         ``item``, ``confidence`` and ``rule_antecedent`` of the best rule (nulls
         when none).  Equal encoded baskets are scored once and the answers are
         joined back, so a basket content held by many rows costs one match."""
-        encoded = materialize(self.encode(baskets).select(key, "codes"))
+        encoded = self.encode(baskets).select(key, "codes")
         distinct = encoded.filter(F.size("codes") > 0).select("codes").distinct()
         answers = materialize(self.best_answers(distinct))
         answers, _ = broadcast_if_small(answers, BROADCAST_MAX_ROWS)
@@ -148,5 +148,5 @@ def mine(
     encoded = dictionary.encode(baskets.select(*group_cols, "items"), "items", "codes")
     compressed = compress_codes(encoded, group_cols)
     singles = dictionary.table.select(*group_cols, F.array("code").alias("codes"), "freq")
-    itemsets = materialize(mine_levels(compressed, singles, thresholds))
+    itemsets = mine_levels(compressed, singles, thresholds)
     return BasketModel(dictionary, thresholds, itemsets, count_repeats)

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from basketmine.session import spread
+
 # Raw text lines of basket or user files, one row per line.
 LINES_SCHEMA = "line_id bigint, src_file string, line_no bigint, line string"
 
@@ -36,4 +38,4 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     reader = spark.read
     if name in SCHEMAS:
         reader = reader.schema(SCHEMAS[name])
-    return reader.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+    return spread(reader.parquet(f"{folder.rstrip('/')}/{name}.parquet"))
