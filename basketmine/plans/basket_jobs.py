@@ -431,3 +431,34 @@ def category_frequent_itemsets(spark: SparkSession, tables: str, support: float
     baskets = map_tokens(basket_tokens(spark, tables), "items", catalog, "item", "department", "departments")
     model = mine(baskets.select("basket_id", F.col("departments").alias("items")), support, count_repeats=False)
     return model.itemsets().select(F.col("items").alias("departments"), "size", "freq")
+
+
+# -- estimates --------------------------------------------------------------------------------
+def approx_frequent_items(spark: SparkSession, tables: str, support: float = DEFAULT_SUPPORT, eps: float = 0.001) -> DataFrame:
+    """Frequent items and counts from one bounded-memory pass: (item, est_freq)."""
+    from basketmine.operators.approx import approx_frequent_items as estimate
+
+    return estimate(basket_tokens(spark, tables), support, eps)
+
+
+def sampled_frequent_itemsets(
+    spark: SparkSession, tables: str, support: float = DEFAULT_SUPPORT, fraction: float = 0.1, seed: int = 17
+) -> DataFrame:
+    """Frequent itemsets found on a sample of baskets: (items, size, est_support)."""
+    from basketmine.operators.approx import sampled_frequent_itemsets as estimate
+
+    return estimate(basket_tokens(spark, tables), support, fraction, seed)
+
+
+def approx_distinct_baskets(spark: SparkSession, tables: str) -> DataFrame:
+    """Rows and estimated distinct basket contents: (n_baskets, est_distinct)."""
+    from basketmine.operators.approx import approx_distinct_contents
+
+    return approx_distinct_contents(basket_tokens(spark, tables))
+
+
+def approx_basket_size_quantiles(spark: SparkSession, tables: str) -> DataFrame:
+    """Approximate basket-size quantiles and the exact maximum: (quantile, size)."""
+    from basketmine.operators.approx import approx_size_quantiles
+
+    return approx_size_quantiles(basket_tokens(spark, tables))
