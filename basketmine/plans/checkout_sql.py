@@ -121,3 +121,11 @@ SELECT l.user_id, l.basket_id, m.item, m.confidence FROM latest l LEFT JOIN m ON
 PURCHASE_LINE_VALIDATION_SQL = _with(_LINES) + """SELECT line_key, basket_id, item AS raw_item,
        CASE WHEN clean_item IS NULL THEN 'null_item' ELSE 'unknown_item' END AS reason
 FROM cl WHERE clean_item IS NULL OR clean_item NOT IN (SELECT item FROM item_catalog)"""
+
+UPSERT_LATEST_BASKETS_SQL = _with(_LINES) + """SELECT user_id, basket_id, basket_ts, items FROM (
+  SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY basket_ts DESC, basket_id DESC) AS rn
+  FROM pb WHERE user_id IS NOT NULL) WHERE rn = 1"""
+
+INCREMENTAL_ITEM_COUNTS_SQL = _with(_LINES) + """SELECT clean_item AS item, count(*) AS n_lines,
+       CAST(sum(qty) AS BIGINT) AS units, count(DISTINCT basket_id) AS n_baskets
+FROM cl WHERE clean_item IS NOT NULL GROUP BY clean_item"""
