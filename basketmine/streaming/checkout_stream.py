@@ -189,8 +189,10 @@ BASKET_STATE_SCHEMA = (
     "user_id long, store_id int, basket_ts timestamp, items array<string>, n_lines long, last_event timestamp"
 )
 BASKET_SCHEMA = (
-    "basket_id long, user_id long, store_id int, basket_ts timestamp, items array<string>, n_lines int"
+    "basket_id long, user_id long, store_id int, basket_ts timestamp, items array<string>, n_lines int, "
+    "closed_at long"
 )
+BASKET_COLUMNS = ["basket_id", "user_id", "store_id", "basket_ts", "items", "n_lines"]
 
 
 def _basket_state(close_after_ms: int):
@@ -206,6 +208,7 @@ def _basket_state(close_after_ms: int):
                     "basket_ts": [basket_ts],
                     "items": [sorted(items, key=lambda s: s.encode("utf-8"))],
                     "n_lines": [int(n_lines)],
+                    "closed_at": [int(state.getCurrentWatermarkMs())],
                 }
             )
             return
@@ -236,18 +239,24 @@ def _basket_state(close_after_ms: int):
     return update
 
 
-def assemble_stream_baskets(lines: DataFrame, close_after: int = 3600) -> DataFrame:
+def assemble_stream_baskets(lines: DataFrame, close_after: int = 3600, keep_close_time: bool = False) -> DataFrame:
     """Baskets of on-time lines, each emitted once: when the watermark has
     passed its last scan by ``close_after`` seconds, no on-time line of it can
-    still arrive.  (basket_id, user_id, store_id, basket_ts, items, n_lines)."""
+    still arrive.  (basket_id, user_id, store_id, basket_ts, items, n_lines),
+    plus ``closed_at`` (the watermark in ms when it closed) on request.
+
+    The gap is a property of checkouts: a basket whose scans pause for longer
+    than ``close_after`` is emitted when the pause begins, and a later line
+    of it would open a second row."""
     on_time = on_time_lines(lines).select("basket_id", "user_id", "store_id", "event_ts", "clean_item")
-    return on_time.groupBy("basket_id").applyInPandasWithState(
+    baskets = on_time.groupBy("basket_id").applyInPandasWithState(
         _basket_state(close_after * 1000),
         outputStructType=BASKET_SCHEMA,
         stateStructType=BASKET_STATE_SCHEMA,
         outputMode="append",
         timeoutConf=GroupStateTimeout.EventTimeTimeout,
     )
+    return baskets if keep_close_time else baskets.select(*BASKET_COLUMNS)
 
 
 def run_basket_assembly(spark: SparkSession, landing: str, output: str, late_output: str, checkpoint: str) -> DataFrame:
@@ -269,3 +278,49 @@ def run_basket_assembly(spark: SparkSession, landing: str, output: str, late_out
 
 def basket_day(baskets: DataFrame) -> DataFrame:
     return baskets.withColumn("day", utc_day(F.col("basket_ts")))
+
+
+# -- scoring and daily pairs over closed baskets ------------------------------------------------
+def read_batches(spark: SparkSession, output: str, schema: str) -> DataFrame:
+    """Union of the micro-batch folders ``<output>/batch=<id>-<attempt>``,
+    one committed attempt per batch id (a batch replayed after a stop writes
+    the same rows again under a new attempt)."""
+    from basketmine.sources.files import committed
+
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    root = jvm.org.apache.hadoop.fs.Path(output)
+    fs = root.getFileSystem(conf)
+    if not fs.exists(root):
+        return spark.createDataFrame([], schema)
+    chosen = {}
+    for status in fs.listStatus(root):
+        name = status.getPath().getName()
+        if name.startswith("batch=") and committed(spark, f"{output}/{name}"):
+            chosen.setdefault(name.split("-")[0], name)
+    if not chosen:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(*[f"{output}/{n}" for n in sorted(chosen.values())])
+
+
+def _batch_writer(output: str, transform):
+    def write(frame: DataFrame, batch_id: int) -> None:
+        transform(frame).write.parquet(f"{output}/batch={batch_id:012d}-{uuid.uuid4().hex}")
+
+    return write
+
+
+RECOMMEND_SCHEMA = "basket_id bigint, item string, confidence double"
+
+
+def run_stream_recommend(spark: SparkSession, landing: str, model, output: str, checkpoint: str) -> DataFrame:
+    """Score each basket closed by the stream against a fixed ``model`` (a
+    :class:`~basketmine.plans.model.BasketModel` loaded once for the run) and
+    append (basket_id, item, confidence) per basket."""
+
+    def score(frame: DataFrame) -> DataFrame:
+        return model.score(frame.select("basket_id", "items"), "basket_id").select("basket_id", "item", "confidence")
+
+    baskets = assemble_stream_baskets(read_checkout_stream(spark, landing))
+    _run(baskets.writeStream.foreachBatch(_batch_writer(output, score)), checkpoint)
+    return read_batches(spark, output, RECOMMEND_SCHEMA)
