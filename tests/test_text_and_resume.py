@@ -66,7 +66,9 @@ def test_levelwise_resumes_from_committed_levels(spark, scratch):
     again = {tuple(r["items"]): r["freq"] for r in mine_levelwise(baskets, 0.15, f"{scratch}/a").collect()}
     assert again == full
     assert os.path.exists(f"{scratch}/a/level=3/_SUCCESS")
-    assert not os.path.exists(f"{scratch}/a/level=4")
+    # Level 3 holds four sets, so level 4 is counted (and is empty); mining stops there.
+    assert spark.read.parquet(f"{scratch}/a/level=4").count() == 0
+    assert not os.path.exists(f"{scratch}/a/level=5")
 
 
 def _purchases(spark, rows):
