@@ -121,15 +121,29 @@ class ItemDictionary:
 
     # -- encoding -----------------------------------------------------------
     def _code_map(self) -> Column:
-        if not self.group_cols:
-            keys = [F.lit(item) for item in self.items]
-        else:
-            keys = [
-                F.struct(*[F.lit(v).alias(f"g{i}") for i, v in enumerate(key[:-1])], F.lit(key[-1]).alias("item"))
-                for key in self.keys
-            ]
+        """The literal item -> code map (no groups)."""
+        keys = [F.lit(item) for item in self.items]
         return F.map_from_arrays(F.array(*keys), F.array(*[F.lit(c) for c in range(len(self.items))]))
 
+    def _group_maps(self) -> Column:
+        """A literal map from group key to that group's item -> code map.
+
+        Spark looks map keys up by scanning them, so the group's map is found
+        once per row and each token then scans only its own group's items.
+        """
+        per_group: dict[tuple, list[tuple[str, int]]] = {}
+        for code, key in enumerate(self.keys):
+            per_group.setdefault(tuple(key[:-1]), []).append((key[-1], code))
+        group_keys, inner = [], []
+        for group, entries in per_group.items():
+            group_keys.append(F.struct(*[F.lit(v).alias(f"g{i}") for i, v in enumerate(group)]))
+            inner.append(
+                F.map_from_arrays(
+                    F.array(*[F.lit(item) for item, _ in entries]), F.array(*[F.lit(code) for _, code in entries])
+                )
+            )
+        return F.map_from_arrays(F.array(*group_keys), F.array(*inner))
+
     def encode(self, df: DataFrame, items: str = "items", out: str = "codes") -> DataFrame:
         """Add ``out``: the distinct frequent items of ``items`` as sorted codes.
 
@@ -137,21 +151,20 @@ class ItemDictionary:
         keep an empty array.  With a literal dictionary this is a per-row
         expression and needs no shuffle.
         """
-        if self.literal:
+        if not self.literal:
+            return self._encode_by_join(df, items, out)
+        if self.group_cols:
+            key = F.struct(*[F.col(g).alias(f"g{i}") for i, g in enumerate(self.group_cols)])
+            df = df.withColumn("_codes_of_group", F.try_element_at(self._group_maps(), key))
+            code_map = F.col("_codes_of_group")
+        else:
             code_map = self._code_map()
-            group_cols = self.group_cols
-
-            def lookup(t):
-                if not group_cols:
-                    return F.try_element_at(code_map, t)
-                key = F.struct(*[F.col(g).alias(f"g{i}") for i, g in enumerate(group_cols)], t.alias("item"))
-                return F.try_element_at(code_map, key)
-
-            codes = F.array_sort(
-                F.array_distinct(F.filter(F.transform(F.col(items), lookup), lambda c: c.isNotNull()))
+        codes = F.array_sort(
+            F.array_distinct(
+                F.filter(F.transform(F.col(items), lambda t: F.try_element_at(code_map, t)), lambda c: c.isNotNull())
             )
-            return df.withColumn(out, codes)
-        return self._encode_by_join(df, items, out)
+        )
+        return df.withColumn(out, F.coalesce(codes, F.array().cast("array<int>"))).drop("_codes_of_group")
 
     def _encode_by_join(self, df: DataFrame, items: str, out: str) -> DataFrame:
         keyed = materialize(df.withColumn("_row", F.monotonically_increasing_id()))
