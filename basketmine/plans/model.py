@@ -98,17 +98,20 @@ class BasketModel:
         """(codes, item, confidence, antecedent) for each distinct basket that matches a rule."""
         ranked = self.ranked_rule_codes()
         best = best_rule_per_basket(distinct_baskets, ranked)
-        answers = self.decode_rules(ranked.select("rule_no", "antecedent", "consequent", "confidence"))
-        answers, _ = broadcast_if_small(
-            answers.select(
-                "rule_no",
-                F.col("consequent").alias("item"),
-                "confidence",
-                F.col("antecedent").alias("rule_antecedent"),
-            ),
-            BROADCAST_MAX_ROWS,
-        )
-        return best.join(answers, "rule_no").drop("rule_no")
+        if "answers" not in self._cache:
+            answers = self.decode_rules(ranked.select("rule_no", "antecedent", "consequent", "confidence"))
+            self._cache["answers"] = broadcast_if_small(
+                materialize(
+                    answers.select(
+                        "rule_no",
+                        F.col("consequent").alias("item"),
+                        "confidence",
+                        F.col("antecedent").alias("rule_antecedent"),
+                    )
+                ),
+                BROADCAST_MAX_ROWS,
+            )[0]
+        return best.join(self._cache["answers"], "rule_no").drop("rule_no")
 
     def score(self, baskets: DataFrame, key: str) -> DataFrame:
         """Score baskets (``key``, ``items``): one row per input row with

@@ -324,3 +324,49 @@ def run_stream_recommend(spark: SparkSession, landing: str, model, output: str,
     baskets = assemble_stream_baskets(read_checkout_stream(spark, landing))
     _run(baskets.writeStream.foreachBatch(_batch_writer(output, score)), checkpoint)
     return read_batches(spark, output, RECOMMEND_SCHEMA)
+
+
+# -- refreshing the model from the stream ---------------------------------------------------------
+REFRESH_SCHEMA = "basket_id bigint, item string, confidence double, model_version bigint"
+STORED_BASKETS_SCHEMA = "basket_id bigint, user_id bigint, store_id int, basket_ts timestamp, items array<string>, n_lines int"
+
+
+def run_model_refresh(
+    spark: SparkSession,
+    landing: str,
+    output: str,
+    checkpoint: str,
+    support: float = 0.092,
+    refresh_every: int = 4,
+) -> DataFrame:
+    """Score streamed baskets with a rule model re-mined from the stream itself.
+
+    Closed baskets are appended to ``<output>/baskets``.  Every
+    ``refresh_every`` micro-batches (and whenever the job starts without a
+    model) the model is mined again over all baskets closed so far, its kept
+    rules are saved under ``<output>/models/v=<batch>``, and scoring switches
+    to it.  Each basket is scored with the newest model when it closes:
+    (basket_id, item, confidence, model_version).
+    """
+    from basketmine.plans.model import mine
+
+    baskets_path = f"{output}/baskets"
+    scores_path = f"{output}/scores"
+    current: dict = {}
+
+    def handle(frame: DataFrame, batch_id: int) -> None:
+        frame.write.parquet(f"{baskets_path}/batch={batch_id:012d}-{uuid.uuid4().hex}")
+        if "model" not in current or batch_id % refresh_every == 0:
+            seen = read_batches(spark, baskets_path, STORED_BASKETS_SCHEMA)
+            model = mine(seen.select("items"), support, count_repeats=False)
+            model.kept_rules().write.parquet(f"{output}/models/v={batch_id:012d}-{uuid.uuid4().hex}")
+            current.update(model=model, version=batch_id)
+        model = current["model"]
+        scored = model.score(frame.select("basket_id", "items"), "basket_id").select(
+            "basket_id", "item", "confidence", F.lit(current["version"]).cast("long").alias("model_version")
+        )
+        scored.write.parquet(f"{scores_path}/batch={batch_id:012d}-{uuid.uuid4().hex}")
+
+    baskets = assemble_stream_baskets(read_checkout_stream(spark, landing))
+    _run(baskets.writeStream.foreachBatch(handle), checkpoint)
+    return read_batches(spark, scores_path, REFRESH_SCHEMA)
