@@ -43,6 +43,7 @@ class Thresholds:
     n_baskets: int | None = None
     min_count: int | None = None
     table: DataFrame | None = None
+    _shipped: DataFrame | None = field(default=None, repr=False)
 
     @classmethod
     def overall(cls, baskets: DataFrame, support: float) -> "Thresholds":
@@ -66,8 +67,15 @@ class Thresholds:
         """Rows of ``df`` whose ``freq`` reaches their minimum count."""
         if not self.group_cols:
             return df.filter(F.col(freq) >= F.lit(self.min_count))
-        table, _ = broadcast_if_small(self.table.select(*self.group_cols, "min_count"), BROADCAST_MAX_ROWS)
-        return df.join(table, list(self.group_cols)).filter(F.col(freq) >= F.col("min_count")).drop("min_count")
+        if self._shipped is None:
+            self._shipped, _ = broadcast_if_small(
+                self.table.select(*self.group_cols, "min_count"), BROADCAST_MAX_ROWS
+            )
+        return (
+            df.join(self._shipped, list(self.group_cols))
+            .filter(F.col(freq) >= F.col("min_count"))
+            .drop("min_count")
+        )
 
 
 def count_items(baskets: DataFrame, group_cols: tuple[str, ...] = (), distinct: bool = False) -> DataFrame:

@@ -111,7 +111,7 @@ def candidates_from(level: DataFrame, k: int, group_cols: tuple[str, ...] = ())
 
 
 def count_candidates(
-    compressed: DataFrame, candidates: DataFrame, group_cols: tuple[str, ...] = ()
+    compressed: DataFrame, candidates: DataFrame, group_cols: tuple[str, ...] = (), small: bool | None = None
 ) -> DataFrame:
     """Weighted count of baskets containing each candidate: (group..., codes, freq).
 
@@ -120,7 +120,10 @@ def count_candidates(
     never the rarest of a larger set, fan out to no candidate at all.
     """
     cands = candidates.select(*group_cols, "codes", F.element_at("codes", -1).alias("_anchor"))
-    cands, _ = broadcast_if_small(cands, BROADCAST_MAX_ROWS)
+    if small is None:
+        cands, _ = broadcast_if_small(cands, BROADCAST_MAX_ROWS)
+    elif small:
+        cands = F.broadcast(cands)
     baskets = compressed.select(
         *group_cols, F.col("codes").alias("_basket"), "weight", F.explode("codes").alias("_anchor")
     )
@@ -153,7 +156,8 @@ def mine_levels(
     previous = singles
     k = 2
     start = start or {}
-    while previous.count() >= k:
+    previous_count = previous.count()
+    while previous_count >= k:
         if k in start:
             level = start[k]
         else:
@@ -162,14 +166,16 @@ def mine_levels(
                 counted = count_pairs(compressed, group_cols)
             else:
                 cands = materialize(candidates_from(previous, k, group_cols))
-                if cands.isEmpty():
+                n_cands = cands.count()
+                if n_cands == 0:
                     break
-                counted = count_candidates(compressed, cands, group_cols)
+                counted = count_candidates(compressed, cands, group_cols, small=n_cands <= BROADCAST_MAX_ROWS)
             level = materialize(thresholds.keep(counted))
             if on_level is not None:
                 level = on_level(k, level, cands)
         levels.append(level)
         previous = level
+        previous_count = level.count()
         k += 1
     result = levels[0]
     for level in levels[1:]:

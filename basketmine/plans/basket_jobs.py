@@ -26,7 +26,7 @@ from basketmine.sources.text import scan_baskets, scan_user_baskets
 # -- inputs ---------------------------------------------------------------------
 def basket_tokens(spark: SparkSession, tables: str) -> DataFrame:
     """(basket_id, items) for every basket line."""
-    return scan_baskets(read_table(spark, tables, "basket_lines"))
+    return scan_baskets(read_table(spark, tables, "basket_lines", ["line_id", "line"]))
 
 
 def user_tokens(spark: SparkSession, tables: str) -> DataFrame:

@@ -33,9 +33,16 @@ SCHEMAS = {
 }
 
 
-def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read ``<folder>/<name>.parquet`` with its fixed schema."""
+def read_table(spark: SparkSession, folder: str, name: str, columns: list[str] | None = None) -> DataFrame:
+    """Read ``<folder>/<name>.parquet`` with its fixed schema.
+
+    ``columns`` selects the columns a job needs before a small input is
+    spread, so the scan reads only those columns.
+    """
     reader = spark.read
     if name in SCHEMAS:
         reader = reader.schema(SCHEMAS[name])
-    return spread(reader.parquet(f"{folder.rstrip('/')}/{name}.parquet"))
+    table = reader.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+    if columns:
+        table = table.select(*columns)
+    return spread(table)
