@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from basketmine.config import BROADCAST_MAX_ROWS, DEFAULT_SUPPORT, check_support
-from basketmine.operators.dictionary import Thresholds, build_dictionary, count_items
+from basketmine.config import BROADCAST_MAX_ROWS, DEFAULT_SUPPORT
+from basketmine.operators.dictionary import Thresholds, build_dictionary
 from basketmine.operators.mining import compress_codes, count_candidates
 from basketmine.operators.purchases import (
     assemble_baskets,
