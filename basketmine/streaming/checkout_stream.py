@@ -370,3 +370,87 @@ def run_model_refresh(
     baskets = assemble_stream_baskets(read_checkout_stream(spark, landing))
     _run(baskets.writeStream.foreachBatch(handle), checkpoint)
     return read_batches(spark, scores_path, REFRESH_SCHEMA)
+
+
+# -- daily frequent pairs over closed baskets ---------------------------------------------------
+PAIRS_SCHEMA = "day date, item_a string, item_b string, freq bigint"
+DAY_BASKETS_SCHEMA = STORED_BASKETS_SCHEMA + ", closed_at bigint, day date"
+
+
+def frequent_pairs_per_day(baskets: DataFrame, support: float) -> DataFrame:
+    """(day, item_a, item_b, freq): pairs held by at least ceil(support x N_day)
+    of a day's baskets.  Only items frequent on that day can form such a pair,
+    so baskets are reduced to those items before pairs are counted."""
+    from basketmine.operators.dictionary import Thresholds, build_dictionary, count_items
+    from basketmine.operators.mining import compress_codes, count_pairs
+
+    thresholds = Thresholds.per_group(baskets, support, ["day"])
+    dictionary = build_dictionary(count_items(baskets, ("day",), distinct=True), thresholds)
+    compressed = compress_codes(dictionary.encode(baskets.select("day", "items")), ("day",))
+    pairs = thresholds.keep(count_pairs(compressed, ("day",)))
+    decoded = dictionary.decode(pairs, "codes", "_items").withColumn("_items", F.array_sort("_items"))
+    return decoded.select(
+        "day", F.element_at("_items", 1).alias("item_a"), F.element_at("_items", 2).alias("item_b"), "freq"
+    )
+
+
+def run_daily_frequent_pairs(
+    spark: SparkSession,
+    landing: str,
+    output: str,
+    checkpoint: str,
+    support: float = 0.092,
+    close_after: int = 3600,
+    basket_span: int = 86_400,
+) -> DataFrame:
+    """Per UTC day of streamed baskets, the pairs held by a support share of
+    that day's baskets: (day, item_a, item_b, freq), each day written once.
+
+    Closed baskets are kept under ``<output>/baskets``.  A day is mined once
+    the watermark at which baskets close is past the day's end by the closing
+    gap plus ``basket_span`` (the longest a checkout is taken to last), so no
+    basket begun that day is still open."""
+    baskets_path, pairs_path = f"{output}/baskets", f"{output}/pairs"
+    progress: dict = {}
+
+    def restore() -> None:
+        stored = read_batches(spark, baskets_path, DAY_BASKETS_SCHEMA)
+        row = stored.agg(F.max("closed_at").alias("w")).first()
+        progress["watermark"] = row["w"]
+        progress["days"] = {r["day"] for r in stored.select("day").distinct().collect()}
+        mined = read_batches(spark, pairs_path, "day date, mined boolean")
+        progress["mined"] = {r["day"] for r in mined.select("day").distinct().collect()}
+
+    def handle(frame: DataFrame, batch_id: int) -> None:
+        if not progress:
+            restore()
+        frame = frame.withColumn("day", utc_day(F.col("basket_ts")))
+        frame.write.parquet(f"{baskets_path}/batch={batch_id:012d}-{uuid.uuid4().hex}")
+        summary = frame.groupBy("day").agg(F.max("closed_at").alias("w")).collect()
+        progress["days"].update(r["day"] for r in summary)
+        seen = [r["w"] for r in summary] + ([progress["watermark"]] if progress["watermark"] is not None else [])
+        if not seen:
+            return
+        progress["watermark"] = max(seen)
+        horizon = datetime.datetime.fromtimestamp(
+            progress["watermark"] / 1000 - close_after - basket_span, tz=datetime.timezone.utc
+        ).date()
+        ready = sorted(d for d in progress["days"] - progress["mined"] if d + datetime.timedelta(days=1) <= horizon)
+        if not ready:
+            return
+        stored = read_batches(spark, baskets_path, DAY_BASKETS_SCHEMA).filter(F.col("day").isin(ready))
+        attempt = f"batch={batch_id:012d}-{uuid.uuid4().hex}"
+        frequent_pairs_per_day(stored, support).write.parquet(f"{pairs_path}-rows/{attempt}")
+        spark.createDataFrame([(d, True) for d in ready], "day date, mined boolean").write.parquet(
+            f"{pairs_path}/{attempt}"
+        )
+        progress["mined"].update(ready)
+
+    baskets = assemble_stream_baskets(read_checkout_stream(spark, landing), close_after, keep_close_time=True)
+    _run(baskets.writeStream.foreachBatch(handle), checkpoint)
+    markers = read_batches(spark, pairs_path, "day date, mined boolean")
+    batches = sorted({f.split("/")[-2] for f in markers.inputFiles()}) if markers.columns else []
+    rows = [f"{pairs_path}-rows/{b}" for b in batches]
+    if not rows:
+        return spark.createDataFrame([], PAIRS_SCHEMA)
+    return spark.read.schema(PAIRS_SCHEMA).parquet(*rows)
