@@ -119,10 +119,14 @@ class BasketModel:
         when none).  Equal encoded baskets are scored once and the answers are
         joined back, so a basket content held by many rows costs one match."""
         encoded = self.encode(baskets).select(key, "codes")
-        distinct = encoded.filter(F.size("codes") > 0).select("codes").distinct()
-        answers = materialize(self.best_answers(distinct))
+        held = encoded.filter(F.size("codes") > 0)
+        answers = materialize(self.best_answers(held.select("codes").distinct()))
         answers, _ = broadcast_if_small(answers, BROADCAST_MAX_ROWS)
-        return encoded.join(answers, "codes", "left")
+        # Baskets without a frequent item (possibly a large share of all rows)
+        # cannot match a rule; they skip the join instead of meeting in one
+        # shuffle partition under the empty key.
+        empty = encoded.filter(F.size("codes") == 0)
+        return held.join(answers, "codes", "left").unionByName(empty, allowMissingColumns=True)
 
 
 def mine(

@@ -276,10 +276,6 @@ def run_basket_assembly(spark: SparkSession, landing: str, output: str, late_out
     return spark.read.parquet(output)
 
 
-def basket_day(baskets: DataFrame) -> DataFrame:
-    return baskets.withColumn("day", utc_day(F.col("basket_ts")))
-
-
 # -- scoring and daily pairs over closed baskets ------------------------------------------------
 def read_batches(spark: SparkSession, output: str, schema: str) -> DataFrame:
     """Union of the micro-batch folders ``<output>/batch=<id>-<attempt>``,
