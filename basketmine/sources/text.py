@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from basketmine.functions.tokens import split_tokens
 from basketmine.operators.numbering import number_rows
-from basketmine.session import materialize
 
 
 def read_text_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
@@ -34,8 +33,9 @@ def read_text_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
         )
     )
     # Within one input split the sequence follows line order, and splits of a
-    # file are ordered by their start offset.
-    raw = materialize(raw)
+    # file are ordered by their start offset.  A file scan's splits are fixed,
+    # so the sequence is the same whenever the scan is recomputed;
+    # number_rows checkpoints its own tagged copy.
     numbered = number_rows(raw, ["_path", "_block", "_seq"], name="line_id")
     first = numbered.groupBy("_path").agg(F.min("line_id").alias("_first"))
     return (
