@@ -15,17 +15,27 @@ from pyspark.sql import functions as F
 from basketmine.session import materialize
 
 
+# A table proven to hold at most this many rows may be numbered by one
+# ordinary window in a single task.
+SMALL_TABLE_ROWS = 100_000
+
+
 def number_rows(
     df: DataFrame,
     order: list[Column | str],
     name: str = "row_no",
     num_partitions: int | None = None,
+    small: bool = False,
 ) -> DataFrame:
     """Add column ``name``: the 0-based position of each row in ``order``.
 
     ``order`` must be a total order (end it with a unique column); the
-    result then numbers rows 0..n-1 with no gaps or repeats.
+    result then numbers rows 0..n-1 with no gaps or repeats.  Callers that
+    have counted ``df`` at most ``SMALL_TABLE_ROWS`` rows pass ``small`` and
+    get a plain ``row_number`` window instead of the distributed numbering.
     """
+    if small:
+        return df.withColumn(name, (F.row_number().over(Window.orderBy(*order)) - 1).cast("long"))
     spark = df.sparkSession
     parts = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     tagged = (

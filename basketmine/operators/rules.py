@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketmine.functions.ordering import item_order_columns
-from basketmine.operators.numbering import number_rows
+from basketmine.operators.numbering import SMALL_TABLE_ROWS, number_rows
 from basketmine.session import materialize
 
 RULE_KEY = ["antecedent", "consequent"]
@@ -85,6 +85,8 @@ def prune_rules(rules: DataFrame) -> DataFrame:
 def rank_rules(rules: DataFrame, consequent_item: str = "consequent_item") -> DataFrame:
     """Add ``priority`` and ``rule_no`` to rules carrying their consequent item.
 
+    ``rules`` is a materialized, model-sized table, so counting it is cheap.
+
     Order: confidence descending, then the consequent by
     :func:`~basketmine.functions.ordering.item_order_key`.  ``priority`` is 1 +
     the number of distinct (confidence, consequent) pairs strictly earlier, so
@@ -92,9 +94,10 @@ def rank_rules(rules: DataFrame, consequent_item: str = "consequent_item") -> Da
     a total order, so the smallest ``rule_no`` a basket matches is its answer.
     """
     order = [F.col("confidence").desc(), *item_order_columns(F.col(consequent_item))]
+    small = rules.limit(SMALL_TABLE_ROWS + 1).count() <= SMALL_TABLE_ROWS
     pairs = rules.select("confidence", consequent_item).distinct()
-    priorities = number_rows(pairs, order, name="priority").withColumn(
+    priorities = number_rows(pairs, order, name="priority", small=small).withColumn(
         "priority", (F.col("priority") + 1).cast("int")
     )
-    numbered = number_rows(rules, [*order, F.col("antecedent")], name="rule_no")
+    numbered = number_rows(rules, [*order, F.col("antecedent")], name="rule_no", small=small)
     return numbered.join(priorities, ["confidence", consequent_item])
