@@ -165,14 +165,20 @@ def mine_levels(
                 cands = None
                 counted = count_pairs(compressed, group_cols)
             else:
-                cands = materialize(candidates_from(previous, k, group_cols))
+                # Candidates derive from the checkpointed previous level in two
+                # joins, so caching them is enough; they are released once
+                # the level built from them is checkpointed.
+                cands = candidates_from(previous, k, group_cols).persist()
                 n_cands = cands.count()
                 if n_cands == 0:
+                    cands.unpersist()
                     break
                 counted = count_candidates(compressed, cands, group_cols, small=n_cands <= BROADCAST_MAX_ROWS)
             level = materialize(thresholds.keep(counted))
             if on_level is not None:
                 level = on_level(k, level, cands)
+            if cands is not None:
+                cands.unpersist()
         levels.append(level)
         previous = level
         previous_count = level.count()
