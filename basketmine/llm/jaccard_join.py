@@ -168,10 +168,14 @@ def _link_contents(sets: DataFrame, percent: int) -> DataFrame:
     segments = stored(segments.where(F.size("ngrams") > 0), "segments")
     fits = _can_reach(F.least("rest_a", "rest_b"), F.col("n_a"), F.col("n_b"), percent)
     side = lambda t, x: t.select("ngram", *(F.col(c).alias(f"{c}_{x}") for c in t.columns if c != "ngram"))
-    pair = lambda t: t.where(fits).select(F.least("content_a", "content_b").alias("a"), F.greatest("content_a", "content_b").alias("b"), F.when(F.col("content_a") < F.col("content_b"), F.col("n_a")).otherwise(F.col("n_b")).alias("n_a"), F.when(F.col("content_a") < F.col("content_b"), F.col("n_b")).otherwise(F.col("n_a")).alias("n_b")).distinct()
+    pair = lambda t: t.select(F.least("content_a", "content_b").alias("a"), F.greatest("content_a", "content_b").alias("b"), F.when(F.col("content_a") < F.col("content_b"), F.col("n_a")).otherwise(F.col("n_b")).alias("n_a"), F.when(F.col("content_a") < F.col("content_b"), F.col("n_b")).otherwise(F.col("n_a")).alias("n_b")).distinct()
 
-    centre = early.groupBy("ngram").agg(F.min(F.struct("content", "n", "rest")).alias("c")).select("ngram", "c.*")
-    links = stored(_linked(pair(side(early, "a").join(side(centre, "b"), "ngram").where("content_a != content_b")), segments, percent), "links")
+    # The text with the fewest rare n-grams before this one is the likeliest original of the others.
+    typical = F.min(F.struct((F.col("n") - F.col("rest")).alias("before"), "content", "n", "rest"))
+    centre = early.groupBy("ngram").agg(typical.alias("c")).select("ngram", "c.content", "c.n", "c.rest")
+    near = side(early, "a").join(side(centre, "b"), "ngram").where("content_a != content_b")
+    near = near.where(_can_reach(F.least("n_a", "n_b"), F.col("n_a"), F.col("n_b"), percent))
+    links = stored(_linked(pair(near), segments, percent), "links")
 
     groups = components(links)
     early = early.join(groups, early.content == groups.node, "left").select(*early.columns, F.coalesce("component", "content").alias("group"))
@@ -181,7 +185,7 @@ def _link_contents(sets: DataFrame, percent: int) -> DataFrame:
     split = early.groupBy("ngram").agg(F.min("group").alias("lowest"), F.max("group").alias("highest")).where("lowest < highest")
     outside = early.join(split, "ngram").where("group != lowest").select(*early.columns)
     left = side(outside, "a").join(side(early, "b"), "ngram").where("group_a != group_b")
-    return links.union(_linked(pair(left), segments, percent))
+    return links.union(_linked(pair(left.where(fits)), segments, percent))
 
 
 def near_duplicates(documents: DataFrame, size: int = 5, percent: int = 75) -> DataFrame:
