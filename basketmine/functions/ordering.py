@@ -14,7 +14,7 @@ def item_order_key(item: Column) -> Column:
     possible), equal values by code point; all other items follow by code
     point.  Spark compares strings by UTF-8 bytes, which is code point order.
     """
-    digits = item.rlike("^[0-9]+$")
+    digits = item.rlike("^[0-9]+\\z")
     value = F.regexp_replace(item, "^0+", "")
     return F.struct(
         F.when(digits, F.lit(0)).otherwise(F.lit(1)).alias("not_numeric"),
@@ -26,7 +26,7 @@ def item_order_key(item: Column) -> Column:
 
 def item_order_columns(item: Column) -> list[Column]:
     """The fields of :func:`item_order_key` as separate ascending sort columns."""
-    digits = item.rlike("^[0-9]+$")
+    digits = item.rlike("^[0-9]+\\z")
     value = F.regexp_replace(item, "^0+", "")
     return [
         F.when(digits, F.lit(0)).otherwise(F.lit(1)),

@@ -17,7 +17,7 @@ def strip_edges(col: Column) -> Column:
     Spark's ``trim`` removes only spaces, so tabs and carriage returns would
     survive and produce empty tokens.
     """
-    return F.regexp_replace(col, f"^{EDGE_CHARS}+|{EDGE_CHARS}+$", "")
+    return F.regexp_replace(col, f"^{EDGE_CHARS}+|{EDGE_CHARS}+\\z", "")
 
 
 def split_tokens(line: Column) -> Column:

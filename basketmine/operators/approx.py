@@ -124,10 +124,13 @@ def sampled_frequent_itemsets(
     """
     from basketmine.plans.model import mine
 
-    sample = materialize(baskets.sample(fraction=fraction, seed=seed))
-    n_sample = sample.count()
-    margin = confidence_sigmas * math.sqrt(0.25 / max(n_sample, 1))
-    lowered = max(0.0, support - margin)
+    # The error may take half of the support at most: small tables are sampled more, or mined whole.
+    needed = (2 * confidence_sigmas) ** 2 * (1 - support) / max(support, 1e-9)
+    fraction = max(fraction, needed / max(baskets.count(), 1))
+    sample, lowered = baskets, support
+    if fraction < 1:
+        sample = materialize(baskets.sample(fraction=fraction, seed=seed))
+        lowered -= confidence_sigmas * math.sqrt(support * (1 - support) / max(sample.count(), 1))
     candidates_model = mine(sample, lowered)
     thresholds = Thresholds.overall(baskets, support)
     n = thresholds.n_baskets

@@ -192,7 +192,7 @@ class ItemDictionary:
     def decode(self, df: DataFrame, codes: str = "codes", out: str = "items") -> DataFrame:
         """Add ``out``: the items of the code array ``codes``, in the same order."""
         if self.literal:
-            names = F.array(*[F.lit(item) for item in self.items])
+            names = F.array(*[F.lit(item) for item in self.items]).cast("array<string>")
             return df.withColumn(out, F.transform(F.col(codes), lambda c: F.element_at(names, c + 1)))
         exploded = df.select(codes, F.posexplode(codes).alias("_pos", "code")).distinct()
         names = (
@@ -201,7 +201,8 @@ class ItemDictionary:
             .agg(F.array_sort(F.collect_list(F.struct("_pos", "item"))).alias("_pairs"))
             .select(codes, F.transform("_pairs", lambda p: p["item"]).alias(out))
         )
-        return df.join(names, codes, "left")
+        none = F.array().cast("array<string>")
+        return df.join(names, codes, "left").withColumn(out, F.when(F.size(codes) == 0, none).otherwise(F.col(out)))
 
 
 def build_dictionary(

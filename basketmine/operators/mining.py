@@ -141,6 +141,7 @@ def mine_levels(
     thresholds: Thresholds,
     on_level: Callable[[int, DataFrame, DataFrame | None], DataFrame] | None = None,
     start: dict[int, DataFrame] | None = None,
+    max_size: int | None = None,
 ) -> DataFrame:
     """All frequent itemsets: (group..., codes, freq) with codes sorted.
 
@@ -148,8 +149,11 @@ def mine_levels(
     level k-1 holds fewer than k sets, because a frequent k-set needs k
     frequent subsets of size k-1.  ``on_level(k, level, candidates)`` may
     persist a finished level and returns the frame to continue from;
-    ``start`` supplies levels finished by an earlier, stopped run.
+    ``start`` supplies levels finished by an earlier, stopped run.  With
+    ``max_size`` no larger sets are counted.
     """
+    if max_size == 1:
+        return singles
     group_cols = thresholds.group_cols
     compressed = materialize(compressed)
     levels = [singles]
@@ -157,7 +161,7 @@ def mine_levels(
     k = 2
     start = start or {}
     previous_count = previous.count()
-    while previous_count >= k:
+    while previous_count >= k and (max_size is None or k <= max_size):
         if k in start:
             level = start[k]
         else:

@@ -38,7 +38,7 @@ def acceptance_features(spark: SparkSession, tables: str, support: float = DEFAU
     labels = read_table(spark, tables, "next_purchases").select(F.col("user_line_id").alias("line_id"), "next_item")
     rows = (
         scored.join(users.select("user_id", "line_id", F.size("items").alias("tokens")), "user_id")
-        .join(F.broadcast(shares), "item")
+        .join(shares, "item")
         .join(labels, "line_id", "left")
         .select(
             "user_id",

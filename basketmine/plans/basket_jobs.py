@@ -34,9 +34,9 @@ def user_tokens(spark: SparkSession, tables: str) -> DataFrame:
     return scan_user_baskets(read_table(spark, tables, "user_lines"))
 
 
-def basket_model(spark: SparkSession, tables: str, support: float = DEFAULT_SUPPORT, count_repeats: bool = True) -> BasketModel:
+def basket_model(spark: SparkSession, tables: str, support: float = DEFAULT_SUPPORT, count_repeats: bool = True, max_size: int | None = None) -> BasketModel:
     """The model mined from the basket lines at ``support``."""
-    return mine(basket_tokens(spark, tables), support, count_repeats=count_repeats)
+    return mine(basket_tokens(spark, tables), support, count_repeats=count_repeats, max_size=max_size)
 
 
 # -- scans and the dictionary -------------------------------------------------------
@@ -68,7 +68,7 @@ def frequent_items(spark: SparkSession, tables: str, support: float = DEFAULT_SU
 
 def rank_items(spark: SparkSession, tables: str, support: float = DEFAULT_SUPPORT) -> DataFrame:
     """The item dictionary: (item, freq, item_rank), rank 0 the most frequent."""
-    model = basket_model(spark, tables, support)
+    model = basket_model(spark, tables, support, max_size=1)
     return model.dictionary.table.select("item", "freq", "item_rank")
 
 
@@ -76,7 +76,7 @@ def rank_items(spark: SparkSession, tables: str, support: float = DEFAULT_SUPPOR
 def encode_baskets(spark: SparkSession, tables: str, support: float = DEFAULT_SUPPORT) -> DataFrame:
     """Each basket as its distinct frequent items, most frequent first: (basket_id, items)."""
     baskets = basket_tokens(spark, tables)
-    model = mine(baskets, support)
+    model = mine(baskets, support, max_size=1)
     encoded = model.encode(baskets)
     return model.dictionary.decode(encoded, "codes", "_items").select("basket_id", F.col("_items").alias("items"))
 
@@ -91,7 +91,7 @@ def decode_itemsets(spark: SparkSession, tables: str, support: float = DEFAULT_S
 
 def cold_users(spark: SparkSession, tables: str, support: float = DEFAULT_SUPPORT) -> DataFrame:
     """Users holding no frequent item: (user_id, n_tokens)."""
-    model = basket_model(spark, tables, support)
+    model = basket_model(spark, tables, support, max_size=1)
     users = model.encode(user_tokens(spark, tables))
     return users.filter(F.size("codes") == 0).select("user_id", F.size("items").cast("int").alias("n_tokens"))
 
@@ -99,7 +99,7 @@ def cold_users(spark: SparkSession, tables: str, support: float = DEFAULT_SUPPOR
 def compress_baskets(spark: SparkSession, tables: str, support: float = DEFAULT_SUPPORT) -> DataFrame:
     """Distinct encoded baskets of two or more items with their multiplicity: (items, weight)."""
     baskets = basket_tokens(spark, tables)
-    model = mine(baskets, support)
+    model = mine(baskets, support, max_size=1)
     compressed = compress_codes(model.encode(baskets).select("codes"))
     decoded = model.dictionary.decode(compressed, "codes", "_items")
     return decoded.select(F.array_sort("_items").alias("items"), "weight")
@@ -108,7 +108,7 @@ def compress_baskets(spark: SparkSession, tables: str, support: float = DEFAULT_
 def item_postings(spark: SparkSession, tables: str, support: float = DEFAULT_SUPPORT) -> DataFrame:
     """Per frequent item, the compressed baskets holding it: (item, n_baskets, weight)."""
     baskets = basket_tokens(spark, tables)
-    model = mine(baskets, support)
+    model = mine(baskets, support, max_size=1)
     compressed = compress_codes(model.encode(baskets).select("codes"))
     postings = (
         compressed.select(F.explode("codes").alias("code"), "weight")
@@ -129,7 +129,7 @@ def _user_groups(model: BasketModel, users: DataFrame) -> DataFrame:
 
 def group_user_baskets(spark: SparkSession, tables: str, support: float = DEFAULT_SUPPORT) -> DataFrame:
     """Users grouped by equal non-empty encoded basket: (items, n_users, min_user_id)."""
-    model = basket_model(spark, tables, support)
+    model = basket_model(spark, tables, support, max_size=1)
     groups = _user_groups(model, user_tokens(spark, tables))
     decoded = model.dictionary.decode(groups, "codes", "_items")
     return decoded.select(F.array_sort("_items").alias("items"), "n_users", "min_user_id")
@@ -138,7 +138,7 @@ def group_user_baskets(spark: SparkSession, tables: str, support: float = DEFAUL
 def basket_size_profile(spark: SparkSession, tables: str, support: float = DEFAULT_SUPPORT) -> DataFrame:
     """Histogram of basket sizes in tokens and after encoding: (kind, size, n_baskets)."""
     baskets = basket_tokens(spark, tables)
-    model = mine(baskets, support)
+    model = mine(baskets, support, max_size=1)
     sized = model.encode(baskets).select(
         F.size("items").alias("tokens"), F.size("codes").alias("encoded")
     )
@@ -166,7 +166,7 @@ def frequent_itemsets_dedupe(spark: SparkSession, tables: str, support: float =
 
 def frequent_pairs(spark: SparkSession, tables: str, support: float = DEFAULT_SUPPORT) -> DataFrame:
     """Frequent pairs of items: (item_a, item_b, freq) with item_a < item_b."""
-    items = basket_model(spark, tables, support).itemsets().filter(F.col("size") == 2)
+    items = basket_model(spark, tables, support, max_size=2).itemsets().filter(F.col("size") == 2)
     return items.select(
         F.element_at("items", 1).alias("item_a"), F.element_at("items", 2).alias("item_b"), "freq"
     )
@@ -219,7 +219,7 @@ def count_support(spark: SparkSession, tables: str, support: float = DEFAULT_SUP
 def item_cooccurrence_counts(spark: SparkSession, tables: str, support: float = DEFAULT_SUPPORT) -> DataFrame:
     """Baskets holding each co-occurring pair of frequent items: (item_a, item_b, n_baskets)."""
     baskets = basket_tokens(spark, tables)
-    model = mine(baskets, support)
+    model = mine(baskets, support, max_size=1)
     pairs = count_pairs(compress_codes(model.encode(baskets).select("codes")))
     decoded = model.dictionary.decode(pairs, "codes", "_items").withColumn("_items", F.array_sort("_items"))
     return decoded.select(

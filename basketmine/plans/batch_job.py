@@ -18,7 +18,7 @@ from basketmine.plans.basket_jobs import basket_model, basket_tokens, user_token
 from basketmine.plans.model import BasketModel, mine
 from basketmine.session import materialize, new_work_dir
 from basketmine.sources import model_files, writers
-from basketmine.sources.files import committed
+from basketmine.sources.files import committed_attempt, new_attempt
 from basketmine.sources.tables import read_table
 from basketmine.sources.text import read_text_lines, scan_baskets, scan_user_baskets
 
@@ -36,7 +36,8 @@ def mine_and_recommend_lines(
     writers.write_itemsets(model, output, single_file=single_file)
     users = materialize(scan_user_baskets(user_lines))
     answers = materialize(model.score(users, "user_id").select("user_id", "item"))
-    writers.write_recommendations(answers, output, single_file=single_file)
+    # One line per user: always as ordered part files, never through one task.
+    writers.write_recommendations(answers, output, single_file=False)
     return answers
 
 
@@ -117,30 +118,31 @@ def mine_levelwise(baskets: DataFrame, support: float, state: str) -> DataFrame:
     spark = baskets.sparkSession
     state = state.rstrip("/")
     meta_path, dict_path = f"{state}/thresholds", f"{state}/dictionary"
-    if not committed(spark, meta_path):
+    if not committed_attempt(spark, meta_path):
         t = Thresholds.overall(baskets, support)
         spark.createDataFrame(
             [(t.n_baskets, t.support, t.min_count)], "n_baskets bigint, support double, min_count bigint"
-        ).coalesce(1).write.parquet(meta_path)
-    meta = spark.read.parquet(meta_path).first()
+        ).coalesce(1).write.parquet(new_attempt(meta_path))
+    meta = spark.read.parquet(committed_attempt(spark, meta_path)).first()
     thresholds = Thresholds((), meta["support"], n_baskets=meta["n_baskets"], min_count=meta["min_count"])
-    if not committed(spark, dict_path):
+    if not committed_attempt(spark, dict_path):
         built = build_dictionary(count_items(baskets), thresholds)
-        built.table.write.parquet(dict_path)
-    dictionary = ItemDictionary.from_table(spark.read.parquet(dict_path))
+        built.table.write.parquet(new_attempt(dict_path))
+    dictionary = ItemDictionary.from_table(spark.read.parquet(committed_attempt(spark, dict_path)))
 
     def level_path(k: int) -> str:
         return f"{state}/level={k}"
 
     done: dict[int, DataFrame] = {}
     k = 2
-    while committed(spark, level_path(k)):
-        done[k] = spark.read.parquet(level_path(k))
+    while finished := committed_attempt(spark, level_path(k)):
+        done[k] = spark.read.parquet(finished)
         k += 1
 
     def commit(k: int, level: DataFrame, _candidates) -> DataFrame:
-        level.write.parquet(level_path(k))
-        return spark.read.parquet(level_path(k))
+        path = new_attempt(level_path(k))
+        level.write.parquet(path)
+        return spark.read.parquet(path)
 
     compressed = compress_codes(dictionary.encode(baskets.select("items")))
     singles = dictionary.table.select(F.array("code").alias("codes"), "freq")

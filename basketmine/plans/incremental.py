@@ -32,7 +32,11 @@ COMMIT_SCHEMA = "batch string, lines string, pairs string, target string"
 
 
 class BatchLog:
-    """The commit log of a state folder: one committed entry per batch date."""
+    """The commit log of a state folder: the newest committed entry of each batch date.
+
+    The last date may still receive lines after it was merged, so it counts as
+    open and every run merges it again, from the state before it.
+    """
 
     def __init__(self, spark: SparkSession, state: str):
         self.spark = spark
@@ -46,13 +50,18 @@ class BatchLog:
         if not fs.exists(root):
             return {}
         found = {}
-        for status in fs.listStatus(root):
+        for status in sorted(fs.listStatus(root), key=lambda s: s.getModificationTime()):
             path = status.getPath().toString()
             if committed(self.spark, path):
                 row = self.spark.read.schema(COMMIT_SCHEMA).parquet(path).first()
                 found[row["batch"]] = row.asDict()
         return found
 
+    def closed(self) -> dict[str, dict]:
+        """Entries of all dates but the last."""
+        entries = self.entries()
+        return {batch: entries[batch] for batch in sorted(entries)[:-1]}
+
     def new_folder(self, kind: str, batch: str) -> str:
         """A fresh partition folder ``<state>/<kind>/b=<batch>-<id>`` for one attempt."""
         return f"{self.state}/{kind}/b={batch}-{uuid.uuid4().hex}"
@@ -100,7 +109,7 @@ def upsert_latest_baskets_batches(lines: DataFrame, state: str) -> DataFrame:
     basket they belong to; only accounts touched by a batch are recomputed."""
     spark = lines.sparkSession
     log = BatchLog(spark, state)
-    done = log.entries()
+    done = log.closed()
     dated = lines.withColumn("_d", utc_day(F.col("ingest_ts")).cast("string"))
     for batch in batch_dates(lines):
         if batch in done:
@@ -143,7 +152,7 @@ def incremental_item_counts_batches(lines: DataFrame, state: str) -> DataFrame:
     delivered, and a basket once per item however many of its lines hold it."""
     spark = lines.sparkSession
     log = BatchLog(spark, state)
-    done = log.entries()
+    done = log.closed()
     dated = lines.withColumn("_d", utc_day(F.col("ingest_ts")).cast("string"))
     for batch in batch_dates(lines):
         if batch in done:

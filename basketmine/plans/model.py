@@ -135,6 +135,7 @@ def mine(
     count_repeats: bool = True,
     group_cols: tuple[str, ...] | list[str] = (),
     min_count_floor: int = 0,
+    max_size: int | None = None,
 ) -> BasketModel:
     """Mine every frequent itemset of ``baskets`` (…, ``items`` array<string>).
 
@@ -142,6 +143,7 @@ def mine(
     single item's count is its number of occurrences (a repeat within a basket
     counts twice); larger sets always count the baskets that hold them.
     With ``group_cols`` each group is mined against its own basket count.
+    ``max_size`` bounds the itemsets: with 1 only the item dictionary is built.
     """
     group_cols = tuple(group_cols)
     if group_cols:
@@ -155,5 +157,5 @@ def mine(
     encoded = dictionary.encode(baskets.select(*group_cols, "items"), "items", "codes")
     compressed = compress_codes(encoded, group_cols)
     singles = dictionary.table.select(*group_cols, F.array("code").alias("codes"), "freq")
-    itemsets = mine_levels(compressed, singles, thresholds)
+    itemsets = mine_levels(compressed, singles, thresholds, max_size=max_size)
     return BasketModel(dictionary, thresholds, itemsets, count_repeats)

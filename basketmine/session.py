@@ -41,22 +41,6 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan that yields fewer partitions than the cluster has cores.
-
-    A large input already arrives in many splits and is returned unchanged;
-    a file stored as one row group would otherwise keep every later narrow
-    step (tokenizing, encoding) in a single task.  The spread copy is
-    checkpointed: only small inputs take this path, and without the barrier
-    the optimizer would push filters of later steps back into the one scan
-    task.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return materialize(df.repartition(cores))
-    return df
-
-
 def broadcast_if_small(df: DataFrame, max_rows: int) -> tuple[DataFrame, bool]:
     """Hint ``df`` for broadcast only when a count proves it small.
 

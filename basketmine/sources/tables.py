@@ -4,8 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from basketmine.session import spread
-
 # Raw text lines of basket or user files, one row per line.
 LINES_SCHEMA = "line_id bigint, src_file string, line_no bigint, line string"
 
@@ -36,13 +34,10 @@ SCHEMAS = {
 def read_table(spark: SparkSession, folder: str, name: str, columns: list[str] | None = None) -> DataFrame:
     """Read ``<folder>/<name>.parquet`` with its fixed schema.
 
-    ``columns`` selects the columns a job needs before a small input is
-    spread, so the scan reads only those columns.
+    ``columns`` selects the columns a job needs; without it, all are there.
     """
     reader = spark.read
     if name in SCHEMAS:
         reader = reader.schema(SCHEMAS[name])
     table = reader.parquet(f"{folder.rstrip('/')}/{name}.parquet")
-    if columns:
-        table = table.select(*columns)
-    return spread(table)
+    return table.select(*columns) if columns else table

@@ -175,7 +175,7 @@ def daily_item_counts(lines: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("n_baskets"),
         F.sum("units").cast("long").alias("units"),
     )
-    return per_item.select(F.to_date(F.col("day_w.start")).alias("day"), "item", "n_lines", "n_baskets", "units")
+    return per_item.select(utc_day(F.col("day_w.start")).alias("day"), "item", "n_lines", "n_baskets", "units")
 
 
 def run_daily_item_counts(spark: SparkSession, landing: str, output: str, checkpoint: str) -> DataFrame:
@@ -186,10 +186,10 @@ def run_daily_item_counts(spark: SparkSession, landing: str, output: str, checkp
 
 # -- baskets ------------------------------------------------------------------------------------
 BASKET_STATE_SCHEMA = (
-    "user_id long, store_id int, basket_ts timestamp, items array<string>, n_lines long, last_event timestamp"
+    "user_id long, store_id int, first_us long, items array<string>, n_lines long, last_us long"
 )
 BASKET_SCHEMA = (
-    "basket_id long, user_id long, store_id int, basket_ts timestamp, items array<string>, n_lines int, "
+    "basket_id long, user_id long, store_id int, first_us long, items array<string>, n_lines int, "
     "closed_at long"
 )
 BASKET_COLUMNS = ["basket_id", "user_id", "store_id", "basket_ts", "items", "n_lines"]
@@ -198,14 +198,14 @@ BASKET_COLUMNS = ["basket_id", "user_id", "store_id", "basket_ts", "items", "n_l
 def _basket_state(close_after_ms: int):
     def update(key, batches, state):
         if state.hasTimedOut:
-            user_id, store_id, basket_ts, items, n_lines, _ = state.get
+            user_id, store_id, first_us, items, n_lines, _ = state.get
             state.remove()
             yield pd.DataFrame(
                 {
                     "basket_id": [key[0]],
                     "user_id": [user_id],
                     "store_id": [store_id],
-                    "basket_ts": [basket_ts],
+                    "first_us": [first_us],
                     "items": [sorted(items, key=lambda s: s.encode("utf-8"))],
                     "n_lines": [int(n_lines)],
                     "closed_at": [int(state.getCurrentWatermarkMs())],
@@ -213,10 +213,10 @@ def _basket_state(close_after_ms: int):
             )
             return
         if state.exists:
-            user_id, store_id, basket_ts, items, n_lines, last_event = state.get
+            user_id, store_id, first_us, items, n_lines, last_us = state.get
             items = set(items)
         else:
-            user_id = store_id = basket_ts = last_event = None
+            user_id = store_id = first_us = last_us = None
             items, n_lines = set(), 0
         for batch in batches:
             n_lines += len(batch)
@@ -226,12 +226,12 @@ def _basket_state(close_after_ms: int):
             stores = batch["store_id"].dropna()
             if len(stores):
                 store_id = max(int(stores.max()), store_id) if store_id is not None else int(stores.max())
-            first, last = batch["event_ts"].min(), batch["event_ts"].max()
-            basket_ts = first if basket_ts is None else min(basket_ts, first)
-            last_event = last if last_event is None else max(last_event, last)
+            first, last = int(batch["event_us"].min()), int(batch["event_us"].max())
+            first_us = first if first_us is None else min(first_us, first)
+            last_us = last if last_us is None else max(last_us, last)
             items.update(batch["clean_item"].dropna().tolist())
-        state.update((user_id, store_id, basket_ts, list(items), n_lines, last_event))
-        closes = int(pd.Timestamp(last_event).timestamp() * 1000) + close_after_ms
+        state.update((user_id, store_id, first_us, list(items), n_lines, last_us))
+        closes = last_us // 1000 + close_after_ms
         state.setTimeoutTimestamp(max(closes, state.getCurrentWatermarkMs() + 1))
         return
         yield
@@ -248,7 +248,9 @@ def assemble_stream_baskets(lines: DataFrame, close_after: int = 3600, keep_clos
     The gap is a property of checkouts: a basket whose scans pause for longer
     than ``close_after`` is emitted when the pause begins, and a later line
     of it would open a second row."""
-    on_time = on_time_lines(lines).select("basket_id", "user_id", "store_id", "event_ts", "clean_item")
+    on_time = on_time_lines(lines).select(
+        "basket_id", "user_id", "store_id", "event_ts", "clean_item", F.unix_micros("event_ts").alias("event_us")
+    )
     baskets = on_time.groupBy("basket_id").applyInPandasWithState(
         _basket_state(close_after * 1000),
         outputStructType=BASKET_SCHEMA,
@@ -256,7 +258,9 @@ def assemble_stream_baskets(lines: DataFrame, close_after: int = 3600, keep_clos
         outputMode="append",
         timeoutConf=GroupStateTimeout.EventTimeTimeout,
     )
-    return baskets if keep_close_time else baskets.select(*BASKET_COLUMNS)
+    # Times pass through the state as microseconds, which no session time zone shifts.
+    baskets = baskets.withColumn("basket_ts", F.timestamp_micros("first_us"))
+    return baskets.select(*BASKET_COLUMNS, *["closed_at"] * keep_close_time)
 
 
 def run_basket_assembly(spark: SparkSession, landing: str, output: str, late_output: str, checkpoint: str) -> DataFrame:

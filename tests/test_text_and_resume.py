@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from basketmine.plans.batch_job import mine_levelwise, run_batch_job
 from basketmine.plans.incremental import incremental_item_counts_batches, upsert_latest_baskets_batches
 from basketmine.plans.model import mine
+from basketmine.sources.files import committed_attempt
 from basketmine.sources import model_files
 from basketmine.sources.text import read_text_lines, scan_baskets
 from tests.helpers import lines_frame
@@ -62,12 +63,14 @@ def test_model_round_trip(spark, scratch):
 def test_levelwise_resumes_from_committed_levels(spark, scratch):
     baskets = scan_baskets(lines_frame(spark, F1))
     full = {tuple(r["items"]): r["freq"] for r in mine_levelwise(baskets, 0.15, f"{scratch}/a").collect()}
+    # A write that stopped part way leaves a folder without its marker.
+    os.makedirs(f"{scratch}/a/level=3/attempt-0")
     # A second run over the same state reads every level back.
     again = {tuple(r["items"]): r["freq"] for r in mine_levelwise(baskets, 0.15, f"{scratch}/a").collect()}
     assert again == full
-    assert os.path.exists(f"{scratch}/a/level=3/_SUCCESS")
+    assert len(os.listdir(f"{scratch}/a/level=3")) == 2
     # Level 3 holds four sets, so level 4 is counted (and is empty); mining stops there.
-    assert spark.read.parquet(f"{scratch}/a/level=4").count() == 0
+    assert spark.read.parquet(committed_attempt(spark, f"{scratch}/a/level=4")).count() == 0
     assert not os.path.exists(f"{scratch}/a/level=5")
 
 
@@ -113,3 +116,15 @@ def test_daily_merge_resumes_after_a_stop(spark, scratch):
     incremental_item_counts_batches(first_two_days, f"{scratch}/c")
     resumed = {r["item"]: r["n_lines"] for r in incremental_item_counts_batches(lines, f"{scratch}/c").collect()}
     assert resumed == {"a": 2, "b": 1, "c": 1, "d": 1}
+
+
+def test_lines_that_arrive_after_the_first_merge_of_a_day_count(spark, scratch):
+    morning = _purchases(spark, LINES).filter(F.col("ingest_ts") < F.lit(_ts(3, 10)))
+    incremental_item_counts_batches(morning, f"{scratch}/c")
+    upsert_latest_baskets_batches(morning, f"{scratch}/u")
+    # A made-up late line of the account's latest basket.
+    lines = _purchases(spark, [*LINES, (6, 11, 7, 1, "e", 1, 1.0, _ts(2, 9), _ts(3, 12))])
+    counts = {r["item"]: r["n_lines"] for r in incremental_item_counts_batches(lines, f"{scratch}/c").collect()}
+    assert counts == {"a": 2, "b": 1, "c": 1, "d": 1, "e": 1}
+    latest = upsert_latest_baskets_batches(lines, f"{scratch}/u").collect()
+    assert [(r["user_id"], r["basket_id"], r["items"]) for r in latest] == [(7, 11, ["c", "e"])]

@@ -29,3 +29,9 @@ def test_item_order_numeric_first(spark):
     df = spark.createDataFrame([(i,) for i in items], "item string")
     ordered = [r["item"] for r in df.orderBy(item_order_key(F.col("item"))).collect()]
     assert ordered == ["0", "009", "9", "10", "99999999999999999999999", "B", "a"]
+
+
+def test_unusual_line_ends_are_part_of_tokens(spark):
+    lines = spark.createDataFrame([("12 \u2028",), ("12 \u0085",), ("7\u2029 ",)], "line string")
+    got = [r[0] for r in lines.select(split_tokens(F.col("line"))).collect()]
+    assert got == [["12", "\u2028"], ["12", "\u0085"], ["7\u2029"]]
