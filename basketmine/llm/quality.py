@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from basketmine.llm.words import SPACE, Words, keyed, running, slices, split_words
 
-# Labelled rows used for fitting, at most; their features take 16 KB each.
+# Labelled rows used for fitting, at most; their features take 24 KB each.
 MAX_LABELLED = 4000
 # A text is kept when it is good with at least this probability.
 KEEP_PROBABILITY = 0.5
@@ -66,19 +66,21 @@ def _scores(words: Words, weights: np.ndarray) -> np.ndarray:
 
 
 def _vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Relative frequency of each bucket, as float32 bytes."""
+    """Relative frequencies above zero, as float32 bytes, and their buckets, as uint16 bytes."""
     for batch in slices(batches):
         found = _features(split_words(batch.column("text")))
         rows = []
         for r in range(len(batch)):
             counts = [np.bincount(b[f[r] : f[r + 1]], minlength=BUCKETS) for b, f in found]
-            rows.append(np.concatenate([c / max(c.sum(), 1) for c in counts]).astype(np.float32).tobytes())
-        yield pa.RecordBatch.from_arrays([pa.array(rows, pa.binary()), batch.column("quality")], ["vector", "quality"])
+            share = np.concatenate([c / max(c.sum(), 1) for c in counts]).astype(np.float32)
+            used = np.flatnonzero(share)
+            rows.append((share[used].tobytes(), used.astype(np.uint16).tobytes()))
+        yield pa.RecordBatch.from_arrays([*(pa.array(c, pa.binary()) for c in zip(*rows)), batch.column("quality")], ["share", "bucket", "quality"])
 
 
 def _fit(x: np.ndarray, y: np.ndarray, ridge: float, steps: int = 300) -> np.ndarray:
     """Logistic regression by accelerated gradient descent."""
-    rate = 4 / (np.square(x).sum(1).max() + 4 * ridge)
+    rate = 4 / (np.einsum("ij,ij->i", x, x).max() + 4 * ridge)
     w = ahead = np.zeros(x.shape[1], x.dtype)
     for k in range(steps):
         error = (1 / (1 + np.exp(-np.clip(x @ ahead, -30, 30))) - y) / len(y)
@@ -97,16 +99,18 @@ def train(documents: DataFrame, labels: DataFrame, max_labelled: int = MAX_LABEL
     known = labels.where("doc_id is not null and quality in (0, 1)").groupBy("doc_id").agg(F.min("quality").cast("int").alias("quality"))
     known = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_labelled)
     rows = documents.select("doc_id", "text").join(F.broadcast(known), "doc_id").select("text", "quality")
-    rows = rows.mapInArrow(_vectors, "vector binary, quality int").limit(max_labelled).toArrow()
+    rows = rows.mapInArrow(_vectors, "share binary, bucket binary, quality int").limit(max_labelled).toArrow()
     y = np.asarray(rows.column("quality"), np.float32)
     if len(y) == 0 or y.min() == y.max():
         return None
     # Sorted by label and content, every fifth row goes to the end and is held back.
-    vectors = [v.as_py() for v in rows.column("vector")]
-    order = np.array(sorted(range(len(y)), key=lambda i: (y[i], vectors[i])))
+    share, bucket = rows.column("share").to_pylist(), rows.column("bucket").to_pylist()
+    order = np.array(sorted(range(len(y)), key=lambda i: (y[i], share[i])))
     held = np.arange(len(y)) % 5 == 4
     order = np.concatenate([order[~held], order[held]])
-    x, y = np.stack([np.frombuffer(vectors[i], np.float32) for i in order]), y[order]
+    x, y = np.zeros((len(y), 3 * BUCKETS), np.float32), y[order]
+    for row, i in zip(x, order):
+        row[np.frombuffer(bucket[i], np.uint16)] = np.frombuffer(share[i], np.float32)
     n_fit = int((~held).sum())
     scale = 1 / np.sqrt(x.mean(0) + np.float32(1e-4))
     x *= scale
