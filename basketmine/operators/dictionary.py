@@ -39,7 +39,7 @@ class Thresholds:
     """
 
     group_cols: tuple[str, ...]
-    support: float
+    support: float | None
     n_baskets: int | None = None
     min_count: int | None = None
     table: DataFrame | None = None

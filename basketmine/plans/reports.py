@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketmine.config import DEFAULT_SUPPORT
+from basketmine.operators.dictionary import min_count_for
+from basketmine.operators.matching import matching_rules
 from basketmine.plans.basket_jobs import basket_tokens, user_tokens
 from basketmine.plans.model import BasketModel, mine
 from basketmine.session import materialize
@@ -62,40 +64,58 @@ def recommendation_hit_rate(spark: SparkSession, tables: str, support: float = D
     return hit_rate(_scored(model, users), users, read_table(spark, tables, "next_purchases"))
 
 
-def _sweep_rows(spark: SparkSession, tables: str, supports, with_hits: bool) -> list[tuple]:
-    baskets = materialize(basket_tokens(spark, tables))
-    users = user_tokens(spark, tables)
-    labels = read_table(spark, tables, "next_purchases") if with_hits else None
-    rows = []
-    for support in supports:
-        model = mine(baskets, support)
-        sizes = model.itemset_codes.agg(F.count(F.lit(1)), F.max(F.size("codes"))).first()
-        scored = _scored(model, users)
-        if with_hits:
-            rate = hit_rate(scored, users, labels).first()
-            rows.append((float(support), int(rate["n_answered"]), int(rate["n_hits"])))
-        else:
-            answered = scored.filter(F.col("item").isNotNull()).count()
-            rows.append(
-                (
-                    float(support),
-                    int(model.min_count),
-                    int(sizes[0]),
-                    int(sizes[1] or 0),
-                    model.rule_codes().count(),
-                    model.kept_rule_codes().count(),
-                    answered,
-                )
-            )
-    return rows
+def _answers_by_support(model: BasketModel, baskets: DataFrame, min_counts: list[int]) -> DataFrame:
+    """(codes, step, item): the answer to each distinct basket at each minimum count, where there is one.
+
+    Raising the support takes away rules but changes none, so the best rule at
+    a support is the first one whose own count reaches it.
+    """
+    ranked = model.ranked_rule_codes()
+    first = [F.min(F.when(F.col("freq") >= least, F.col("rule_no"))) for least in min_counts]
+    best = matching_rules(baskets, ranked, ["rule_no", "freq"]).groupBy("codes").agg(F.array(*first).alias("rules"))
+    steps = best.select("codes", F.posexplode("rules").alias("step", "rule_no")).filter(F.col("rule_no").isNotNull())
+    return steps.join(ranked.select("rule_no", F.col("consequent_item").alias("item")), "rule_no").drop("rule_no")
+
+
+def _answer_counts(model: BasketModel, users: DataFrame, min_counts: list[int]) -> list[tuple[int, int]]:
+    """(answered, hits) at each minimum count; ``users`` has ``items`` and ``next_item``."""
+    held = model.encode(users).filter(F.size("codes") > 0).groupBy("codes", "next_item").agg(F.count(F.lit(1)).alias("n"))
+    held = materialize(held)
+    answers = _answers_by_support(model, held.select("codes").distinct(), min_counts)
+    hit = F.when(F.col("item") == F.col("next_item"), F.col("n")).otherwise(0)
+    counts = held.join(answers, "codes").groupBy("step").agg(F.sum("n").alias("answered"), F.sum(hit).alias("hits"))
+    found = {row["step"]: (row["answered"], row["hits"]) for row in counts.collect()}
+    return [found.get(step, (0, 0)) for step in range(len(min_counts))]
+
+
+def _model_for_all(spark: SparkSession, tables: str, supports) -> tuple[BasketModel, list[int]]:
+    """The model of the lowest support, which holds all others, and each support's minimum count."""
+    model = mine(basket_tokens(spark, tables), min(supports))
+    return model, [min_count_for(support, model.thresholds.n_baskets) for support in supports]
 
 
 def support_sweep(spark: SparkSession, tables: str, supports=SUPPORT_GRID) -> DataFrame:
     """Result sizes of mining and recommending at each support of a grid:
     (support, min_count, n_itemsets, max_size, n_rules, n_kept_rules, n_answered)."""
-    rows = _sweep_rows(spark, tables, supports, with_hits=False)
+    model, min_counts = _model_for_all(spark, tables, supports)
+
+    def at_each(table: DataFrame, value) -> list[int]:
+        return list(table.agg(*[value(F.col("freq") >= least) for least in min_counts]).first())
+
+    count = lambda reached: F.count(F.when(reached, F.lit(1)))
+    largest = lambda reached: F.coalesce(F.max(F.when(reached, F.size("codes"))), F.lit(0))
+    users = user_tokens(spark, tables).select("items", F.lit(None).cast("string").alias("next_item"))
+    rows = zip(
+        map(float, supports),
+        min_counts,
+        at_each(model.itemset_codes, count),
+        at_each(model.itemset_codes, largest),
+        at_each(model.rule_codes(), count),
+        at_each(model.kept_rule_codes(), count),
+        [answered for answered, _ in _answer_counts(model, users, min_counts)],
+    )
     return spark.createDataFrame(
-        rows,
+        list(rows),
         "support double, min_count bigint, n_itemsets bigint, max_size int, n_rules bigint, "
         "n_kept_rules bigint, n_answered bigint",
     )
@@ -104,9 +124,12 @@ def support_sweep(spark: SparkSession, tables: str, supports=SUPPORT_GRID) -> Da
 def tune_support_by_hit_rate(spark: SparkSession, tables: str, supports=SUPPORT_GRID) -> DataFrame:
     """Hits at each support and the chosen one (most hits, ties to the larger support):
     (support, n_answered, n_hits, chosen)."""
-    rows = _sweep_rows(spark, tables, supports, with_hits=True)
+    model, min_counts = _model_for_all(spark, tables, supports)
+    labels = read_table(spark, tables, "next_purchases").select(F.col("user_line_id").alias("line_id"), "next_item")
+    labelled = user_tokens(spark, tables).select("line_id", "items").join(labels, "line_id")
+    rows = [(float(s), *counts) for s, counts in zip(supports, _answer_counts(model, labelled, min_counts))]
     best = max(rows, key=lambda r: (r[2], r[0]))
     return spark.createDataFrame(
-        [(s, a, h, (s, a, h) == best) for s, a, h in rows],
+        [(*row, row == best) for row in rows],
         "support double, n_answered bigint, n_hits bigint, chosen boolean",
     )

@@ -15,8 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketmine.config import BROADCAST_MAX_ROWS
+from basketmine.operators.dictionary import Thresholds, build_dictionary
 from basketmine.plans.model import BasketModel
-from basketmine.session import broadcast_if_small
+from basketmine.session import broadcast_if_small, materialize
 from basketmine.sources.writers import itemset_lines
 
 ITEMSETS = "itemsets"
@@ -49,6 +50,19 @@ class LoadedModel:
     ranks: DataFrame
     rejected: DataFrame
 
+    def basket_model(self) -> BasketModel:
+        """The model to derive rules and score baskets with, as right after mining.
+
+        The number of baskets it was mined from is not saved.  Itemsets with an
+        item that has no count of its own are left out.
+        """
+        itemsets = materialize(self.itemsets)
+        counts = itemsets.filter(F.size("items") == 1).select(F.element_at("items", 1).alias("item"), "freq")
+        thresholds = Thresholds((), None, min_count=1)
+        dictionary = build_dictionary(counts, thresholds)
+        codes = dictionary.encode(itemsets, "items", "codes").filter(F.size("codes") == F.size("items"))
+        return BasketModel(dictionary, thresholds, materialize(codes.select("codes", "freq")), count_repeats=True)
+
 
 def load_model(spark: SparkSession, folder: str) -> LoadedModel:
     """Parse a saved model.  Itemset lines without a count, or naming an item
