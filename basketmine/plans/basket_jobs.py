@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from basketmine.config import DEFAULT_SUPPORT, check_support
 from basketmine.operators.dictionary import Thresholds, count_items
 from basketmine.operators.matching import matching_rules
-from basketmine.operators.mining import all_pairs, candidates_from, compress_codes, count_candidates, count_pairs
+from basketmine.operators.mining import all_pairs, candidates_from, compress_codes, count_pairs
 from basketmine.plans.model import BasketModel, mine
 from basketmine.session import materialize
 from basketmine.sources.tables import read_table
@@ -172,28 +172,25 @@ def frequent_pairs(spark: SparkSession, tables: str, support: float = DEFAULT_SU
     )
 
 
-def _candidate_levels(model: BasketModel) -> list[tuple[int, DataFrame]]:
-    """Candidates of each size >= 2 in code space, until a size has none."""
+def _larger_candidates(model: BasketModel) -> list[tuple[int, DataFrame]]:
+    """Candidates of each size >= 3 in code space, until a size has none."""
     by_size = materialize(model.itemset_codes.withColumn("_k", F.size("codes")))
     levels = []
-    cands = materialize(all_pairs(model.dictionary.table))
-    k = 2
-    while not cands.isEmpty():
-        levels.append((k, cands))
-        k += 1
+    k = 3
+    while True:
         previous = by_size.filter(F.col("_k") == k - 1).select("codes")
         cands = materialize(candidates_from(previous, k))
-    return levels
+        if cands.isEmpty():
+            return levels
+        levels.append((k, cands))
+        k += 1
 
 
 def candidate_itemsets(spark: SparkSession, tables: str, support: float = DEFAULT_SUPPORT) -> DataFrame:
     """Candidate itemsets of every size >= 2: (items, size)."""
     model = basket_model(spark, tables, support)
-    levels = _candidate_levels(model)
-    if not levels:
-        return spark.createDataFrame([], "items array<string>, size int")
-    union = levels[0][1]
-    for _, cands in levels[1:]:
+    union = all_pairs(model.dictionary.table)
+    for _, cands in _larger_candidates(model):
         union = union.unionByName(cands)
     decoded = model.dictionary.decode(union, "codes", "_items")
     return decoded.select(F.array_sort("_items").alias("items"), F.size("codes").cast("int").alias("size"))
@@ -201,19 +198,7 @@ def candidate_itemsets(spark: SparkSession, tables: str, support: float = DEFAUL
 
 def count_support(spark: SparkSession, tables: str, support: float = DEFAULT_SUPPORT) -> DataFrame:
     """Candidates counted over all baskets, kept at the minimum count: (items, size, freq)."""
-    baskets = basket_tokens(spark, tables)
-    model = mine(baskets, support)
-    compressed = materialize(compress_codes(model.encode(baskets).select("codes")))
-    counted = None
-    for _, cands in _candidate_levels(model):
-        level = model.thresholds.keep(count_candidates(compressed, cands))
-        counted = level if counted is None else counted.unionByName(level)
-    if counted is None:
-        return spark.createDataFrame([], "items array<string>, size int, freq bigint")
-    decoded = model.dictionary.decode(counted, "codes", "_items")
-    return decoded.select(
-        F.array_sort("_items").alias("items"), F.size("codes").cast("int").alias("size"), "freq"
-    )
+    return basket_model(spark, tables, support).itemsets().filter(F.col("size") >= 2)
 
 
 def item_cooccurrence_counts(spark: SparkSession, tables: str, support: float = DEFAULT_SUPPORT) -> DataFrame:
@@ -294,8 +279,11 @@ def level_summary(spark: SparkSession, tables: str, support: float = DEFAULT_SUP
     baskets = basket_tokens(spark, tables)
     model = mine(baskets, support)
     size_one = baskets.select(F.explode("items").alias("item")).distinct().count()
+    n_frequent = model.dictionary.size()
     counts = {1: size_one}
-    for k, cands in _candidate_levels(model):
+    if n_frequent >= 2:
+        counts[2] = n_frequent * (n_frequent - 1) // 2
+    for k, cands in _larger_candidates(model):
         counts[k] = cands.count()
     cand_rows = spark.createDataFrame(list(counts.items()), "size int, n_candidates bigint")
     itemsets = model.itemset_codes.groupBy(F.size("codes").cast("int").alias("size")).agg(
@@ -360,7 +348,8 @@ def rule_consequent_sets(spark: SparkSession, tables: str, support: float = DEFA
     """Per user, every consequent of unpruned rules the basket matches: (user_id, items)."""
     model = basket_model(spark, tables, support)
     users = materialize(model.encode(user_tokens(spark, tables)).select("user_id", "codes"))
-    groups = users.filter(F.size("codes") > 0).select("codes").distinct()
+    held = users.filter(F.size("codes") > 0)
+    groups = held.select("codes").distinct()
     matched = (
         matching_rules(groups, model.rule_codes(), [])
         .groupBy("codes")
@@ -369,7 +358,10 @@ def rule_consequent_sets(spark: SparkSession, tables: str, support: float = DEFA
     answers = model.dictionary.decode(matched, "_cons", "_items").select(
         "codes", F.array_sort("_items").alias("items")
     )
-    return users.join(answers, "codes", "left").select(
+    # Users without a frequent item match nothing and skip the join, where
+    # they would all meet under the empty key.
+    empty = users.filter(F.size("codes") == 0)
+    return held.join(answers, "codes", "left").unionByName(empty, allowMissingColumns=True).select(
         "user_id", F.coalesce(F.col("items"), F.array().cast("array<string>")).alias("items")
     )
 

@@ -2,7 +2,7 @@
 
 import pytest
 
-from basketmine.plans import reports
+from basketmine.plans import basket_jobs, reports
 from basketmine.plans.model import mine
 from basketmine.sources import model_files
 from basketmine.sources.text import scan_baskets
@@ -55,3 +55,11 @@ def test_empty_saved_model_answers_nobody(spark, scratch):
     model_files.save_model(mine(scan_baskets(lines_frame(spark, ["1", "2", "3"])), 1.0), f"{scratch}/model")
     loaded = model_files.load_model(spark, f"{scratch}/model").basket_model()
     assert _answers(spark, loaded, ["1", ""]) == [None, None]
+
+
+def test_no_frequent_items(spark, scratch):
+    write_tables(spark, scratch, basket_lines=lines_frame(spark, ["1", "2", "3"]))
+    for job in (basket_jobs.candidate_itemsets, basket_jobs.count_support):
+        result = job(spark, scratch, 1.0)
+        assert result.count() == 0 and result.schema["items"].dataType.simpleString() == "array<string>"
+    assert [tuple(r) for r in basket_jobs.level_summary(spark, scratch, 1.0).collect()] == [(1, 3, 0, 0, 0), (None, 3, 0, 0, 0)]
