@@ -1,13 +1,13 @@
 """Groups of documents whose word n-grams largely agree (Jaccard similarity join).
 
 The n-grams of the corpus are put in one global order and the order is cut
-into fragments.  Each fragment is counted on its own: which n-grams occur in
-one text only, and how much two texts overlap there.  Sums over the fragments
-give exact numbers for a document or a pair.
+into fragments.  Each fragment is counted on its own: which n-grams several
+texts share, and how much two texts overlap there.  Sums over the fragments
+give the numbers for a document or a pair.
 
 1. A text that shares less than the threshold with *all* others together can
-   have no partner.  N-grams found in a single text are counted per fragment
-   and summed; most of a corpus leaves here.
+   have no partner.  Fragments report only n-grams that several texts share,
+   which are few, so a text that shares little leaves here at little cost.
 2. The rest is ordered by rarity.  Two similar texts share one of their first
    (rarest) n-grams, early enough to leave room for the overlap they need.
 3. Candidates are compared fragment by fragment and linked when the sum of
@@ -37,8 +37,8 @@ FRAGMENT_BYTES = 20_000_000
 # Fragments in which the overlap of a pair is counted.
 OVERLAP_FRAGMENTS = 8
 
-_COUNTED = "fragment int, doc_id long, text_key long, n long, content long, texts binary, owner binary, ngrams binary"
-_UNIQUE = "doc_id long, text_key long, n long, content long, n_single long"
+_CUT = "fragment int, doc_id long, text_key long, n long, n_sent long, content long, texts binary, owner binary, ngrams binary"
+_SHARED = "doc_id long, text_key long, n long, n_sent long, content long"
 
 
 def _ngram_sets(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -70,20 +70,18 @@ def _contents(row: np.ndarray, ngrams: np.ndarray, n_rows: int) -> np.ndarray:
 
 
 def _cut_into_fragments(size: int, fragments: int):
-    """Documents as rows (doc_id, n, content) and their n-grams by fragment of the order."""
+    """Documents as rows (doc_id, n, content) and their n-grams by fragment of the order.
+
+    ``n_sent`` counts the n-grams sent in the document's name.
+    """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names = [field.split(" ")[0] for field in _COUNTED.split(", ")]
+        names = [field.split(" ")[0] for field in _CUT.split(", ")]
         width = np.uint64(2**63 // fragments + 1)
         for batch in slices(batches):
             row, ngrams = _ngram_sets(batch.column("text"), size)
             content = _contents(row, ngrams, len(batch))
-            n, none = len(batch), pa.nulls(len(batch), pa.binary())
-            spread = (content.view(np.uint64) % np.uint64(fragments)).astype(np.int32)
-            count = np.bincount(row, minlength=n)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(spread), batch.column("doc_id"), batch.column("text_key"), pa.array(count), pa.array(content), none, none, none], names
-            )
+            count = np.bincount(row, minlength=len(batch))
             # Half of the order is enough to rule texts out.
             half = np.flatnonzero(ngrams < np.uint64(2**63))
             half = half[np.argsort(ngrams[half])]
@@ -92,6 +90,13 @@ def _cut_into_fragments(size: int, fragments: int):
             first = np.flatnonzero(np.concatenate([[True], ngrams[1:] != ngrams[:-1]])[: len(ngrams)])
             shared = np.minimum.reduceat(owner, first) != np.maximum.reduceat(owner, first) if len(first) else np.zeros(0, bool)
             ngrams, owner = ngrams[first], np.where(shared, 0, owner[first])
+            sent = np.sort(owner)
+            n_sent = np.searchsorted(sent, content, "right") - np.searchsorted(sent, content)
+            spread = (content.view(np.uint64) % np.uint64(fragments)).astype(np.int32)
+            none = pa.nulls(len(batch), pa.binary())
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(spread), batch.column("doc_id"), batch.column("text_key"), *map(pa.array, (count, n_sent, content)), none, none, none], names
+            )
             part = (ngrams // width).astype(np.int32)
             found, start = np.unique(part, return_index=True)
             packed = []
@@ -100,15 +105,15 @@ def _cut_into_fragments(size: int, fragments: int):
                 packed.append((texts.tobytes(), which.astype(np.uint32).tobytes(), ngrams[a:b].tobytes()))
             if packed:
                 none = pa.nulls(len(packed), pa.int64())
-                yield pa.RecordBatch.from_arrays([pa.array(found), none, none, none, none, *(pa.array(x, pa.binary()) for x in zip(*packed))], names)
+                yield pa.RecordBatch.from_arrays([pa.array(found), none, none, none, none, none, *(pa.array(x, pa.binary()) for x in zip(*packed))], names)
 
     return cut
 
 
-def _count_single(table: pa.Table) -> pa.Table:
-    """Per text, the n-grams of one fragment that no other text has."""
+def _find_shared(table: pa.Table) -> pa.Table:
+    """The texts of one fragment, and a row (content) for each n-gram that a text shares with others."""
     is_text = table.column("content").is_valid()
-    texts = table.filter(is_text).select(["doc_id", "text_key", "n", "content"])
+    texts = table.filter(is_text).select(["doc_id", "text_key", "n", "n_sent", "content"])
     packed = table.filter(pc.invert(is_text))
     owners, ngrams = [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)]
     for names, which, values in zip(*(packed.column(c) for c in ("texts", "owner", "ngrams"))):
@@ -119,12 +124,17 @@ def _count_single(table: pa.Table) -> pa.Table:
     owner, ngram = owner[order], ngram[order]
     first = np.flatnonzero(np.concatenate([[True], ngram[1:] != ngram[:-1]])[: len(ngram)])
     if len(first):
-        low = np.minimum.reduceat(owner, first)
-        owner = low[(low == np.maximum.reduceat(owner, first)) & (low != 0)]
-    content, single = np.unique(owner, return_counts=True)
-    none = pa.nulls(len(content), pa.int64())
-    counts = pa.table([none, none, none, pa.array(content, pa.int64()), pa.array(single, pa.int64())], ["doc_id", "text_key", "n", "content", "n_single"])
-    return pa.concat_tables([texts.append_column("n_single", pa.nulls(len(texts), pa.int64())), counts])
+        low, high = np.minimum.reduceat(owner, first), np.maximum.reduceat(owner, first)
+        shared = np.repeat(low != high, np.diff([*first, len(ngram)]))
+        owner, ngram = owner[shared], ngram[shared]
+    # Copies of a text send its n-grams again; each counts once.
+    order = np.lexsort((ngram, owner))
+    owner, ngram = owner[order], ngram[order]
+    fresh = owner != 0
+    fresh[1:] &= (owner[1:] != owner[:-1]) | (ngram[1:] != ngram[:-1])
+    owner = pa.array(owner[fresh])
+    none = pa.nulls(len(owner), pa.int64())
+    return pa.concat_tables([texts, pa.table([none, none, none, none, owner], texts.column_names)])
 
 
 def _pack_sets(size: int):
@@ -202,13 +212,16 @@ def near_duplicates(documents: DataFrame, size: int = 5, percent: int = 75) -> D
     documents = documents.select("doc_id", "text", F.xxhash64("text").alias("text_key"))
     total = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     fragments = max(1, -(-total // FRAGMENT_BYTES))
-    cut = documents.mapInArrow(_cut_into_fragments(size, fragments), _COUNTED)
-    counted = stored(cut.repartition(fragments, "fragment").groupBy("fragment").applyInArrow(_count_single, _UNIQUE), "single-ngrams")
-    texts = counted.where("n is not null").drop("n_single")
-
-    single = counted.where("n is null").groupBy("content").agg(F.sum("n_single").alias("n_single"))
-    classes = texts.where("n > 0").groupBy("content", "n").agg(F.min("doc_id").alias("first_id"), F.min(F.struct("doc_id", "text_key")).alias("example"))
-    hopeful = classes.join(single, "content", "left").where(100 * F.coalesce("n_single", F.lit(0)) <= (100 - percent) * F.col("n"))
+    cut = documents.mapInArrow(_cut_into_fragments(size, fragments), _CUT)
+    counted = stored(cut.repartition(fragments, "fragment").groupBy("fragment").applyInArrow(_find_shared, _SHARED), "shared-ngrams")
+    texts = counted.where("n is not null")
+
+    shared = counted.where("n is null").groupBy("content").agg(F.count("*").alias("n_shared"))
+    example = F.min(F.struct("doc_id", "text_key")).alias("example")
+    classes = texts.where("n > 0").groupBy("content", "n").agg(F.min("doc_id").alias("first_id"), F.max("n_sent").alias("n_sent"), example)
+    # At least so many n-grams occur in this text only.
+    n_single = F.col("n_sent") - F.coalesce("n_shared", F.lit(0))
+    hopeful = classes.join(shared, "content", "left").where(100 * n_single <= (100 - percent) * F.col("n"))
     example = hopeful.select(F.col("example.doc_id").alias("example_id"), F.col("example.text_key").alias("example_key"))
     chosen = documents.join(example, documents.doc_id.eqNullSafe(example.example_id) & (documents.text_key == example.example_key), "left_semi")
     sets = stored(chosen.select("text").mapInArrow(_pack_sets(size), "content long, n long, ngrams array<long>").dropDuplicates(["content"]), "ngram-sets")

@@ -22,7 +22,9 @@ def test_components_of_a_chain_a_star_and_nothing(spark):
     assert components(spark.createDataFrame([], "x long, y long")).count() == 0
 
 
-def test_near_duplicates_match_all_pairs(spark):
+@pytest.mark.parametrize("fragment_bytes", [jaccard_join.FRAGMENT_BYTES, 5000])
+def test_near_duplicates_match_all_pairs(spark, monkeypatch, fragment_bytes):
+    monkeypatch.setattr(jaccard_join, "FRAGMENT_BYTES", fragment_bytes)
     rows = texts()
     words = [WORD.findall((r[1] or "").translate(LOWER)) for r in rows]
     sets = [{tuple(w[i : i + 5]) for i in range(len(w) - 4)} or ({tuple(w)} if w else set()) for w in words]
