@@ -163,7 +163,12 @@ def _live_suffixes(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.nd
 
 
 def _deal_suffixes(trees: int, common: np.ndarray):
-    """Send each suffix to the tree of its prefix, which grows by an edge while the last one is common."""
+    """Send each suffix to the tree of its prefix, which grows by an edge while the last one is common.
+
+    Suffixes with a twin among the same rows are repeats already.  They go as
+    such, without a path, and one of them stands for all in the tree: a passage
+    that a large part of the corpus holds adds one leaf per slice of text.
+    """
     names = [field.split(" ")[0] for field in _TREES.split(", ")]
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -171,15 +176,22 @@ def _deal_suffixes(trees: int, common: np.ndarray):
             row, place, path = _live_suffixes(batch)
             if not len(row):
                 continue
+            ids = np.stack([np.asarray(batch.column(c).fill_null(-(2**63))) for c in ("doc_id", "text_key")])
             prefix, growing = np.zeros(len(row), np.uint64), np.ones(len(row), bool)
+            whole = np.zeros(len(row), np.uint64)
             for edge in path.T:
-                prefix[growing] = mix(prefix[growing] + edge[growing] + np.uint64(1))
+                whole = mix(whole + edge + np.uint64(1))
+                prefix[growing] = whole[growing]
                 growing &= np.isin(edge, common)
-            tree = (prefix % np.uint64(trees)).astype(np.int32)
-            ids = np.stack([np.asarray(batch.column(c).fill_null(-(2**63))) for c in ("doc_id", "text_key")])
+            _, first, twins, count = np.unique(whole, return_index=True, return_inverse=True, return_counts=True)
+            repeated = count[twins] > 1
+            owner, which = np.unique(row[repeated], return_inverse=True)
+            known = (int(whole[0] % np.uint64(trees)), ids[:, owner].tobytes(), which.astype(np.uint32).tobytes(), place[repeated].astype(np.uint32).tobytes(), None)
+            row, place, path = row[first], place[first], path[first]
+            tree = (prefix[first] % np.uint64(trees)).astype(np.int32)
             order = np.argsort(tree, kind="stable")
             found, start = np.unique(tree[order], return_index=True)
-            rows = []
+            rows = [known]
             for t, here in zip(found, np.split(order, start[1:])):
                 owner, which = np.unique(row[here], return_inverse=True)
                 rows.append((t, ids[:, owner].tobytes(), which.astype(np.uint32).tobytes(), place[here].astype(np.uint32).tobytes(), path[here].tobytes()))
@@ -190,22 +202,24 @@ def _deal_suffixes(trees: int, common: np.ndarray):
 
 
 def _deep_nodes(table: pa.Table) -> pa.Table:
-    """Per document, the suffixes of one subtree below an inner node as deep as the window."""
-    keys, owner, place, path, n = [], [], [], [], 0
+    """Per document, the suffixes of one subtree below an inner node as deep as the window, and those known as repeats."""
+    keys, owner, place, path, known, n = [], [], [], [], [], 0
     for ids, which, at, edges in zip(*(table.column(c) for c in ("owners", "row", "place", "path"))):
         ids = np.frombuffer(ids.as_py(), np.int64).reshape(2, -1)
         keys.append(ids)
         owner.append(np.frombuffer(which.as_py(), np.uint32).astype(np.int64) + n)
         place.append(np.frombuffer(at.as_py(), np.uint32))
-        path.append(np.frombuffer(edges.as_py(), np.uint32).reshape(-1, WINDOW // EDGE_WORDS))
+        known.append(np.full(len(place[-1]), not edges.is_valid))
+        path.append(np.frombuffer(edges.as_py() or b"", np.uint32).reshape(-1, WINDOW // EDGE_WORDS))
         n += ids.shape[1]
-    keys, owner, place, path = np.concatenate(keys, 1), np.concatenate(owner), np.concatenate(place), np.concatenate(path)
+    keys, owner, place, path, known = np.concatenate(keys, 1), *map(np.concatenate, (owner, place, path, known))
     order = np.lexsort(path.T[::-1])
-    path = path[order]
+    path, order = path[order], np.flatnonzero(~known)[order]
     # Depth of the lowest common node of each suffix and the next, in edges.
     depth = np.cumprod(path[1:] == path[:-1], axis=1).sum(1)
-    deep = np.concatenate([[False], depth == path.shape[1], [False]])
-    leaves = order[deep[1:] | deep[:-1]]
+    deep = np.zeros(len(path) + 1, bool)
+    deep[1:-1] = depth == path.shape[1]
+    leaves = np.concatenate([np.flatnonzero(known), order[deep[1:] | deep[:-1]]])
     leaves = leaves[np.argsort(owner[leaves], kind="stable")]
     found, start = np.unique(owner[leaves], return_index=True)
     parts = [p.tobytes() for p in np.split(place[leaves], start[1:])] if len(found) else []

@@ -46,14 +46,17 @@ def test_one_document_of_each_group_stays(spark):
     assert sorted((r.doc_id or 0) for r in kept.collect()) == [0, 1, 4, 5, 6, 7, 8, 9, 11, 12, 13]
 
 
-def test_repeated_passages_match_brute_force(spark):
-    rows = [(r[0], WORD.findall(r[1] or "")) for r in texts()]
+@pytest.mark.parametrize("partitions", [1, 5])
+def test_repeated_passages_match_brute_force(spark, partitions):
+    passage = sentence(2, 50)
+    sources = texts() + [(100 + i, f"{sentence(100 + i, i)} {passage} {sentence(200 + i, 9)}", "en", "a", 0) for i in range(20)]
+    rows = [(r[0], WORD.findall(r[1] or "")) for r in sources]
     seen = Counter(tuple(w[i : i + 35]) for _, w in rows for i in range(len(w) - 34))
     want = []
     for doc_id, w in rows:
         gone = {j for i in range(len(w) - 34) if seen[tuple(w[i : i + 35])] > 1 for j in range(i, i + 35)}
         want.append((doc_id, len(w), len(gone), " ".join(x for i, x in enumerate(w) if i not in gone)))
-    got = repeats.remove_repeats(documents(spark)).collect()
+    got = repeats.remove_repeats(documents(spark, sources).repartition(partitions)).collect()
     assert sorted(map(key, got)) == sorted(map(key, want))
 
 
