@@ -36,7 +36,7 @@ TREE_SUFFIXES = 500_000
 COMMON_IN_SLICE = 16
 
 _MARKS = "part int, doc_id long, text_key long, known binary, rows binary, row binary, marks binary"
-_TREES = "tree int, owners binary, row binary, place binary, path binary"
+_TREES = "tree int, slice long, owners binary, row binary, place binary, path binary"
 _NONE = np.uint64(2**64 - 1)
 
 
@@ -186,7 +186,9 @@ def _deal_suffixes(trees: int, common: np.ndarray):
             _, first, twins, count = np.unique(whole, return_index=True, return_inverse=True, return_counts=True)
             repeated = count[twins] > 1
             owner, which = np.unique(row[repeated], return_inverse=True)
-            known = (int(whole[0] % np.uint64(trees)), ids[:, owner].tobytes(), which.astype(np.uint32).tobytes(), place[repeated].astype(np.uint32).tobytes(), None)
+            # Answers of all trees for these rows meet under one number.
+            this = int(mix(whole[:1] + mix(ids.view(np.uint64)).sum()).view(np.int64)[0])
+            known = (int(whole[0] % np.uint64(trees)), this, ids[:, owner].tobytes(), which.astype(np.uint32).tobytes(), place[repeated].astype(np.uint32).tobytes(), None)
             row, place, path = row[first], place[first], path[first]
             tree = (prefix[first] % np.uint64(trees)).astype(np.int32)
             order = np.argsort(tree, kind="stable")
@@ -194,36 +196,50 @@ def _deal_suffixes(trees: int, common: np.ndarray):
             rows = [known]
             for t, here in zip(found, np.split(order, start[1:])):
                 owner, which = np.unique(row[here], return_inverse=True)
-                rows.append((t, ids[:, owner].tobytes(), which.astype(np.uint32).tobytes(), place[here].astype(np.uint32).tobytes(), path[here].tobytes()))
-            kinds = [pa.int32(), *[pa.binary()] * 4]
+                rows.append((t, this, ids[:, owner].tobytes(), which.astype(np.uint32).tobytes(), place[here].astype(np.uint32).tobytes(), path[here].tobytes()))
+            kinds = [pa.int32(), pa.int64(), *[pa.binary()] * 4]
             yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], names)
 
     return deal
 
 
 def _deep_nodes(table: pa.Table) -> pa.Table:
-    """Per document, the suffixes of one subtree below an inner node as deep as the window, and those known as repeats."""
-    keys, owner, place, path, known, n = [], [], [], [], [], 0
-    for ids, which, at, edges in zip(*(table.column(c) for c in ("owners", "row", "place", "path"))):
-        ids = np.frombuffer(ids.as_py(), np.int64).reshape(2, -1)
-        keys.append(ids)
-        owner.append(np.frombuffer(which.as_py(), np.uint32).astype(np.int64) + n)
-        place.append(np.frombuffer(at.as_py(), np.uint32))
-        known.append(np.full(len(place[-1]), not edges.is_valid))
-        path.append(np.frombuffer(edges.as_py() or b"", np.uint32).reshape(-1, WINDOW // EDGE_WORDS))
-        n += ids.shape[1]
-    keys, owner, place, path, known = np.concatenate(keys, 1), *map(np.concatenate, (owner, place, path, known))
+    """By slice, the suffixes of one subtree below an inner node as deep as the window, and those known as repeats."""
+    places = [np.frombuffer(at.as_py(), np.uint32) for at in table.column("place")]
+    edges = table.column("path")
+    repeat = np.repeat([not e.is_valid for e in edges], [len(at) for at in places])
+    path = np.concatenate([np.frombuffer(e.as_py() or b"", np.uint32) for e in edges]).reshape(-1, WINDOW // EDGE_WORDS)
     order = np.lexsort(path.T[::-1])
-    path, order = path[order], np.flatnonzero(~known)[order]
+    path, order = path[order], np.flatnonzero(~repeat)[order]
     # Depth of the lowest common node of each suffix and the next, in edges.
     depth = np.cumprod(path[1:] == path[:-1], axis=1).sum(1)
     deep = np.zeros(len(path) + 1, bool)
     deep[1:-1] = depth == path.shape[1]
-    leaves = np.concatenate([np.flatnonzero(known), order[deep[1:] | deep[:-1]]])
-    leaves = leaves[np.argsort(owner[leaves], kind="stable")]
-    found, start = np.unique(owner[leaves], return_index=True)
-    parts = [p.tobytes() for p in np.split(place[leaves], start[1:])] if len(found) else []
-    return pa.table([pa.array(keys[0][found], pa.int64()), pa.array(keys[1][found], pa.int64()), pa.array(parts, pa.binary())], ["doc_id", "text_key", "places"])
+    repeat[order[deep[1:] | deep[:-1]]] = True
+    rows, n = [], 0
+    for number, ids, which, at in zip(*(table.column(c) for c in ("slice", "owners", "row")), places):
+        chosen = repeat[n : n + len(at)]
+        n += len(at)
+        if chosen.any():
+            owner, which = np.unique(np.frombuffer(which.as_py(), np.uint32)[chosen], return_inverse=True)
+            ids = np.frombuffer(ids.as_py(), np.int64).reshape(2, -1)[:, owner]
+            rows.append((number.as_py(), ids.tobytes(), which.astype(np.uint32).tobytes(), at[chosen].tobytes()))
+    kinds = [pa.int64(), *[pa.binary()] * 3]
+    return pa.table([pa.array(c, k) for c, k in zip(zip(*rows) if rows else [[]] * 4, kinds)], ["slice", "owners", "row", "place"])
+
+
+def _by_document(table: pa.Table) -> pa.Table:
+    """The repeats that all trees found in one slice of text, a row for each document."""
+    keys, places = [], []
+    for ids, which, at in zip(*(table.column(c) for c in ("owners", "row", "place"))):
+        keys.append(np.frombuffer(ids.as_py(), np.int64).reshape(2, -1)[:, np.frombuffer(which.as_py(), np.uint32)])
+        places.append(np.frombuffer(at.as_py(), np.uint32))
+    keys, places = np.concatenate(keys, 1), np.concatenate(places)
+    order = np.lexsort((places, *keys))
+    keys, places = keys[:, order], places[order]
+    start = np.flatnonzero(np.concatenate([[True], (keys[:, 1:] != keys[:, :-1]).any(0)]))
+    parts = [part.tobytes() for part in np.split(places, start[1:])]
+    return pa.table([*map(pa.array, keys[:, start]), pa.array(parts, pa.binary())], ["doc_id", "text_key", "places"])
 
 
 def _cut_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -272,7 +288,8 @@ def remove_repeats(documents: DataFrame) -> DataFrame:
     live = documents.join(marks, key(marks)).select(documents.doc_id, documents.text_key, "text", "known")
     trees = max(1, -(-size // (TREE_SUFFIXES * 13)))
     suffixes = live.mapInArrow(_deal_suffixes(trees, common), _TREES).repartition(trees, "tree")
-    places = stored(suffixes.groupBy("tree").applyInArrow(_deep_nodes, "doc_id long, text_key long, places binary"), "repeats")
+    found = suffixes.groupBy("tree").applyInArrow(_deep_nodes, "slice long, owners binary, row binary, place binary")
+    places = stored(found.groupBy("slice").applyInArrow(_by_document, "doc_id long, text_key long, places binary"), "repeats")
     places = places.groupBy("doc_id", "text_key").agg(F.collect_list("places").alias("places"))
     marked = documents.join(places, key(places), "left").select(documents.doc_id, "text", "places")
     return marked.mapInArrow(_cut_words, "doc_id long, n_words long, n_removed long, text string")
