@@ -6,7 +6,8 @@ tightly.  Both choices depend on lengths alone, so the plan is made on the
 number of documents of each length - at most as many numbers as a sequence has
 tokens, whatever the size of the corpus - and each pattern of lengths is used
 as often as the counts allow.  Documents then take the places planned for
-their length.
+their length, in a given order if there is one; the sequences are then numbered
+by the place of their first document.
 """
 
 from __future__ import annotations
@@ -26,6 +27,7 @@ from pyspark.sql import functions as F
 
 from basketmine.llm.storage import stored
 from basketmine.llm.words import slices
+from basketmine.operators.numbering import number_rows
 
 SEQUENCE_TOKENS = 2048
 END_OF_DOCUMENT = 0
@@ -79,24 +81,24 @@ def token_ids(texts: pa.Array, ranks: bytes) -> list[np.ndarray]:
 
 
 def _cut(ranks: bytes, capacity: int, keep_ids: bool):
-    names = ["doc_id", "piece", "start", "length", "ids_crc32", *["ids"] * keep_ids]
+    names = ["doc_id", "piece", "start", "length", "ids_crc32", *["ids"] * keep_ids, "_order"]
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             rows = []
-            for doc_id, ids in zip(batch.column("doc_id").to_pylist(), token_ids(batch.column("text"), ranks)):
+            for doc_id, place, ids in zip(batch.column("doc_id").to_pylist(), batch.column("_order").to_pylist(), token_ids(batch.column("text"), ranks)):
                 ids = np.append(ids, np.uint32(END_OF_DOCUMENT))
                 # Only the first piece may be short: the others fill a sequence each.
                 ends = range(len(ids) % capacity or capacity, len(ids) + 1, capacity)
                 for piece, end in enumerate(ends):
                     start = max(0, end - capacity) if piece else 0
                     part = ids[start:end]
-                    rows.append((doc_id, piece, start, len(part), zlib.crc32(part.astype("<u4").tobytes()), *[part] * keep_ids))
+                    rows.append((doc_id, piece, start, len(part), zlib.crc32(part.astype("<u4").tobytes()), *[part] * keep_ids, place))
             columns = list(zip(*rows))
-            kinds = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.list_(pa.uint32())]
+            kinds = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64(), *[pa.list_(pa.uint32())] * keep_ids, pa.int64()]
             arrays = [pa.array(c, k) for c, k in zip(columns, kinds)]
             if keep_ids:
-                arrays[-1] = arrays[-1].cast(pa.list_(pa.int32()))
+                arrays[-2] = arrays[-2].cast(pa.list_(pa.int32()))
             yield pa.RecordBatch.from_arrays(arrays, names)
 
     return cut
@@ -163,7 +165,27 @@ def _assign(places: dict[str, np.ndarray]):
     return assign
 
 
-def pack(documents: DataFrame, tokenizer_dir: str | None = None, capacity: int = SEQUENCE_TOKENS, keep_ids: bool = False) -> DataFrame:
+def _pack_in_order(pieces: DataFrame, capacity: int) -> DataFrame:
+    """Places for ``pieces``, which have their order in _order and a unique _row."""
+    counts = {row["length"]: row["count"] for row in pieces.groupBy("length").count().collect()}
+    if not counts:
+        return pieces.drop("_order", "_row").selectExpr("*", "0L as sequence_id", "0L as offset")
+    shorter, total = [], 0
+    for length in sorted(counts):
+        shorter.append((length, total))
+        total += counts[length]
+    shorter = F.broadcast(pieces.sparkSession.createDataFrame(shorter, "length long, _shorter long"))
+    # Without the ids, which are joined to their places at the end.
+    ranked = number_rows(pieces.select("length", "_order", "doc_id", "piece", "ids_crc32", "_row"), ["length", "_order", "doc_id", "piece", "ids_crc32", "_row"], "_rank")
+    numbered = ranked.join(shorter, "length").select("_row", "_order", "length", (F.col("_rank") - F.col("_shorter")).alias("number"))
+    placed = numbered.mapInArrow(_assign(_places(plan_sequences(counts, capacity))), "_row long, _order long, length long, sequence_id long, offset long")
+    placed = stored(placed.withColumnRenamed("sequence_id", "_planned"), "places")
+    sequences = number_rows(placed.where("offset = 0").select("_planned", "_order"), ["_order", "_planned"], "sequence_id")
+    places = placed.join(sequences.drop("_order"), "_planned").select("_row", "sequence_id", "offset")
+    return pieces.join(places, "_row").drop("_row", "_order")
+
+
+def pack(documents: DataFrame, tokenizer_dir: str | None = None, capacity: int = SEQUENCE_TOKENS, keep_ids: bool = False, order: str | None = None) -> DataFrame:
     """Pack all ``documents`` (doc_id, text) into sequences of at most ``capacity`` tokens.
 
     Each document is its token ids and an end token (a null text is the end
@@ -171,14 +193,19 @@ def pack(documents: DataFrame, tokenizer_dir: str | None = None, capacity: int =
     per piece: doc_id, piece (from 0), start (ids of the document before it),
     length, ids_crc32 (of its little-endian 32-bit ids), sequence_id and
     offset (its place there), with the ids themselves if ``keep_ids``.
+    ``order`` names a column of whole numbers: documents of equal length are
+    taken in that order (nulls last) and sequences are numbered by it.
     ``tokenizer_dir`` holds byte_bpe_50k.tiktoken; it defaults to the
     environment variable TOKENIZER_DIR.
     """
     with open(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"), "rb") as file:
         ranks = file.read()
     kinds = "doc_id long, piece int, start long, length long, ids_crc32 long" + ", ids array<int>" * keep_ids
-    pieces = documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(_cut(ranks, capacity, keep_ids), kinds)
-    pieces = stored(pieces, "pieces").withColumn("_group", F.pmod(F.xxhash64("doc_id", "piece", "ids_crc32"), F.lit(NUMBERING_GROUPS)))
+    place = F.coalesce(F.col(order).cast("long"), F.lit(2**63 - 1)) if order else F.lit(0).cast("long")
+    pieces = documents.select(F.col("doc_id").cast("long"), "text", place.alias("_order")).mapInArrow(_cut(ranks, capacity, keep_ids), kinds + ", _order long")
+    if order:
+        return _pack_in_order(stored(pieces.withColumn("_row", F.monotonically_increasing_id()), "pieces"), capacity)
+    pieces = stored(pieces.drop("_order"), "pieces").withColumn("_group", F.pmod(F.xxhash64("doc_id", "piece", "ids_crc32"), F.lit(NUMBERING_GROUPS)))
     groups = pieces.groupBy("length", "_group").count()
     counts = {row["length"]: row["n"] for row in groups.groupBy("length").agg(F.sum("count").alias("n")).collect()}
     if not counts:

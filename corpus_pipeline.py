@@ -31,14 +31,15 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """All documents, in the order of a mix where small sources weigh more than their size."""
+    """All documents, with their place (mix_slot, mix_offset) in a mix where small sources weigh more than their size."""
     mixed = mixing.mix(docs, mixing.tempered_weights(docs))
-    return mixed.orderBy("mix_slot", "mix_offset").select(*docs.columns)
+    return mixed.orderBy("mix_slot", "mix_offset").drop("on_target")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The tokens of all documents and their places in sequences of at most 2048."""
-    return packing.pack(docs, keep_ids=True)
+    """The tokens of all documents and their places in sequences of at most 2048, which follow the mix."""
+    place = F.col("mix_slot") * mixing.BLOCK_CHARS + F.col("mix_offset")
+    return packing.pack(docs.withColumn("mix_place", place), keep_ids=True, order="mix_place")
 
 
 STAGES = [

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from basketmine.llm import fingerprints, jaccard_join, mixing, packing, pseudo_likelihood, quality, repeats
 from basketmine.llm.components import components
 from tests.llm.texts import WORD, documents, key, sentence, texts
@@ -100,6 +101,22 @@ def test_packing_keeps_every_token(spark):
     assert packing.pack(documents(spark, [])).count() == 0
 
 
+def test_sequences_follow_the_mix(spark):
+    # Texts of equal length, so that only the mix can order them.
+    rows = [(i, " ".join(["one two three"] * 200), "en", "small" if i % 8 == 0 else "big", 0) for i in range(160)]
+    mixed = corpus_pipeline.mix_sources(spark, documents(spark, rows), "")
+    order = [r.doc_id for r in mixed.orderBy("mix_slot", "mix_offset").collect()]
+    packed = corpus_pipeline.pack_sequences(spark, mixed, "").collect()
+    per_sequence = Counter(r.sequence_id for r in packed)
+    assert sorted(r.doc_id for r in packed) == list(range(160)) and sorted(per_sequence) == list(range(len(per_sequence)))
+    first = [r.doc_id for r in sorted(packed, key=lambda r: r.sequence_id) if r.offset == 0]
+    assert [order.index(d) for d in first] == sorted(order.index(d) for d in first)
+    again = packing.pack(documents(spark).withColumn("at", -F.col("doc_id")), keep_ids=True, order="at").collect()
+    plain = packing.pack(documents(spark), keep_ids=True).collect()
+    content = lambda rows: sorted(key((r.doc_id, r.start, r.length, r.ids_crc32)) for r in rows)
+    assert content(again) == content(plain) and len({(r.sequence_id, r.offset) for r in again}) == len(again)
+
+
 def test_two_documents_replace_the_smallest():
     # 7 + 2 leaves one free; 2 gives way to 1 + 2, which fill it.
     assert packing.plan_sequences({7: 1, 2: 2, 1: 1}, 10)[0] == ([7, 2, 1], 1)
