@@ -6,11 +6,14 @@ how ordinary its text is in this corpus.
 
 Words are predicted in two steps: the network gives the class of the word, and
 counts over the whole corpus give the word within its class.  The commonest
-words are classes of their own; the others share classes of similar frequency.
-
-The network is trained in rounds.  In each, every task improves a copy on its
-own part of the sampled gaps, which come from all documents in proportion to
-their length; the weighted mean of the copies starts the next round.
+words are classes of their own; the next ones share classes of similar
+frequency.  All rarer words are dealt by hash into further classes and rows of
+the network's input; their counts stay in a table that grows with the corpus
+and is joined to the texts' words.
+
+The network is trained in rounds.  In each, every task improves a copy on the
+gaps of its own part of the texts; the weighted mean of the copies starts the
+next round.
 """
 
 from __future__ import annotations
@@ -24,16 +27,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketmine.llm.storage import stored
-from basketmine.llm.words import Words, running, slices, split_words
+from basketmine.llm.words import running, slices, split_words
 
 SIDES = (-2, -1, 1, 2)
 VOCABULARY = 4096
 OWN_CLASSES = 96
 SHARED_CLASSES = 32
-CLASSES = OWN_CLASSES + SHARED_CLASSES
+# Rarer words are dealt by hash into so many input rows and classes, both powers of two.
+RARE_ROWS = 4096
+RARE_CLASSES = 32
+CLASSES = OWN_CLASSES + SHARED_CLASSES + RARE_CLASSES
+# The id that stands for no word.
+NO_WORD = VOCABULARY + RARE_ROWS
 HIDDEN = 16
-# One gap in so many is used for training.
-GAP_STEP = 32
 ROUNDS = 3
 BATCH = 512
 _CHUNK = 16_384
@@ -41,18 +47,22 @@ _CHUNK = 16_384
 
 @dataclass
 class Vocabulary:
-    """The commonest words by hash; id VOCABULARY stands for any other word, VOCABULARY + 1 for none."""
+    """The commonest words by hash, and the counts of all words.
+
+    Ids below VOCABULARY are common words; those from there to NO_WORD are the rows of rarer ones.
+    """
 
     hashes: np.ndarray  # sorted
     word_class: np.ndarray  # by id
-    within: np.ndarray  # log-probability of a word within its class, by id
+    within: np.ndarray  # log-probability of a word within its class, by id; for rarer words without the log of their count
+    counts: DataFrame  # word, n
 
-    def ids(self, words: Words) -> np.ndarray:
-        hashes = words.hashes()
-        at = np.minimum(np.searchsorted(self.hashes, hashes), max(len(self.hashes) - 1, 0))
+    def ids(self, hashes: np.ndarray) -> np.ndarray:
+        rare = VOCABULARY + (hashes & np.uint64(RARE_ROWS - 1)).astype(np.int64)
         if not len(self.hashes):
-            return np.full(len(hashes), VOCABULARY)
-        return np.where(self.hashes[at] == hashes, at, VOCABULARY)
+            return rare
+        at = np.minimum(np.searchsorted(self.hashes, hashes), len(self.hashes) - 1)
+        return np.where(self.hashes[at] == hashes, at, rare)
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -62,23 +72,32 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def learn_vocabulary(documents: DataFrame) -> Vocabulary:
-    """Count every word of ``documents`` and keep the commonest."""
+    """Count every word of ``documents`` and gather the commonest."""
     counts = stored(documents.select("text").mapInArrow(_count_words, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")), "word-counts")
-    total = counts.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n"), F.count("*").alias("words")).first()
+    rare_class = F.col("word").bitwiseAND(F.lit(RARE_CLASSES - 1)).alias("k")
+    sums = {row["k"]: row["n"] for row in counts.groupBy(rare_class).agg(F.sum("n").alias("n")).collect()}
     top = counts.orderBy(F.desc("n"), "word").limit(VOCABULARY).collect()
     n = np.array([row["n"] for row in top], np.float64)
     hashes = np.array([row["word"] for row in top], np.int64).view(np.uint64)
     word_class = np.arange(len(n))
     shared = word_class >= OWN_CLASSES
     if shared.any():
-        # Classes of equal mass, by falling frequency; the last one is for all other words.
+        # Classes of equal mass, by falling frequency.
         mass = np.cumsum(n[shared]) - n[shared]
-        word_class[shared] = OWN_CLASSES + mass * (SHARED_CLASSES - 1) // n[shared].sum()
+        word_class[shared] = OWN_CLASSES + mass * SHARED_CLASSES // n[shared].sum()
     within = np.log(n / np.bincount(word_class, n, CLASSES)[word_class]) if len(n) else n
     order = np.argsort(hashes)
-    # Other words are taken as equally likely.
-    other = -np.log(max(total["words"] - len(n), 1))
-    return Vocabulary(hashes[order], np.append(word_class[order], [CLASSES - 1] * (VOCABULARY + 1 - len(n))), np.append(within[order], [other] * (VOCABULARY + 1 - len(n))))
+    # What each class of rarer words holds: all words of that hash but the common ones.
+    rare = np.array([sums.get(k, 0) for k in range(RARE_CLASSES)], np.float64)
+    rare -= np.bincount((hashes & np.uint64(RARE_CLASSES - 1)).astype(np.int64), n, RARE_CLASSES)
+    row_class = np.arange(RARE_ROWS) % RARE_CLASSES
+    unused = [0] * (VOCABULARY - len(n))
+    return Vocabulary(
+        hashes[order],
+        np.concatenate([word_class[order], unused, OWN_CLASSES + SHARED_CLASSES + row_class]).astype(np.int64),
+        np.concatenate([within[order], unused, -np.log(np.maximum(rare, 1))[row_class]]),
+        counts,
+    )
 
 
 def _contexts(ids: np.ndarray, first: np.ndarray, at: np.ndarray) -> np.ndarray:
@@ -86,10 +105,10 @@ def _contexts(ids: np.ndarray, first: np.ndarray, at: np.ndarray) -> np.ndarray:
     row = np.searchsorted(first, at, "right") - 1
     around = at[:, None] + np.array(SIDES)
     inside = (around >= first[row][:, None]) & (around < first[row + 1][:, None])
-    return np.where(inside, ids[np.clip(around, 0, len(ids) - 1)], VOCABULARY + 1)
+    return np.where(inside, ids[np.clip(around, 0, len(ids) - 1)], NO_WORD)
 
 
-_SHAPES = {"words": (VOCABULARY + 2, HIDDEN), "sides": (len(SIDES), HIDDEN), "out": (HIDDEN, CLASSES), "bias": (CLASSES,)}
+_SHAPES = {"words": (NO_WORD + 1, HIDDEN), "sides": (len(SIDES), HIDDEN), "out": (HIDDEN, CLASSES), "bias": (CLASSES,)}
 
 
 def _split(flat: np.ndarray) -> dict[str, np.ndarray]:
@@ -120,46 +139,42 @@ def _hidden(context: np.ndarray, net: dict[str, np.ndarray]) -> np.ndarray:
 
 
 def _improve(flat: np.ndarray, memory: np.ndarray, context: np.ndarray, target: np.ndarray) -> None:
-    """One step of AdaGrad on a batch of gaps, in place."""
-    net, slope = _split(flat), np.zeros_like(flat)
-    grad = _split(slope)
+    """One step of AdaGrad on a batch of gaps, in place.  Only rows of words in the batch change."""
+    net, past = _split(flat), _split(memory)
     hidden = _hidden(context, net)
     error = np.exp(_log_softmax(hidden, net))
     error[np.arange(len(target)), target] -= 1
     error /= len(target)
-    grad["out"][:] = hidden.T @ error
-    grad["bias"][:] = error.sum(0)
     back = (error @ net["out"].T) * (1 - hidden**2)
-    for k in range(len(SIDES)):
-        grad["sides"][k] = (back * net["words"][context[:, k]]).sum(0)
-        np.add.at(grad["words"], context[:, k], back * net["sides"][k])
-    memory += slope**2
-    flat -= 0.1 * slope / np.sqrt(memory + 1e-8)
-
-
-def _sample_gaps(vocabulary: Vocabulary):
-    def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
-            words = split_words(batch.column("text"))
-            ids = vocabulary.ids(words)
-            at = np.arange(len(ids) % GAP_STEP // 2, len(ids), GAP_STEP)
-            if len(at):
-                gaps = np.column_stack([_contexts(ids, words.first, at), vocabulary.word_class[ids[at]]])
-                yield pa.RecordBatch.from_arrays([pa.array([gaps.astype(np.int16).tobytes()])], ["gaps"])
-
-    return sample
-
+    around = net["words"][context]
+    slopes = back[:, None, :] * net["sides"]
+    order = np.argsort(context, axis=None)
+    sorted_words = context.ravel()[order]
+    first = np.flatnonzero(np.concatenate([[True], sorted_words[1:] != sorted_words[:-1]]))
+    steps = [
+        ("out", slice(None), hidden.T @ error),
+        ("bias", slice(None), error.sum(0)),
+        ("sides", slice(None), (back[:, None, :] * around).sum(0)),
+        ("words", sorted_words[first], np.add.reduceat(slopes.reshape(-1, HIDDEN)[order], first)),
+    ]
+    for name, rows, slope in steps:
+        past[name][rows] += slope**2
+        net[name][rows] -= 0.1 * slope / np.sqrt(past[name][rows] + 1e-8)
+
+
+def _train_copy(start: np.ndarray, hashes: np.ndarray, word_class: np.ndarray):
+    vocabulary = Vocabulary(hashes, word_class, None, None)
 
-def _train_copy(start: np.ndarray):
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         flat, memory, seen = start.copy(), np.zeros_like(start), 0
-        for batch in batches:
-            for packed in batch.column("gaps"):
-                gaps = np.frombuffer(packed.as_py(), np.int16).reshape(-1, len(SIDES) + 1).astype(np.int64)
-                gaps = np.random.default_rng(len(gaps)).permutation(gaps)
-                for k in range(0, len(gaps), BATCH):
-                    _improve(flat, memory, gaps[k : k + BATCH, :-1], gaps[k : k + BATCH, -1])
-                seen += len(gaps)
+        for batch in slices(batches):
+            words = split_words(batch.column("text"))
+            ids = vocabulary.ids(words.hashes())
+            gaps = np.random.default_rng(len(ids)).permutation(len(ids))
+            for k in range(0, len(gaps), BATCH):
+                at = gaps[k : k + BATCH]
+                _improve(flat, memory, _contexts(ids, words.first, at), word_class[ids[at]])
+            seen += len(gaps)
         if seen:
             yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(flat))), pa.array(flat.astype(np.float64) * seen), pa.array(np.full(len(flat), seen))], ["place", "total", "seen"])
 
@@ -167,37 +182,52 @@ def _train_copy(start: np.ndarray):
 
 
 def train(documents: DataFrame, vocabulary: Vocabulary, rounds: int = ROUNDS) -> np.ndarray:
-    """The network's weights after ``rounds``; those it starts with if there are no words."""
-    gaps = stored(documents.select("text").mapInArrow(_sample_gaps(vocabulary), "gaps binary"), "gaps")
+    """The network's weights after ``rounds`` over every word; those it starts with if there are no words."""
     flat = _start()
     for _ in range(rounds):
-        copies = gaps.mapInArrow(_train_copy(flat), "place long, total double, seen long")
+        copies = documents.select("text").mapInArrow(_train_copy(flat, vocabulary.hashes, vocabulary.word_class), "place long, total double, seen long")
         mean = copies.groupBy("place").agg((F.sum("total") / F.sum("seen")).alias("weight")).toArrow()
         flat = flat.copy()
         flat[np.asarray(mean.column("place"))] = np.asarray(mean.column("weight"))
     return flat
 
 
-def score(documents: DataFrame, vocabulary: Vocabulary, weights: np.ndarray) -> DataFrame:
-    """Per document: doc_id, n_words, log_likelihood (summed over its words) and mean_log_likelihood.
-
-    Texts without words, null ones too, have a sum of 0 and no mean.
-    """
+def _score_texts(hashes: np.ndarray, word_class: np.ndarray, within: np.ndarray, weights: np.ndarray):
+    """Scores without the counts of rarer words, which are listed."""
+    vocabulary = Vocabulary(hashes, word_class, within, None)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         net = _split(weights)
         for batch in slices(batches):
             words = split_words(batch.column("text"))
-            ids = vocabulary.ids(words)
-            likelihood = vocabulary.within[ids]
+            hashes = words.hashes()
+            ids = vocabulary.ids(hashes)
+            likelihood = within[ids]
             for k in range(0, len(ids), _CHUNK):
                 at = np.arange(k, min(k + _CHUNK, len(ids)))
-                likelihood[at] += _log_softmax(_hidden(_contexts(ids, words.first, at), net), net)[at - k, vocabulary.word_class[ids[at]]]
+                likelihood[at] += _log_softmax(_hidden(_contexts(ids, words.first, at), net), net)[at - k, word_class[ids[at]]]
             n, total = np.diff(words.first), np.diff(running(likelihood, np.float64)[words.first])
-            mean = pa.array(total / np.maximum(n, 1), mask=n == 0)
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(n), pa.array(total), mean], ["doc_id", "n_words", "log_likelihood", "mean_log_likelihood"])
+            rare = ids >= VOCABULARY
+            listed = pa.ListArray.from_arrays(pa.array(running(rare)[words.first].astype(np.int32)), pa.array(hashes[rare].view(np.int64)))
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(n), pa.array(total), listed], ["doc_id", "n_words", "known", "rare"])
+
+    return run
+
+
+def score(documents: DataFrame, vocabulary: Vocabulary, weights: np.ndarray) -> DataFrame:
+    """Per document: doc_id, n_words, log_likelihood (summed over its words) and mean_log_likelihood.
+
+    Texts without words, null ones too, have a sum of 0 and no mean.
+    """
 
-    return documents.select("doc_id", "text").mapInArrow(run, "doc_id long, n_words long, log_likelihood double, mean_log_likelihood double")
+    run = _score_texts(vocabulary.hashes, vocabulary.word_class, vocabulary.within, weights)
+    scored = documents.select("doc_id", "text").mapInArrow(run, "doc_id long, n_words long, known double, rare array<long>")
+    scored = stored(scored.withColumn("_row", F.monotonically_increasing_id()), "scores")
+    rare = scored.select("_row", F.explode("rare").alias("word")).join(vocabulary.counts, "word")
+    rare = rare.groupBy("_row").agg(F.sum(F.log("n")).alias("_counts"))
+    total = F.col("known") + F.coalesce("_counts", F.lit(0.0))
+    scored = scored.drop("rare").join(rare, "_row", "left").withColumn("log_likelihood", total)
+    return scored.select("doc_id", "n_words", "log_likelihood", F.when(F.col("n_words") > 0, total / F.col("n_words")).alias("mean_log_likelihood"))
 
 
 def score_documents(documents: DataFrame) -> DataFrame:

@@ -4,6 +4,7 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -11,6 +12,7 @@ from tokenizers import Tokenizer
 import corpus_pipeline
 from basketmine.llm import fingerprints, jaccard_join, mixing, packing, pseudo_likelihood, quality, repeats
 from basketmine.llm.components import components
+from basketmine.llm.words import split_words
 from tests.llm.texts import WORD, documents, key, sentence, texts
 
 LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
@@ -181,3 +183,38 @@ def test_usual_word_order_scores_above_random_order(spark):
     assert scores[0].mean_log_likelihood > scores[100].mean_log_likelihood + 0.2
     assert (scores[101].n_words, scores[101].log_likelihood, scores[101].mean_log_likelihood) == (0, 0.0, None)
     assert pseudo_likelihood.score_documents(documents(spark, [])).count() == 0
+
+
+def test_rare_words_are_told_apart_by_their_counts(spark, monkeypatch):
+    monkeypatch.setattr(pseudo_likelihood, "VOCABULARY", 4)
+    monkeypatch.setattr(pseudo_likelihood, "NO_WORD", 4 + pseudo_likelihood.RARE_ROWS)
+    rows = [(i, sentence(i % 30, 40), "en", "a", 0) for i in range(60)]
+    vocabulary = pseudo_likelihood.learn_vocabulary(documents(spark, rows))
+    counts = {r.word: r.n for r in vocabulary.counts.collect()}
+    hashes = np.array(list(counts), np.int64).view(np.uint64)
+    ids = vocabulary.ids(hashes)
+    n = np.array(list(counts.values()), float)
+    within = np.exp(vocabulary.within[ids]) * np.where(ids >= 4, n, 1)
+    # Within each class the words' probabilities add up to one.
+    sums = np.bincount(vocabulary.word_class[ids], within)
+    assert len(np.unique(vocabulary.word_class[ids])) > 20 and sums[sums > 0] == pytest.approx(1)
+
+
+def test_a_known_rare_word_scores_above_a_single_one(spark):
+    # Over 4096 common words, then one word seen three times and one seen once, in the same class.
+    common = [f"w{i}" for i in range(4200)]
+    mask = np.uint64(pseudo_likelihood.RARE_ROWS - 1)
+    candidates = [f"r{i}" for i in range(400)]
+    hashes = split_words(pa.array([" ".join(candidates)])).hashes() & mask
+    seen = {}
+    a, b = next((seen[h], w) for h, w in zip(hashes, candidates) if h in seen or seen.setdefault(h, w) is None)
+    rows = [(i, " ".join(common), "en", "a", 0) for i in range(5)] + [(10 + i, a, "en", "a", 0) for i in range(3)] + [(20, b, "en", "a", 0)]
+    scores = {r.doc_id: r.log_likelihood for r in pseudo_likelihood.score_documents(documents(spark, rows)).collect()}
+    assert scores[10] - scores[20] == pytest.approx(np.log(3), abs=1e-4)
+
+
+def test_every_word_is_a_training_target(spark):
+    rows = documents(spark, [(i, sentence(i, 50), "en", "a", 0) for i in range(20)])
+    vocabulary = pseudo_likelihood.learn_vocabulary(rows)
+    copy = pseudo_likelihood._train_copy(pseudo_likelihood._start(), vocabulary.hashes, vocabulary.word_class)
+    assert {r.seen for r in rows.coalesce(1).select("text").mapInArrow(copy, "place long, total double, seen long").select("seen").distinct().collect()} == {1000}
