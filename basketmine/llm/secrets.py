@@ -1,7 +1,7 @@
 """Finding credentials in texts and leaving out the false alarms.
 
-Any long run of letters and digits is a candidate.  A random forest then
-decides by how the candidate looks (length, kinds of characters, how usual its
+Any long run of letters and digits is a candidate, and so is whatever a
+password, token or the like is set to.  A random forest then decides by how the candidate looks (length, kinds of characters, how usual its
 character pairs are, how much of it is common words) and where it stands (the
 source, the words next to it).  It learns from labelled findings; where no
 reviewer has labelled any, those whose form or setting leaves no doubt serve.
@@ -20,9 +20,17 @@ from pyspark.sql import functions as F
 
 from basketmine.llm.storage import stored
 
-# A run of 16 or more such characters with a digit among them, or a key id by its known start.
-CANDIDATE = r"(?<![A-Za-z0-9+/_.@-])(?=[A-Za-z+/_.@-]*[0-9]|AKIA)[A-Za-z0-9+/_.@-]{16,}+"
 CONTEXT_CHARS = 40
+# Fits into CONTEXT_CHARS, as what stands before a finding is searched for it too.
+_SETTING = r"(?i:password|passwd|secret|token|api_?key)[\"']?\s{0,13}[=:]{1,3}>?\s{0,13}"
+# What a secret setting is set to: up to the closing quote if there is one, else up to white space.
+_SET_VALUE = (
+    r"(?<=[=:>\s\"'])(?<=[=:>]\s{0,13}[\"']?)(?:"
+    rf"(?<={_SETTING}\")(?!\")[^\n]+?(?=(?<!\\)\")|(?<={_SETTING}')(?!')[^\n]+?(?=(?<!\\)')"
+    rf"|(?<={_SETTING}[\"']?)[^\s\"'=:>]\S*?(?=,[\"']|\s|\z))"
+)
+# Such a value, or a run of 16 or more of these characters.
+CANDIDATE = rf"{_SET_VALUE}|(?<![A-Za-z0-9+/_.@-])[A-Za-z0-9+/_.@-]{{16,}}+"
 MASK = "[secret]"
 IS_SECRET = 0.5
 
@@ -35,8 +43,11 @@ _LETTERS = "abcdefghijklmnopqrstuvwxyz0123456789"
 
 # Forms and settings that settle what a finding is.
 SURE_SECRET = r"^(?:AKIA|ASIA)[0-9A-Z]{16}$|^gh[pousr]_[A-Za-z0-9]{36}$|^xox[abprs]-[A-Za-z0-9-]+$|^[sr]k_live_[A-Za-z0-9]+$"
-SECRET_SETTING = r"(?i)(?:password|passwd|secret|token|api_?key)\s*[=:]\s*[\"']?$"
+SECRET_SETTING = rf"{_SETTING}[\"']?$"
 SURE_HARMLESS = r"@|^[0-9+/_.-]+$|^[A-Za-z]+[0-9]*(?:[._/-][A-Za-z]*[0-9]{0,4})+$|^[0-9a-f]{8}-[0-9a-f]{4}-[0-9a-f]{4}-"
+# A long word that can be pronounced.
+PLAIN_WORD = r"^[A-Z]?[a-z]+$"
+UNPRONOUNCEABLE = r"(?i)[^aeiouy]{6}"
 
 
 @dataclass
@@ -74,7 +85,7 @@ def candidates(documents: DataFrame) -> DataFrame:
     found = F.transform("values", lambda v, i: F.struct(
         v.alias("value"),
         F.length(F.get("gaps", i)).alias("gap"),
-        F.right(F.get("gaps", i), F.lit(CONTEXT_CHARS)).alias("before"),
+        F.right(F.concat(F.coalesce(F.get("values", i - 1), F.lit("")), F.get("gaps", i)), F.lit(CONTEXT_CHARS)).alias("before"),
         F.left(F.get("gaps", i + 1), F.lit(CONTEXT_CHARS)).alias("after"),
     ))
     rows = hit.select("doc_id", "text_key", "path", F.posexplode(found).alias("number", "c")).select("doc_id", "text_key", "path", "number", "c.*").distinct()
@@ -85,8 +96,11 @@ def candidates(documents: DataFrame) -> DataFrame:
 
 def label_by_form(found: DataFrame) -> DataFrame:
     """Findings whose form or setting settles whether they are secret, with ``is_secret`` 1 or 0."""
-    secret = F.col("value").rlike(SURE_SECRET) | F.col("before").rlike(SECRET_SETTING)
-    label = F.when(secret, 1).when(F.col("value").rlike(SURE_HARMLESS), 0)
+    value, is_set = F.col("value"), F.col("before").rlike(SECRET_SETTING)
+    # "Secret: none" may be prose, so a setting alone settles nothing for values without a digit.
+    secret = value.rlike(SURE_SECRET) | (is_set & value.rlike("[0-9]"))
+    plain = value.rlike(PLAIN_WORD) & ~value.rlike(UNPRONOUNCEABLE)
+    label = F.when(secret, 1).when(~is_set & (value.rlike(SURE_HARMLESS) | plain), 0)
     return found.withColumn("is_secret", label).where("is_secret is not null")
 
 
@@ -120,10 +134,12 @@ def _features(found: DataFrame, language: Language) -> DataFrame:
 def train(labelled: DataFrame, language: Language, max_labelled: int = MAX_LABELLED) -> SecretModel:
     """Fit the forest on at most ``max_labelled`` findings with ``is_secret`` (1 or 0).
 
-    They are those with the lowest hash of their value.  Without examples of
-    both kinds there is no forest, and every candidate counts as a secret.
+    They are those with the lowest hash of their value, up to half of them of
+    each kind, as secrets are rare.  Without examples of both kinds there is no
+    forest, and every candidate counts as a secret.
     """
-    chosen = labelled.orderBy(F.xxhash64("value"), "value", "before").limit(max_labelled)
+    secret, harmless = (labelled.where(F.col("is_secret") == kind).orderBy(F.xxhash64("value"), "value", "before").limit(max_labelled // 2) for kind in (1, 0))
+    chosen = secret.unionByName(harmless)
     rows = stored(_features(chosen, language).withColumn("label", F.col("is_secret").cast("double")), "labelled-findings")
     if rows.select("label").distinct().count() < 2:
         return SecretModel(language, None)

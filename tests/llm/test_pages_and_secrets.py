@@ -65,3 +65,27 @@ def test_secrets_are_told_from_addresses_and_masked(spark):
     assert texts[61] == rows[61][1].replace(held[[h.doc_id for h in held].index(61)].value, secrets.MASK)
     assert texts[60] == rows[60][1] and texts[900] is None
     assert secrets.scan(documents(spark, [])).count() == 0
+
+
+def test_short_and_digitless_secrets_are_found_and_masked(spark):
+    # All credentials here are made up for the test.
+    values = {
+        "password = {} and": "hunter2pass",
+        "my_long_setting_name_password={}": "p%s&w0!",
+        '{{"token": "{}", "user": "bob"}}': 'two words \\" 1',
+        "passwd: '{}'": "x1",
+        "api_key={}": "swordfish",
+        "key {} end": "QwErTyUiOpAsDfGhJk",
+    }
+    rows = [(i, form.format(value), "en", "a", 0) for i, (form, value) in enumerate(values.items())]
+    rows += [(100 + i, f"{sentence(i, 12)} {made_up(i, 'secret' if i % 2 else 'mail')} internationalization", "en", "a", 0) for i in range(60)]
+    rows += [(200, 'password="" user="bob"', "en", "a", 0)]
+    docs = documents(spark, rows)
+    findings = secrets.scan(docs)
+    found = {(r.doc_id, r.value): r.is_secret for r in findings.collect()}
+    assert {(i, value) for i, value in enumerate(values.values())} <= set(found)
+    assert not any(doc_id == 200 for doc_id, _ in found)
+    assert all(found[i, value] for i, value in enumerate(values.values()) if any(c.isdigit() for c in value))
+    assert not any(secret for (_, value), secret in found.items() if value == "internationalization")
+    masked = {r.doc_id: r.text for r in secrets.mask(docs, findings).collect()}
+    assert masked[0] == "password = [secret] and" and masked[2] == '{"token": "[secret]", "user": "bob"}'
