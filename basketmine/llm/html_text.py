@@ -39,6 +39,8 @@ CLOSES = {
     **dict.fromkeys(("tbody", "thead", "tfoot"), ({"tbody", "thead", "tfoot", "caption"}, {"table"})),
     "body": ({"head"}, set()),
 }
+# Any other start tag ends an open head, and so does text.
+HEAD_CONTENT = {"base", "basefont", "bgsound", "link", "meta", "noframes", "noscript", "script", "style", "template", "title"}
 _CELL_WALL = {"td", "th", "table", "body", "html"}
 
 
@@ -57,12 +59,17 @@ def _balanced(page: str) -> Iterator[tuple[str, str, str]]:
                 break
         return []
 
+    def text(part: str) -> Iterator[tuple[str, str, str]]:
+        if stack and stack[-1] == "head" and _SPACE.sub("", unescape(part)):
+            yield "close", stack.pop(), ""
+        yield "text", "", part
+
     while at < len(page):
         tag = _TAG.search(page, at)
         if tag is None:
             break
         if tag.start() > at:
-            yield "text", "", page[at : tag.start()]
+            yield from text(page[at : tag.start()])
         at = tag.end()
         if tag[2] is None:
             continue
@@ -74,6 +81,8 @@ def _balanced(page: str) -> Iterator[tuple[str, str, str]]:
             if name == "br":
                 yield "open", "br", ""
             continue
+        if stack and stack[-1] == "head" and name not in HEAD_CONTENT:
+            yield "close", stack.pop(), ""
         if name in BLOCKS and "p" in stack:
             for closed in close_through({"p"}, _CELL_WALL):
                 yield "close", closed, ""
@@ -90,7 +99,7 @@ def _balanced(page: str) -> Iterator[tuple[str, str, str]]:
             continue
         stack.append(name)
     if at < len(page):
-        yield "text", "", page[at:]
+        yield from text(page[at:])
     for name in reversed(stack):
         yield "close", name, ""
 

@@ -15,6 +15,12 @@ def test_layout_follows_the_page():
     assert visible_text("<div>" * 5000 + "deep") == "deep"
 
 
+def test_a_head_ends_where_its_content_ends():
+    assert visible_text("<head><title>x</title><p>text") == "text"
+    assert visible_text("<html><head>\n<meta charset=utf-8><style>p {}</style>\n text <b>more</b>") == "text more"
+    assert visible_text("<head><noscript>no<p>no</noscript><template><p>no</template><title>no</title></head><body>yes") == "yes"
+
+
 def test_pages_keep_their_columns(spark):
     pages = spark.createDataFrame([(1, "<b>x</b>", "old"), (2, None, None)], "page_id long, html string, text string")
     assert [tuple(r) for r in extract_text(pages).collect()] == [(1, "<b>x</b>", "x"), (2, None, "")]
