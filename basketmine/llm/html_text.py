@@ -18,7 +18,10 @@ from pyspark.sql import functions as F
 
 _TAG = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?/][^>]*>", re.S)
 _SPACE = re.compile(r"[ \t\n\r\f]+")
-_HIDDEN = re.compile(r"(?:^|\s)hidden(?:[\s=/]|$)|display\s*:\s*none|visibility\s*:\s*hidden", re.I)
+_MAY_HIDE = re.compile(r"hidden|style", re.I)
+_ATTRIBUTE = re.compile(r"([^\s/>][^\s/>=]*)(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+)))?")
+_COMMENT = re.compile(r"/\*.*?(?:\*/|\Z)", re.S)
+_SHOWN = re.compile(r"(?:^|;)\s*(display|visibility)\s*:\s*([\w-]+)\s*(!\s*important)?", re.I)
 
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 # Content of these is text up to their own end tag.
@@ -44,6 +47,21 @@ HEAD_CONTENT = {"base", "basefont", "bgsound", "link", "meta", "noframes", "nosc
 _CELL_WALL = {"td", "th", "table", "body", "html"}
 
 
+def _is_hidden(attributes: str) -> bool:
+    """Whether an element has the attribute ``hidden`` or a style that hides it."""
+    if not _MAY_HIDE.search(attributes):
+        return False
+    values: dict[str, str] = {}
+    for name, *value in _ATTRIBUTE.findall(attributes):
+        values.setdefault(name.lower(), "".join(value))
+    if "hidden" in values:
+        return True
+    # The last declaration counts, important ones before others.
+    style = _SHOWN.findall(_COMMENT.sub("", unescape(values.get("style", ""))))
+    shown = {name.lower(): value.lower() for name, value, _ in sorted(style, key=lambda s: bool(s[2]))}
+    return shown.get("display") == "none" or shown.get("visibility") == "hidden"
+
+
 def _balanced(page: str) -> Iterator[tuple[str, str, str]]:
     """("open" | "close" | "text", tag, attributes or text), every open element closed in order."""
     stack: list[str] = []
@@ -162,7 +180,7 @@ def visible_text(page: str | None) -> str:
             else:
                 flow.add(_SPACE.sub(" ", text))
         elif kind == "open":
-            if hidden or name in INVISIBLE or (rest and _HIDDEN.search(rest)):
+            if hidden or name in INVISIBLE or (rest and _is_hidden(rest)):
                 hidden += name not in VOID
             elif name == "br":
                 flow.end_line()

@@ -21,6 +21,13 @@ def test_a_head_ends_where_its_content_ends():
     assert visible_text("<head><noscript>no<p>no</noscript><template><p>no</template><title>no</title></head><body>yes") == "yes"
 
 
+def test_only_attributes_and_styles_hide():
+    shown = ['title="Some hidden costs"', 'class="flex hidden md:block"', 'title="display: none"', "style='backface-visibility: hidden'", 'style="display:none; display:block"', "data-hidden=1"]
+    hidden = ["hidden", 'HIDDEN=""', "class=a hidden", 'class="a"hidden', "style=display:none", 'style="color: red; DISPLAY : none !important; display: block"', "style='visibility:hidden'"]
+    assert [visible_text(f"<div {a}>text</div>") for a in shown] == ["text"] * len(shown)
+    assert [visible_text(f"<div {a}>text</div>") for a in hidden] == [""] * len(hidden)
+
+
 def test_pages_keep_their_columns(spark):
     pages = spark.createDataFrame([(1, "<b>x</b>", "old"), (2, None, None)], "page_id long, html string, text string")
     assert [tuple(r) for r in extract_text(pages).collect()] == [(1, "<b>x</b>", "x"), (2, None, "")]
