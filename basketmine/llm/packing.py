@@ -13,9 +13,12 @@ by the place of their first document.
 from __future__ import annotations
 
 import base64
+import json
 import os
+import re
 import zlib
 from collections.abc import Iterator
+from dataclasses import dataclass
 from functools import lru_cache
 
 import numpy as np
@@ -24,6 +27,7 @@ import pyarrow.compute as pc
 import tiktoken
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from basketmine.llm.storage import stored
 from basketmine.llm.words import slices
@@ -40,6 +44,30 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 _SPACE_RUN = r"[\s\x0b\x1c-\x1f\x{85}\pZ] (?:[\s\x0b\x1c-\x1f\x{85}\pZ]|$)"
 
 
+@dataclass(frozen=True)
+class Vocabulary:
+    """The files of a tokenizer: its tokens by rank, and all its settings."""
+
+    ranks: bytes
+    settings: str
+
+    @classmethod
+    def read(cls, folder: str) -> Vocabulary:
+        with open(os.path.join(folder, "byte_bpe_50k.tiktoken"), "rb") as ranks, open(os.path.join(folder, "byte_bpe_50k.json"), encoding="utf-8") as settings:
+            return cls(ranks.read(), settings.read())
+
+
+@lru_cache(maxsize=2)
+def _added_tokens(settings: str) -> str | None:
+    """A pattern for the tokens that stand for themselves wherever a text holds them."""
+    return "|".join(re.escape(token["content"]) for token in json.loads(settings)["added_tokens"]) or None
+
+
+@lru_cache(maxsize=2)
+def _full_encoder(settings: str) -> Tokenizer:
+    return Tokenizer.from_str(settings)
+
+
 @lru_cache(maxsize=2)
 def _encoder(ranks: bytes) -> tiktoken.Encoding:
     merges = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}
@@ -52,15 +80,20 @@ def _flat(parts: list[list[int]]) -> tuple[np.ndarray, np.ndarray]:
     return np.fromiter((i for p in parts for i in p), np.uint32, first[-1]), first
 
 
-def token_ids(texts: pa.Array, ranks: bytes) -> list[np.ndarray]:
+def token_ids(texts: pa.Array, vocabulary: Vocabulary) -> list[np.ndarray]:
     """Token ids of each text (null: none).
 
     No token spans a single space between words, so each distinct word of the
-    column is encoded once.  Texts with longer runs of white space are encoded whole.
+    column is encoded once.  Texts with longer runs of white space or with added
+    tokens are encoded whole.
     """
-    encode = _encoder(ranks).encode_ordinary
+    encode = _encoder(vocabulary.ranks).encode_ordinary
     texts = texts.cast(pa.large_string()).fill_null("")
     whole = np.asarray(pc.match_substring_regex(texts, _SPACE_RUN))
+    added = np.zeros(len(texts), bool)
+    if pattern := _added_tokens(vocabulary.settings):
+        added = np.asarray(pc.match_substring_regex(texts, pattern))
+        whole = whole | added
     pieces = pc.split_pattern(pc.if_else(pa.array(whole), "", texts), " ")
     first = np.asarray(pieces.offsets)
     words = pieces.flatten().dictionary_encode()
@@ -73,20 +106,22 @@ def token_ids(texts: pa.Array, ranks: bytes) -> list[np.ndarray]:
     taken = ids[np.repeat(start[code] - place[:-1], size) + np.arange(place[-1])]
     rows = []
     for r, head in enumerate(heads):
-        if whole[r]:
+        if added[r]:
+            rows.append(np.array(_full_encoder(vocabulary.settings).encode(texts[r].as_py(), add_special_tokens=False).ids, np.uint32))
+        elif whole[r]:
             rows.append(np.array(encode(texts[r].as_py()), np.uint32))
         else:
             rows.append(np.concatenate([np.array(head, np.uint32), taken[place[first[r]] : place[first[r + 1]]]]))
     return rows
 
 
-def _cut(ranks: bytes, capacity: int, keep_ids: bool):
+def _cut(vocabulary: Vocabulary, capacity: int, keep_ids: bool):
     names = ["doc_id", "piece", "start", "length", "ids_crc32", *["ids"] * keep_ids, "_order"]
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             rows = []
-            for doc_id, place, ids in zip(batch.column("doc_id").to_pylist(), batch.column("_order").to_pylist(), token_ids(batch.column("text"), ranks)):
+            for doc_id, place, ids in zip(batch.column("doc_id").to_pylist(), batch.column("_order").to_pylist(), token_ids(batch.column("text"), vocabulary)):
                 ids = np.append(ids, np.uint32(END_OF_DOCUMENT))
                 # Only the first piece may be short: the others fill a sequence each.
                 ends = range(len(ids) % capacity or capacity, len(ids) + 1, capacity)
@@ -195,14 +230,13 @@ def pack(documents: DataFrame, tokenizer_dir: str | None = None, capacity: int =
     offset (its place there), with the ids themselves if ``keep_ids``.
     ``order`` names a column of whole numbers: documents of equal length are
     taken in that order (nulls last) and sequences are numbered by it.
-    ``tokenizer_dir`` holds byte_bpe_50k.tiktoken; it defaults to the
-    environment variable TOKENIZER_DIR.
+    ``tokenizer_dir`` holds byte_bpe_50k.tiktoken and byte_bpe_50k.json; it
+    defaults to the environment variable TOKENIZER_DIR.
     """
-    with open(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"), "rb") as file:
-        ranks = file.read()
+    vocabulary = Vocabulary.read(tokenizer_dir or os.environ["TOKENIZER_DIR"])
     kinds = "doc_id long, piece int, start long, length long, ids_crc32 long" + ", ids array<int>" * keep_ids
     place = F.coalesce(F.col(order).cast("long"), F.lit(2**63 - 1)) if order else F.lit(0).cast("long")
-    pieces = documents.select(F.col("doc_id").cast("long"), "text", place.alias("_order")).mapInArrow(_cut(ranks, capacity, keep_ids), kinds + ", _order long")
+    pieces = documents.select(F.col("doc_id").cast("long"), "text", place.alias("_order")).mapInArrow(_cut(vocabulary, capacity, keep_ids), kinds + ", _order long")
     if order:
         return _pack_in_order(stored(pieces.withColumn("_row", F.monotonically_increasing_id()), "pieces"), capacity)
     pieces = stored(pieces.drop("_order"), "pieces").withColumn("_group", F.pmod(F.xxhash64("doc_id", "piece", "ids_crc32"), F.lit(NUMBERING_GROUPS)))

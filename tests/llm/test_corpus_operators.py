@@ -81,7 +81,6 @@ def test_quality_counts_and_verdicts(spark):
 
 def test_packing_keeps_every_token(spark):
     encoder = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    encoder.encode_special_tokens = True
     want = []
     for row in texts():
         ids = encoder.encode(row[1] or "", add_special_tokens=False).ids + [0]
