@@ -1,7 +1,8 @@
 """Merkle fingerprints of documents.
 
 The leaves of a document's tree are its paragraphs; long ones are cut after
-sentences.  A section ends after a paragraph whose digest begins with a zero,
+sentences, and long sentences after words chosen by their hash, so an edit
+changes only the leaves near it, in any script.  A section ends after a paragraph whose digest begins with a zero,
 so an insertion moves no later border.  A section's digest covers those of its
 paragraphs and the root covers the sections.  Equal roots mean equal texts;
 otherwise the branches that differ show where the texts do.
@@ -12,9 +13,18 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Cuts after a line break, or after the space that follows a sentence; no character is lost.
-PARAGRAPH_END = r"(?<=\n)|(?<=[.!?] )"
+# Cuts after a line break, after the space that follows a sentence, or after the full stops of other scripts; no character is lost.
+PARAGRAPH_END = r"(?<=\n)|(?<=[.!?] )|(?<=[。！？｡।॥۔؟።])"
 DIGEST_CHARS = 16
+# Leaves of more characters than this are cut further.
+LONG_LEAF = 200
+# Their words; characters of scripts without small letters stand alone.
+LEAF_WORD = r"(?s)\p{Ll}{1,32} ?|."
+# One word in so many ends a part.  The mark behind it stays in the part, so different texts stay different.
+WORDS_PER_PART = 16
+PART_END = "\x1e"
+# Text that repeats itself may never reach such a word: its parts end after LONG_LEAF characters.
+LEAF_PART = f"[^{PART_END}]{{0,{LONG_LEAF}}}{PART_END}|[^{PART_END}]{{1,{LONG_LEAF}}}"
 # Text of one group of neighbouring documents.
 GROUP_BYTES = 32_000_000
 
@@ -23,12 +33,20 @@ def _digest(text: Column) -> Column:
     return F.substring(F.sha2(text, 256), 1, DIGEST_CHARS)
 
 
+def _cut_leaf(leaf: Column) -> Column:
+    """Digests of the parts of a long leaf."""
+    ends = lambda word: F.pmod(F.xxhash64(word), F.lit(WORDS_PER_PART)) == 0
+    marked = F.transform(F.regexp_extract_all(leaf, F.lit(LEAF_WORD), F.lit(0)), lambda w: F.when(ends(w), F.concat(w, F.lit(PART_END))).otherwise(w))
+    return F.transform(F.regexp_extract_all(F.array_join(marked, ""), F.lit(LEAF_PART), F.lit(0)), _digest)
+
+
 def fingerprint(text: Column) -> Column:
     """``root:section/section..``, each section being the digests of its paragraphs joined by ``-``.
 
     A null text counts as empty.
     """
-    leaves = F.transform(F.split(F.coalesce(text, F.lit("")), PARAGRAPH_END), _digest)
+    paragraphs = F.split(F.coalesce(text, F.lit("")), PARAGRAPH_END)
+    leaves = F.flatten(F.transform(paragraphs, lambda p: F.when(F.length(p) > LONG_LEAF, _cut_leaf(p)).otherwise(F.array(_digest(p)))))
     marked = F.transform(leaves, lambda d: F.when(d.startswith("0"), F.concat(d, F.lit("/"))).otherwise(F.concat(d, F.lit("-"))))
     tree = F.rtrim(F.array_join(marked, ""), F.lit("-/"))
     sections = F.transform(F.split(tree, "/"), _digest)

@@ -172,6 +172,16 @@ def test_changed_sections_locate_an_edit(spark):
     assert 1 <= len(row.at) <= 2 and row.like == pytest.approx(200 / 202)  # the end of the text counts as a paragraph
 
 
+def test_an_edit_changes_only_leaves_near_it(spark):
+    chinese = "".join(chr(0x4E00 + int(i)) for i in np.random.default_rng(1).integers(0, 3000, 3000))
+    long_texts = [sentence(1, 1500), chinese, "word " * 2000, "x" * 5000]
+    rows = [(text, text[: len(text) // 2] + " new " + text[len(text) // 2 :], text[: 2 * len(text) // 3] + sentence(2, 2000)[: len(text) // 3]) for text in long_texts]
+    a, b, c = (fingerprints.fingerprint(F.col(x)) for x in "abc")
+    got = spark.createDataFrame(rows, "a string, b string, c string").select(fingerprints.likeness(a, b).alias("inserted"), fingerprints.likeness(a, c).alias("replaced")).collect()
+    assert all(r.inserted > 0.9 for r in got[:2]) and all(r.replaced > 0.4 for r in got[:2])
+    assert all(r.inserted > 0 and r.replaced > 0 for r in got)
+
+
 def test_usual_word_order_scores_above_random_order(spark):
     phrases = ["the cat sat on the mat", "a dog ran over the hill", "we eat bread with cheese"]
     rows = [(i, " ".join(phrases[(i + k) % 3] for k in range(200)), "en", "a", 0) for i in range(60)]
