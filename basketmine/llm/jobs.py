@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketmine.llm import fingerprints, html_text, mixing, packing, pseudo_likelihood, quality, repeats, secrets, warc
+from basketmine.llm import embedding_duplicates, fingerprints, html_text, mixing, packing, pseudo_likelihood, quality, repeats, secrets, vector_codes, warc
 from basketmine.llm.jaccard_join import near_duplicates
 
 
@@ -66,3 +66,14 @@ def without_repeats(spark: SparkSession, folder: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Per document: how likely its words are, each given its neighbours."""
     return pseudo_likelihood.score_documents(_table(spark, folder, "documents"))
+
+
+def embedding_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Per vector: how many others are nearly parallel to it, its group, and whether it stays."""
+    return embedding_duplicates.near_duplicates(_table(spark, folder, "embeddings"))
+
+
+def embedding_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """Per vector: its short code, what the code loses, and a digest of the codebooks."""
+    coded = vector_codes.encode(_table(spark, folder, "embeddings"))
+    return coded.withColumn("codebooks_sha256", F.sha2("codebooks", 256)).drop("codebooks")
