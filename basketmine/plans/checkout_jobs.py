@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from basketmine.config import BROADCAST_MAX_ROWS, DEFAULT_SUPPORT
-from basketmine.operators.dictionary import Thresholds, build_dictionary
+from basketmine.operators.dictionary import Thresholds, build_dictionary, min_count_for
 from basketmine.operators.mining import compress_codes, count_candidates
 from basketmine.operators.purchases import (
     assemble_baskets,
@@ -20,6 +20,7 @@ from basketmine.operators.purchases import (
     with_calendar,
     with_clean_item,
 )
+from basketmine.operators.sequences import frequent_sequences
 from basketmine.plans.model import BasketModel, mine
 from basketmine.session import broadcast_if_small, materialize, new_work_dir
 from basketmine.sources.tables import read_table
@@ -86,6 +87,14 @@ def recommend_from_latest_basket(
     return _write_table(result, f"{output}/recommendations")
 
 
+def frequent_purchase_sequences(spark: SparkSession, tables: str, support: float = DEFAULT_SUPPORT) -> DataFrame:
+    """What accounts buy in which order: every sequence of item sets that a
+    share of them, and at least two, follow across checkouts: (pattern, n_sets, freq)."""
+    baskets = checkout_baskets(spark, tables).where("user_id is not null and size(items) > 0")
+    n_accounts = baskets.select("user_id").distinct().count()
+    return frequent_sequences(baskets, max(2, min_count_for(support, n_accounts)))
+
+
 def store_frequent_itemsets(spark: SparkSession, tables: str, support: float = DEFAULT_SUPPORT) -> DataFrame:
     """Frequent itemsets of each store against its own basket count, never
     below two baskets: (store_id, items, size, freq)."""
