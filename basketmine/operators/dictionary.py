@@ -161,6 +161,8 @@ class ItemDictionary:
         """
         if not self.literal:
             return self._encode_by_join(df, items, out)
+        if not self.items:
+            return df.withColumn(out, F.array().cast("array<int>"))
         if self.group_cols:
             key = F.struct(*[F.col(g).alias(f"g{i}") for i, g in enumerate(self.group_cols)])
             df = df.withColumn("_codes_of_group", F.try_element_at(self._group_maps(), key))

@@ -119,7 +119,7 @@ def count_candidates(
     candidate's rarest code (its last), so the most common items, which are
     never the rarest of a larger set, fan out to no candidate at all.
     """
-    cands = candidates.select(*group_cols, "codes", F.element_at("codes", -1).alias("_anchor"))
+    cands = candidates.select(*group_cols, "codes", F.try_element_at("codes", F.lit(-1)).alias("_anchor"))
     if small is None:
         cands, _ = broadcast_if_small(cands, BROADCAST_MAX_ROWS)
     elif small:

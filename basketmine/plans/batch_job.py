@@ -106,7 +106,7 @@ def load_model(spark: SparkSession, tables: str, support: float = DEFAULT_SUPPOR
     return model_files.load_model(spark, folder).itemsets
 
 
-def recommend_with_saved_model(
+def recommend_from_saved_model(
     spark: SparkSession, tables: str, support: float = DEFAULT_SUPPORT, folder: str | None = None
 ) -> DataFrame:
     """Recommend from a saved model, without mining again: (user_id, item, confidence).
@@ -114,7 +114,7 @@ def recommend_with_saved_model(
     Without ``folder`` the model is first mined from the tables and saved.
     """
     if folder is None:
-        folder = new_work_dir(spark, "recommend_with_saved_model")
+        folder = new_work_dir(spark, "recommend_from_saved_model")
         model_files.save_model(basket_model(spark, tables, support), folder)
     model = model_files.load_model(spark, folder).basket_model()
     return model.score(user_tokens(spark, tables), "user_id").select("user_id", "item", "confidence")

@@ -103,8 +103,13 @@ def store_frequent_itemsets(spark: SparkSession, tables: str, support: float = D
     return model.itemsets()
 
 
+def calendar_baskets(spark: SparkSession, tables: str) -> DataFrame:
+    """Checkout baskets with their ``day`` and ``month``."""
+    return materialize(with_calendar(assemble_baskets(dedupe_lines(read_table(spark, tables, "purchase_lines")))))
+
+
 def _monthly_model(spark: SparkSession, tables: str, support: float) -> tuple[DataFrame, BasketModel]:
-    baskets = materialize(with_calendar(checkout_baskets(spark, tables)))
+    baskets = calendar_baskets(spark, tables)
     return baskets, mine(baskets, support, count_repeats=False, group_cols=("month",))
 
 
@@ -113,40 +118,35 @@ def monthly_frequent_itemsets(spark: SparkSession, tables: str, support: float =
     return _monthly_model(spark, tables, support)[1].itemsets()
 
 
-def itemset_support_drift(spark: SparkSession, tables: str, support: float = DEFAULT_SUPPORT) -> DataFrame:
-    """For every itemset frequent in some month, its support in every month:
-    (items, month, freq, support, frequent)."""
-    baskets, model = _monthly_model(spark, tables, support)
-    tracked = materialize(model.itemsets().select("items").distinct())
-    thresholds: Thresholds = model.thresholds
-    # Code the tracked items once, overall, and count every tracked set in
-    # every month with a containment join.
-    items = tracked.select(F.explode("items").alias("item")).distinct().withColumn("freq", F.lit(1).cast("long"))
+def monthly_counts(baskets: DataFrame, model: BasketModel) -> DataFrame:
+    """Baskets of every month that hold each itemset frequent in some month: (items, month, freq)."""
+    itemsets = materialize(model.itemsets().select("items", "size", "freq"))
+    tracked = itemsets.select("items").distinct()
+    # Tracked items are coded once for all months, the commonest first, and
+    # every tracked set is counted in every month with a containment join on its rarest item.
+    items = itemsets.where("size = 1").groupBy(F.col("items")[0].alias("item")).agg(F.sum("freq").alias("freq"))
     dictionary = build_dictionary(items, Thresholds((), 0.0, min_count=0))
-    coded_sets = dictionary.encode(tracked, "items", "codes")
-    months = [r["month"] for r in thresholds.table.select("month").collect()]
-    candidates = coded_sets.withColumn("month", F.explode(F.array(*[F.lit(m) for m in months])))
+    months = [r["month"] for r in model.thresholds.table.select("month").collect()]
+    coded = dictionary.encode(tracked, "items", "codes")
+    candidates = coded.withColumn("month", F.explode(F.array(*[F.lit(m) for m in months]).cast("array<date>")))
     encoded = dictionary.encode(baskets.select("month", "items"), "items", "codes")
     compressed = materialize(compress_codes(encoded, ("month",), min_size=1))
     counted = count_candidates(compressed, candidates.select("month", "codes"), ("month",))
-    table, _ = broadcast_if_small(thresholds.table, BROADCAST_MAX_ROWS)
-    return (
-        candidates.join(counted, ["month", "codes"], "left")
-        .join(table, "month")
-        .select(
-            F.array_sort("items").alias("items"),
-            "month",
-            F.coalesce(F.col("freq"), F.lit(0)).cast("long").alias("freq"),
-            "n_baskets",
-            "min_count",
-        )
-        .select(
-            "items",
-            "month",
-            "freq",
-            (F.col("freq") / F.col("n_baskets")).alias("support"),
-            (F.col("freq") >= F.col("min_count")).alias("frequent"),
-        )
+    counted = candidates.join(counted, ["month", "codes"], "left")
+    return counted.select(F.array_sort("items").alias("items"), "month", F.coalesce(F.col("freq"), F.lit(0)).cast("long").alias("freq"))
+
+
+def itemset_support_drift(spark: SparkSession, tables: str, support: float = DEFAULT_SUPPORT) -> DataFrame:
+    """For every itemset frequent in some month, its support in every month:
+    (items, month, freq, support, frequent)."""
+    baskets, model = _monthly_model(spark, tables, support)
+    table, _ = broadcast_if_small(model.thresholds.table, BROADCAST_MAX_ROWS)
+    return monthly_counts(baskets, model).join(table, "month").select(
+        "items",
+        "month",
+        "freq",
+        (F.col("freq") / F.col("n_baskets")).alias("support"),
+        (F.col("freq") >= F.col("min_count")).alias("frequent"),
     )
 
 

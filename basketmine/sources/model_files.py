@@ -24,8 +24,10 @@ ITEMSETS = "itemsets"
 FREQUENT_ITEMS = "frequent_items"
 ITEM_RANKS = "item_ranks"
 
-# An itemset line: space-separated items, then the count in brackets.
-ITEMSET_LINE = r"^(.+)\[([0-9]+)\]$"
+# An itemset line: space-separated items, then the count in brackets.  An item
+# may hold any other character, also those that end a line in a pattern.
+ITEMSET_LINE = r"(?s)\A(.+)\[([0-9]+)\]\z"
+RANK_LINE = r"(?s)\A(.*) ([0-9]+)\z"
 
 
 def save_model(model: BasketModel, folder: str) -> DataFrame:
@@ -72,8 +74,8 @@ def load_model(spark: SparkSession, folder: str) -> LoadedModel:
     listed = spark.read.schema("value string").text(f"{folder}/{FREQUENT_ITEMS}").select(F.col("value").alias("item"))
     rank_lines = spark.read.schema("value string").text(f"{folder}/{ITEM_RANKS}")
     ranks = rank_lines.select(
-        F.regexp_extract("value", r"^(.*) ([0-9]+)$", 1).alias("item"),
-        F.regexp_extract("value", r"^(.*) ([0-9]+)$", 2).cast("int").alias("item_rank"),
+        F.regexp_extract("value", RANK_LINE, 1).alias("item"),
+        F.regexp_extract("value", RANK_LINE, 2).cast("int").alias("item_rank"),
     ).join(listed, "item", "left_semi")
     parsed = raw.select(
         "line",

@@ -48,7 +48,7 @@ JOBS = {
     "mine_and_recommend": (batch_job.mine_and_recommend, basket_sql.MINE_AND_RECOMMEND_SQL),
     "save_model": (batch_job.save_model, basket_sql.SAVE_MODEL_SQL),
     "load_model": (batch_job.load_model, basket_sql.LOAD_MODEL_SQL),
-    "recommend_with_saved_model": (batch_job.recommend_with_saved_model, basket_sql.RECOMMEND_SQL),
+    "recommend_from_saved_model": (batch_job.recommend_from_saved_model, basket_sql.RECOMMEND_SQL),
     "levelwise_frequent_itemsets": (batch_job.levelwise_frequent_itemsets, basket_sql.LEVELWISE_FREQUENT_ITEMSETS_SQL),
     "dedupe_purchase_lines": (checkout_jobs.dedupe_purchase_lines, checkout_sql.DEDUPE_PURCHASE_LINES_SQL),
     "purchase_baskets": (checkout_jobs.purchase_baskets, checkout_sql.PURCHASE_BASKETS_SQL),

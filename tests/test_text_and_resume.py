@@ -2,6 +2,8 @@
 
 import datetime
 import os
+import subprocess
+import sys
 
 from pyspark.sql import functions as F
 
@@ -60,6 +62,34 @@ def test_model_round_trip(spark, scratch):
     assert model_files.load_model(spark, f"{scratch}/model").rejected.count() == 1
 
 
+def test_items_with_unusual_line_separators_survive_saving(spark, scratch):
+    odd = ["a\u2028b", "\u2029", "c\u0085", "x[3]"]
+    model = mine(scan_baskets(lines_frame(spark, [" ".join(odd), " ".join(odd[:2]), odd[3]])), 0.3)
+    model_files.save_model(model, f"{scratch}/model")
+    loaded = model_files.load_model(spark, f"{scratch}/model")
+    assert loaded.rejected.count() == 0
+    got = {frozenset(r["items"]): r["freq"] for r in loaded.itemsets.collect()}
+    assert got == {frozenset(r["items"]): r["freq"] for r in model.itemsets().collect()}
+    assert got[frozenset(odd[:2])] == 2 and len(got) == 15
+
+
+def test_program_reads_and_writes_text_folders(spark, scratch):
+    os.makedirs(f"{scratch}/in/U.dat")
+    with open(f"{scratch}/in/D.dat", "w") as f:
+        f.write("\n".join(F1) + "\n")
+    for part, lines in enumerate((["9", "1 2"], ["", "77"])):
+        with open(f"{scratch}/in/U.dat/part-{part}", "w") as f:
+            f.write("\n".join(lines) + "\n")
+    root = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    settings = [f"--conf spark.{s}" for s in ("ui.enabled=false", "sql.shuffle.partitions=2", f"checkpoint.dir={scratch}/checkpoints")]
+    settings = {"PYTHONPATH": root, "PYSPARK_SUBMIT_ARGS": " ".join(["--master local[2]", *settings, "pyspark-shell"])}
+    command = [sys.executable, "-m", "basketmine", f"{scratch}/in/", f"{scratch}/out", "--support", "0.15"]
+    subprocess.run(command, env=os.environ | settings, check=True, timeout=300)
+    read = lambda name: [r["line"] for r in read_text_lines(spark, f"{scratch}/out/{name}/part-*").orderBy("line_id").collect()]
+    assert read("freqItemset") == "1; 1 10; 10; 2; 2 1; 2 1 10; 2 10; 9; 9 1; 9 1 10; 9 10; 9 2; 9 2 1; 9 2 10".split("; ")
+    assert read("recommends") == ["10", "9", "0", "0"]
+
+
 def test_levelwise_resumes_from_committed_levels(spark, scratch):
     baskets = scan_baskets(lines_frame(spark, F1))
     full = {tuple(r["items"]): r["freq"] for r in mine_levelwise(baskets, 0.15, f"{scratch}/a").collect()}
