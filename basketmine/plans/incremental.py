@@ -1,149 +1,54 @@
 """Tables kept current by merging daily batches of arriving checkout lines.
 
-Batches are the lines that arrived on one UTC date (of ``ingest_ts``) and are
-applied in date order.  Every batch writes its results to fresh folders and
-then commits by writing a one-row entry in a commit log that names those
-folders; readers only follow the log.  So a committed batch is skipped when
-rerun, a stopped run resumes with the first uncommitted date, and nothing is
-ever overwritten or deleted.
-
-State kept in the folder:
-
-* ``lines``: the first delivery of every line, one folder per batch, used to
-  recognise redeliveries that arrive in a later batch;
-* ``pairs`` (item counts only): the (item, basket) pairs already counted;
-* ``target``: one full version of the merged table per batch.
+Lines are merged by the UTC date of their arrival (``ingest_ts``), in order: one
+date a day, or up to a week of dates at once where a backlog is waiting.  State
+and result are keyed tables, so a batch reads and rewrites only the buckets its
+keys fall into.  A committed batch is skipped when the job runs again, except
+the last one, which may have received more lines and is merged anew from the
+state before it; a stopped run resumes there.
 """
 
 from __future__ import annotations
 
-import uuid
+import datetime
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketmine.functions.time import utc_day
-from basketmine.operators.purchases import assemble_baskets, dedupe_lines, latest_basket_per_user, with_clean_item
-from basketmine.session import new_work_dir
-from basketmine.sources.files import committed
+from basketmine.operators.purchases import assemble_baskets, dedupe_lines, with_clean_item
+from basketmine.session import materialize, new_work_dir
+from basketmine.sources.keyed_table import KeyedTable
 from basketmine.sources.tables import read_table
 
-COMMIT_SCHEMA = "batch string, lines string, pairs string, target string"
-
-
-class BatchLog:
-    """The commit log of a state folder: the newest committed entry of each batch date.
-
-    The last date may still receive lines after it was merged, so it counts as
-    open and every run merges it again, from the state before it.
-    """
-
-    def __init__(self, spark: SparkSession, state: str):
-        self.spark = spark
-        self.state = state.rstrip("/")
-
-    def entries(self) -> dict[str, dict]:
-        jvm = self.spark.sparkContext._jvm
-        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
-        root = jvm.org.apache.hadoop.fs.Path(f"{self.state}/commits")
-        fs = root.getFileSystem(conf)
-        if not fs.exists(root):
-            return {}
-        found = {}
-        for status in sorted(fs.listStatus(root), key=lambda s: s.getModificationTime()):
-            path = status.getPath().toString()
-            if committed(self.spark, path):
-                row = self.spark.read.schema(COMMIT_SCHEMA).parquet(path).first()
-                found[row["batch"]] = row.asDict()
-        return found
-
-    def closed(self) -> dict[str, dict]:
-        """Entries of all dates but the last."""
-        entries = self.entries()
-        return {batch: entries[batch] for batch in sorted(entries)[:-1]}
-
-    def new_folder(self, kind: str, batch: str) -> str:
-        """A fresh partition folder ``<state>/<kind>/b=<batch>-<id>`` for one attempt."""
-        return f"{self.state}/{kind}/b={batch}-{uuid.uuid4().hex}"
-
-    def commit(self, batch: str, lines: str, pairs: str | None, target: str) -> None:
-        entry = self.spark.createDataFrame([(batch, lines, pairs, target)], COMMIT_SCHEMA)
-        entry.coalesce(1).write.parquet(f"{self.state}/commits/{batch}-{uuid.uuid4().hex}")
-
-    def read(self, kind: str, folders: list[str], schema: str) -> DataFrame:
-        """The committed partition folders of ``kind``, read as one table.
-
-        The whole kind folder is listed once and the committed attempts are
-        picked by their partition value, so no uncommitted attempt is read.
-        """
-        if not folders:
-            return self.spark.createDataFrame([], schema)
-        names = [f.rsplit("/b=", 1)[1] for f in folders]
-        table = self.spark.read.schema(f"{schema}, b string").parquet(f"{self.state}/{kind}")
-        return table.filter(F.col("b").isin(names)).drop("b")
-
-
-def batch_dates(lines: DataFrame) -> list[str]:
-    """The UTC arrival dates present, in order (one small row per date)."""
-    dates = lines.select(utc_day(F.col("ingest_ts")).alias("d")).distinct().collect()
-    return sorted(str(r["d"]) for r in dates)
-
+# Dates of a backlog that are merged together.
+DATES_AT_ONCE = 7
 
 LINE_SCHEMA = (
     "line_key bigint, basket_id bigint, user_id bigint, store_id int, item string, qty int, "
-    "unit_price double, event_ts timestamp, ingest_ts timestamp, n_deliveries int"
+    "unit_price double, event_ts timestamp, ingest_ts timestamp"
 )
-LATEST_SCHEMA = "user_id bigint, basket_id bigint, basket_ts timestamp, items array<string>"
 COUNTS_SCHEMA = "item string, n_lines bigint, units bigint, n_baskets bigint"
-PAIR_SCHEMA = "item string, basket_id bigint"
-
-
-def _new_first_deliveries(lines_today: DataFrame, seen: DataFrame) -> DataFrame:
-    first = dedupe_lines(lines_today.drop("_d"))
-    return first.join(seen.select("line_key"), "line_key", "left_anti")
+BASKET_SCHEMA = (
+    "basket_id bigint, user_id bigint, basket_ts timestamp, items array<string>, "
+    "old_user bigint, old_ts timestamp, is_new boolean"
+)
+LATEST_SCHEMA = "user_id bigint, basket_id bigint, basket_ts timestamp, items array<string>, is_new boolean, replaces boolean"
 
 
-def upsert_latest_baskets_batches(lines: DataFrame, state: str) -> DataFrame:
-    """Merge daily batches of ``lines`` into a table of each account's latest
-    basket: (user_id, basket_id, basket_ts, items).  Late lines update the
-    basket they belong to; only accounts touched by a batch are recomputed."""
-    spark = lines.sparkSession
-    log = BatchLog(spark, state)
-    done = log.closed()
-    dated = lines.withColumn("_d", utc_day(F.col("ingest_ts")).cast("string"))
-    for batch in batch_dates(lines):
-        if batch in done:
-            continue
-        earlier = [e for b, e in sorted(done.items()) if b < batch]
-        seen = log.read("lines", [e["lines"] for e in earlier], LINE_SCHEMA)
-        new = _new_first_deliveries(dated.filter(F.col("_d") == batch), seen)
-        lines_path = log.new_folder("lines", batch)
-        new.write.parquet(lines_path)
-        all_lines = log.read("lines", [*[e["lines"] for e in earlier], lines_path], LINE_SCHEMA)
-        added = spark.read.parquet(lines_path)
-        touched_baskets = added.select("basket_id").distinct()
-        touched_users = (
-            all_lines.join(touched_baskets, "basket_id", "left_semi")
-            .select("user_id")
-            .filter(F.col("user_id").isNotNull())
-            .distinct()
-        )
-        user_basket_ids = all_lines.join(touched_users, "user_id", "left_semi").select("basket_id").distinct()
-        baskets = assemble_baskets(
-            all_lines.join(user_basket_ids.unionByName(touched_baskets).distinct(), "basket_id", "left_semi")
-        )
-        fresh = latest_basket_per_user(baskets).join(touched_users, "user_id", "left_semi").select(
-            "user_id", "basket_id", "basket_ts", "items"
-        )
-        previous = spark.read.schema(LATEST_SCHEMA).parquet(earlier[-1]["target"]) if earlier else None
-        merged = fresh if previous is None else previous.join(touched_users, "user_id", "left_anti").unionByName(fresh)
-        target_path = log.new_folder("target", batch)
-        merged.write.parquet(target_path)
-        log.commit(batch, lines_path, None, target_path)
-        done[batch] = {"batch": batch, "lines": lines_path, "pairs": None, "target": target_path}
-    if not done:
-        return spark.createDataFrame([], LATEST_SCHEMA)
-    return spark.read.schema(LATEST_SCHEMA).parquet(done[max(done)]["target"])
+def _merge_dates(lines: DataFrame, seen: KeyedTable, target: KeyedTable, apply: Callable[[DataFrame, str], None]) -> None:
+    """Call ``apply`` with the newly delivered lines of each batch that is not final in
+    ``target``.  A batch bears the name of its first date."""
+    dates = sorted(r["d"] for r in lines.select(utc_day(F.col("ingest_ts")).alias("d")).distinct().collect())
+    done = target.batches()
+    waiting = [d for d in dates if not done or str(d) >= done[-1]]
+    for k in range(0, len(waiting), DATES_AT_ONCE):
+        days = waiting[k : k + DATES_AT_ONCE]
+        first, last = (F.lit(datetime.datetime.combine(d, datetime.time(), datetime.timezone.utc)) for d in (days[0], days[-1]))
+        # A plain range of ingest_ts reaches the scan, which skips the files and row groups of other days.
+        arrived = lines.where((F.col("ingest_ts") >= first) & (F.col("ingest_ts") < last + F.expr("interval 24 hours")))
+        apply(seen.insert(str(days[0]), dedupe_lines(arrived)), str(days[0]))
 
 
 def incremental_item_counts_batches(lines: DataFrame, state: str) -> DataFrame:
@@ -151,52 +56,85 @@ def incremental_item_counts_batches(lines: DataFrame, state: str) -> DataFrame:
     (item, n_lines, units, n_baskets).  A line counts once however often it is
     delivered, and a basket once per item however many of its lines hold it."""
     spark = lines.sparkSession
-    log = BatchLog(spark, state)
-    done = log.closed()
-    dated = lines.withColumn("_d", utc_day(F.col("ingest_ts")).cast("string"))
-    for batch in batch_dates(lines):
-        if batch in done:
-            continue
-        earlier = [e for b, e in sorted(done.items()) if b < batch]
-        seen = log.read("lines", [e["lines"] for e in earlier], LINE_SCHEMA)
-        new = _new_first_deliveries(dated.filter(F.col("_d") == batch), seen)
-        lines_path = log.new_folder("lines", batch)
-        new.write.parquet(lines_path)
-        added = with_clean_item(spark.read.parquet(lines_path)).filter(F.col("clean_item").isNotNull())
-        seen_pairs = log.read("pairs", [e["pairs"] for e in earlier], PAIR_SCHEMA)
-        pairs = (
-            added.select(F.col("clean_item").alias("item"), "basket_id")
-            .distinct()
-            .join(seen_pairs, ["item", "basket_id"], "left_anti")
-        )
-        pairs_path = log.new_folder("pairs", batch)
-        pairs.write.parquet(pairs_path)
-        line_delta = added.groupBy(F.col("clean_item").alias("item")).agg(
-            F.count(F.lit(1)).alias("n_lines"), F.sum("qty").cast("long").alias("units")
-        )
-        basket_delta = spark.read.parquet(pairs_path).groupBy("item").agg(F.count(F.lit(1)).alias("n_baskets"))
-        delta = line_delta.join(basket_delta, "item", "full_outer")
-        previous = (
-            spark.read.schema(COUNTS_SCHEMA).parquet(earlier[-1]["target"])
-            if earlier
-            else spark.createDataFrame([], COUNTS_SCHEMA)
-        )
-        merged = previous.join(delta.select(
-            "item", *[F.col(c).alias(f"_d_{c}") for c in ("n_lines", "units", "n_baskets")]
-        ), "item", "full_outer").select(
-            "item",
-            *[
-                (F.coalesce(F.col(c), F.lit(0)) + F.coalesce(F.col(f"_d_{c}"), F.lit(0))).cast("long").alias(c)
-                for c in ("n_lines", "units", "n_baskets")
-            ],
-        )
-        target_path = log.new_folder("target", batch)
-        merged.write.parquet(target_path)
-        log.commit(batch, lines_path, pairs_path, target_path)
-        done[batch] = {"batch": batch, "lines": lines_path, "pairs": pairs_path, "target": target_path}
-    if not done:
-        return spark.createDataFrame([], COUNTS_SCHEMA)
-    return spark.read.schema(COUNTS_SCHEMA).parquet(done[max(done)]["target"])
+    seen = KeyedTable(spark, f"{state}/lines", "line_key", LINE_SCHEMA)
+    pairs = KeyedTable(spark, f"{state}/pairs", ["item", "basket_id"], "item string, basket_id bigint")
+    counts = KeyedTable(spark, f"{state}/counts", "item", COUNTS_SCHEMA)
+
+    def add(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("item").agg(*(F.sum(c).cast("long").alias(c) for c in ("n_lines", "units", "n_baskets")))
+
+    def apply(fresh: DataFrame, date: str) -> None:
+        sold = with_clean_item(fresh).where("clean_item is not null").select(F.col("clean_item").alias("item"), "basket_id", "qty")
+        new_pairs = pairs.insert(date, sold.select("item", "basket_id").distinct())
+        by_line = sold.select("item", F.lit(1).alias("n_lines"), F.col("qty").alias("units"), F.lit(0).alias("n_baskets"))
+        by_basket = new_pairs.select("item", F.lit(0).alias("n_lines"), F.lit(0).alias("units"), F.lit(1).alias("n_baskets"))
+        counts.merge(date, add(by_line.unionByName(by_basket)), add)
+
+    _merge_dates(lines, seen, counts, apply)
+    return counts.read()
+
+
+def _grow_baskets(rows: DataFrame) -> DataFrame:
+    """Baskets with their new lines, and the account and time they had before."""
+    before = ~F.col("is_new")
+    return rows.groupBy("basket_id").agg(
+        F.max("user_id").alias("user_id"),
+        F.min("basket_ts").alias("basket_ts"),
+        F.array_sort(F.array_distinct(F.flatten(F.collect_list("items")))).alias("items"),
+        F.max(F.when(before, F.col("user_id"))).alias("old_user"),
+        F.max(F.when(before, F.col("basket_ts"))).alias("old_ts"),
+        F.lit(False).alias("is_new"),
+    )
+
+
+def _newest(rows: DataFrame) -> DataFrame:
+    """Per account its latest basket among the row kept so far and new ones; a new
+    row that replaces rules the kept one out."""
+    basket = F.struct("basket_ts", "basket_id", "is_new", "items")
+    best = rows.groupBy("user_id").agg(
+        F.max(basket).alias("any"), F.max(F.when(F.col("is_new"), basket)).alias("new"), F.max(F.col("is_new") & F.col("replaces")).alias("replaces")
+    )
+    best = best.select("user_id", F.when(F.col("replaces"), F.col("new")).otherwise(F.col("any")).alias("b"))
+    return best.select("user_id", "b.basket_id", "b.basket_ts", "b.items", F.lit(False).alias("is_new"), F.lit(False).alias("replaces"))
+
+
+def _lost_latest(changed: DataFrame, latest: DataFrame) -> DataFrame:
+    """Accounts whose latest basket moved to another account or turned out to have begun
+    earlier, so that an older one may be the latest now: (user_id, since), where no
+    basket before ``since`` can be."""
+    moved = ~F.col("old_user").eqNullSafe(F.col("user_id"))
+    changed = changed.where("old_user is not null").where(moved | (F.col("basket_ts") < F.col("old_ts")))
+    since = F.when(~moved, F.col("basket_ts")).otherwise(F.timestamp_micros(F.lit(0)))
+    changed = changed.select(F.col("old_user").alias("user_id"), "basket_id", since.alias("since"))
+    return changed.join(latest.select("user_id", "basket_id"), ["user_id", "basket_id"]).select("user_id", "since")
+
+
+def upsert_latest_baskets_batches(lines: DataFrame, state: str) -> DataFrame:
+    """Merge daily batches of ``lines`` into a table of each account's latest
+    basket: (user_id, basket_id, basket_ts, items).  Late lines update the
+    basket they belong to."""
+    spark = lines.sparkSession
+    seen = KeyedTable(spark, f"{state}/lines", "line_key", LINE_SCHEMA)
+    baskets = KeyedTable(spark, f"{state}/baskets", "basket_id", BASKET_SCHEMA)
+    latest = KeyedTable(spark, f"{state}/latest", "user_id", LATEST_SCHEMA)
+    unknown = [F.lit(None).cast("long").alias("old_user"), F.lit(None).cast("timestamp").alias("old_ts"), F.lit(True).alias("is_new")]
+
+    def apply(fresh: DataFrame, date: str) -> None:
+        changed = baskets.merge(date, assemble_baskets(fresh).select("basket_id", "user_id", "basket_ts", "items", *unknown), _grow_baskets)
+        owned = ["user_id", "basket_id", "basket_ts", "items"]
+        rows = changed.where("user_id is not null").select(*owned, F.lit(False).alias("replaces"))
+        lost = materialize(_lost_latest(changed, latest.read(before=date)))
+        since = lost.agg(F.min("since")).first()[0]
+        if since is not None:
+            others = baskets.read().where(F.col("basket_ts") >= F.lit(since)).select(*owned)
+            # An account left without a basket gets a row without one, which readers skip.
+            rows = rows.unionByName(lost.select("user_id").join(others, "user_id", "left").select(*owned, F.lit(True).alias("replaces")))
+        # An account may have very many new baskets; only its latest is sent on.
+        best = rows.groupBy("user_id").agg(F.max(F.struct("basket_ts", "basket_id", "items")).alias("b"), F.max("replaces").alias("replaces"))
+        latest.merge(date, best.select("user_id", "b.*", F.lit(True).alias("is_new"), "replaces"), _newest)
+
+    _merge_dates(lines, seen, latest, apply)
+    return latest.read().where("basket_id is not null").select("user_id", "basket_id", "basket_ts", "items")
 
 
 def upsert_latest_baskets(spark: SparkSession, tables: str, state: str | None = None) -> DataFrame:

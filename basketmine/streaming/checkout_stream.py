@@ -1,10 +1,10 @@
-"""Streaming checkout lines: counts, late-line quarantine, windows and baskets.
+"""Streaming checkout lines: counts, late-line quarantine and daily windows.
 
 Checkout lines land as Parquet files in arrival order and are read with
 ``readStream``.  A line may be delivered more than once; only its first
 delivery counts.  A line is late when that first delivery arrived more than
-``LATENESS`` after the scan.  Windows and baskets close on an event-time
-watermark and are emitted once.
+``LATENESS`` after the scan.  Windows close on an event-time watermark and are
+emitted once.  Baskets, which later scans may correct, are in ``basket_stream``.
 
 A replay of a finite landing ends with end-of-input rows
 (:func:`close_landing`): they have no ``line_key`` and a far-future time, so
@@ -21,10 +21,8 @@ from __future__ import annotations
 import datetime
 import uuid
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from basketmine.functions.time import utc_day
 from basketmine.functions.tokens import clean_item
@@ -83,7 +81,7 @@ def is_late(lines: DataFrame) -> F.Column:
     return (F.unix_micros("ingest_ts") - F.unix_micros("event_ts")) > F.lit(LATENESS_SECONDS * 1_000_000)
 
 
-def _run(writer, checkpoint: str) -> None:
+def run_to_end(writer, checkpoint: str) -> None:
     query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     query.awaitTermination()
     if query.exception() is not None:
@@ -111,7 +109,7 @@ def run_item_counts(spark: SparkSession, landing: str, output: str, checkpoint:
         frame.write.parquet(f"{output}/v={batch_id:012d}-{uuid.uuid4().hex}")
 
     counts = item_counts(read_checkout_stream(spark, landing))
-    _run(counts.writeStream.outputMode("complete").foreachBatch(write_version), checkpoint)
+    run_to_end(counts.writeStream.outputMode("complete").foreachBatch(write_version), checkpoint)
     return latest_version(spark, output, "item string, n_lines bigint, units bigint, last_event_ts timestamp")
 
 
@@ -136,7 +134,11 @@ def latest_version(spark: SparkSession, output: str, schema: str) -> DataFrame:
 def late_lines(lines: DataFrame, redelivery_horizon: str | None = None) -> DataFrame:
     """First deliveries that arrived more than an hour after their scan:
     (line_key, basket_id, item, event_ts, ingest_ts, lag_seconds)."""
-    firsts = first_deliveries(lines, redelivery_horizon)
+    return late_columns(first_deliveries(lines, redelivery_horizon))
+
+
+def late_columns(firsts: DataFrame) -> DataFrame:
+    """The late ones of lines that are first deliveries."""
     lag = F.floor((F.unix_micros("ingest_ts") - F.unix_micros("event_ts")) / F.lit(1_000_000)).cast("long")
     return firsts.filter(is_late(firsts)).select(
         "line_key", "basket_id", "item", "event_ts", "ingest_ts", lag.alias("lag_seconds")
@@ -146,7 +148,7 @@ def late_lines(lines: DataFrame, redelivery_horizon: str | None = None) -> DataF
 def run_late_line_quarantine(spark: SparkSession, landing: str, output: str, checkpoint: str) -> DataFrame:
     """Append late lines to the quarantine table at ``output`` as they arrive."""
     late = late_lines(read_checkout_stream(spark, landing))
-    _run(late.writeStream.format("parquet").outputMode("append").option("path", output), checkpoint)
+    run_to_end(late.writeStream.format("parquet").outputMode("append").option("path", output), checkpoint)
     return spark.read.parquet(output)
 
 
@@ -180,203 +182,11 @@ def daily_item_counts(lines: DataFrame) -> DataFrame:
 
 def run_daily_item_counts(spark: SparkSession, landing: str, output: str, checkpoint: str) -> DataFrame:
     counts = daily_item_counts(read_checkout_stream(spark, landing))
-    _run(counts.writeStream.format("parquet").outputMode("append").option("path", output), checkpoint)
-    return spark.read.parquet(output)
-
-
-# -- baskets ------------------------------------------------------------------------------------
-BASKET_STATE_SCHEMA = (
-    "user_id long, store_id int, first_us long, items array<string>, n_lines long, last_us long"
-)
-BASKET_SCHEMA = (
-    "basket_id long, user_id long, store_id int, first_us long, items array<string>, n_lines int, "
-    "closed_at long"
-)
-BASKET_COLUMNS = ["basket_id", "user_id", "store_id", "basket_ts", "items", "n_lines"]
-
-
-def _basket_state(close_after_ms: int):
-    def update(key, batches, state):
-        if state.hasTimedOut:
-            user_id, store_id, first_us, items, n_lines, _ = state.get
-            state.remove()
-            yield pd.DataFrame(
-                {
-                    "basket_id": [key[0]],
-                    "user_id": [user_id],
-                    "store_id": [store_id],
-                    "first_us": [first_us],
-                    "items": [sorted(items, key=lambda s: s.encode("utf-8"))],
-                    "n_lines": [int(n_lines)],
-                    "closed_at": [int(state.getCurrentWatermarkMs())],
-                }
-            )
-            return
-        if state.exists:
-            user_id, store_id, first_us, items, n_lines, last_us = state.get
-            items = set(items)
-        else:
-            user_id = store_id = first_us = last_us = None
-            items, n_lines = set(), 0
-        for batch in batches:
-            n_lines += len(batch)
-            users = batch["user_id"].dropna()
-            if len(users):
-                user_id = max(int(users.max()), user_id) if user_id is not None else int(users.max())
-            stores = batch["store_id"].dropna()
-            if len(stores):
-                store_id = max(int(stores.max()), store_id) if store_id is not None else int(stores.max())
-            first, last = int(batch["event_us"].min()), int(batch["event_us"].max())
-            first_us = first if first_us is None else min(first_us, first)
-            last_us = last if last_us is None else max(last_us, last)
-            items.update(batch["clean_item"].dropna().tolist())
-        state.update((user_id, store_id, first_us, list(items), n_lines, last_us))
-        closes = last_us // 1000 + close_after_ms
-        state.setTimeoutTimestamp(max(closes, state.getCurrentWatermarkMs() + 1))
-        return
-        yield
-
-    return update
-
-
-def assemble_stream_baskets(lines: DataFrame, close_after: int = 3600, keep_close_time: bool = False) -> DataFrame:
-    """Baskets of on-time lines, each emitted once: when the watermark has
-    passed its last scan by ``close_after`` seconds, no on-time line of it can
-    still arrive.  (basket_id, user_id, store_id, basket_ts, items, n_lines),
-    plus ``closed_at`` (the watermark in ms when it closed) on request.
-
-    The gap is a property of checkouts: a basket whose scans pause for longer
-    than ``close_after`` is emitted when the pause begins, and a later line
-    of it would open a second row."""
-    on_time = on_time_lines(lines).select(
-        "basket_id", "user_id", "store_id", "event_ts", "clean_item", F.unix_micros("event_ts").alias("event_us")
-    )
-    baskets = on_time.groupBy("basket_id").applyInPandasWithState(
-        _basket_state(close_after * 1000),
-        outputStructType=BASKET_SCHEMA,
-        stateStructType=BASKET_STATE_SCHEMA,
-        outputMode="append",
-        timeoutConf=GroupStateTimeout.EventTimeTimeout,
-    )
-    # Times pass through the state as microseconds, which no session time zone shifts.
-    baskets = baskets.withColumn("basket_ts", F.timestamp_micros("first_us"))
-    return baskets.select(*BASKET_COLUMNS, *["closed_at"] * keep_close_time)
-
-
-def run_basket_assembly(spark: SparkSession, landing: str, output: str, late_output: str, checkpoint: str) -> DataFrame:
-    """Write closed baskets to ``output`` and late lines to ``late_output``."""
-    stream = read_checkout_stream(spark, landing)
-    _run(
-        assemble_stream_baskets(stream).writeStream.format("parquet").outputMode("append").option("path", output),
-        f"{checkpoint}/baskets",
-    )
-    _run(
-        late_lines(read_checkout_stream(spark, landing))
-        .writeStream.format("parquet")
-        .outputMode("append")
-        .option("path", late_output),
-        f"{checkpoint}/late",
-    )
+    run_to_end(counts.writeStream.format("parquet").outputMode("append").option("path", output), checkpoint)
     return spark.read.parquet(output)
 
 
-# -- scoring and daily pairs over closed baskets ------------------------------------------------
-def read_batches(spark: SparkSession, output: str, schema: str) -> DataFrame:
-    """Union of the micro-batch folders ``<output>/batch=<id>-<attempt>``,
-    one committed attempt per batch id (a batch replayed after a stop writes
-    the same rows again under a new attempt)."""
-    from basketmine.sources.files import committed
-
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    root = jvm.org.apache.hadoop.fs.Path(output)
-    fs = root.getFileSystem(conf)
-    if not fs.exists(root):
-        return spark.createDataFrame([], schema)
-    chosen = {}
-    for status in fs.listStatus(root):
-        name = status.getPath().getName()
-        if name.startswith("batch=") and committed(spark, f"{output}/{name}"):
-            chosen.setdefault(name.split("-")[0], name)
-    if not chosen:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(*[f"{output}/{n}" for n in sorted(chosen.values())])
-
-
-def _batch_writer(output: str, transform):
-    def write(frame: DataFrame, batch_id: int) -> None:
-        transform(frame).write.parquet(f"{output}/batch={batch_id:012d}-{uuid.uuid4().hex}")
-
-    return write
-
-
-RECOMMEND_SCHEMA = "basket_id bigint, item string, confidence double"
-
-
-def run_stream_recommend(spark: SparkSession, landing: str, model, output: str, checkpoint: str) -> DataFrame:
-    """Score each basket closed by the stream against a fixed ``model`` (a
-    :class:`~basketmine.plans.model.BasketModel` loaded once for the run) and
-    append (basket_id, item, confidence) per basket."""
-
-    def score(frame: DataFrame) -> DataFrame:
-        return model.score(frame.select("basket_id", "items"), "basket_id").select("basket_id", "item", "confidence")
-
-    baskets = assemble_stream_baskets(read_checkout_stream(spark, landing))
-    _run(baskets.writeStream.foreachBatch(_batch_writer(output, score)), checkpoint)
-    return read_batches(spark, output, RECOMMEND_SCHEMA)
-
-
-# -- refreshing the model from the stream ---------------------------------------------------------
-REFRESH_SCHEMA = "basket_id bigint, item string, confidence double, model_version bigint"
-STORED_BASKETS_SCHEMA = "basket_id bigint, user_id bigint, store_id int, basket_ts timestamp, items array<string>, n_lines int"
-
-
-def run_model_refresh(
-    spark: SparkSession,
-    landing: str,
-    output: str,
-    checkpoint: str,
-    support: float = 0.092,
-    refresh_every: int = 4,
-) -> DataFrame:
-    """Score streamed baskets with a rule model re-mined from the stream itself.
-
-    Closed baskets are appended to ``<output>/baskets``.  Every
-    ``refresh_every`` micro-batches (and whenever the job starts without a
-    model) the model is mined again over all baskets closed so far, its kept
-    rules are saved under ``<output>/models/v=<batch>``, and scoring switches
-    to it.  Each basket is scored with the newest model when it closes:
-    (basket_id, item, confidence, model_version).
-    """
-    from basketmine.plans.model import mine
-
-    baskets_path = f"{output}/baskets"
-    scores_path = f"{output}/scores"
-    current: dict = {}
-
-    def handle(frame: DataFrame, batch_id: int) -> None:
-        frame.write.parquet(f"{baskets_path}/batch={batch_id:012d}-{uuid.uuid4().hex}")
-        if "model" not in current or batch_id % refresh_every == 0:
-            seen = read_batches(spark, baskets_path, STORED_BASKETS_SCHEMA)
-            model = mine(seen.select("items"), support, count_repeats=False)
-            model.kept_rules().write.parquet(f"{output}/models/v={batch_id:012d}-{uuid.uuid4().hex}")
-            current.update(model=model, version=batch_id)
-        model = current["model"]
-        scored = model.score(frame.select("basket_id", "items"), "basket_id").select(
-            "basket_id", "item", "confidence", F.lit(current["version"]).cast("long").alias("model_version")
-        )
-        scored.write.parquet(f"{scores_path}/batch={batch_id:012d}-{uuid.uuid4().hex}")
-
-    baskets = assemble_stream_baskets(read_checkout_stream(spark, landing))
-    _run(baskets.writeStream.foreachBatch(handle), checkpoint)
-    return read_batches(spark, scores_path, REFRESH_SCHEMA)
-
-
-# -- daily frequent pairs over closed baskets ---------------------------------------------------
-PAIRS_SCHEMA = "day date, item_a string, item_b string, freq bigint"
-DAY_BASKETS_SCHEMA = STORED_BASKETS_SCHEMA + ", closed_at bigint, day date"
-
-
+# -- pairs of a day's baskets -------------------------------------------------------------------
 def frequent_pairs_per_day(baskets: DataFrame, support: float) -> DataFrame:
     """(day, item_a, item_b, freq): pairs held by at least ceil(support x N_day)
     of a day's baskets.  Only items frequent on that day can form such a pair,
@@ -392,65 +202,3 @@ def frequent_pairs_per_day(baskets: DataFrame, support: float) -> DataFrame:
     return decoded.select(
         "day", F.element_at("_items", 1).alias("item_a"), F.element_at("_items", 2).alias("item_b"), "freq"
     )
-
-
-def run_daily_frequent_pairs(
-    spark: SparkSession,
-    landing: str,
-    output: str,
-    checkpoint: str,
-    support: float = 0.092,
-    close_after: int = 3600,
-    basket_span: int = 86_400,
-) -> DataFrame:
-    """Per UTC day of streamed baskets, the pairs held by a support share of
-    that day's baskets: (day, item_a, item_b, freq), each day written once.
-
-    Closed baskets are kept under ``<output>/baskets``.  A day is mined once
-    the watermark at which baskets close is past the day's end by the closing
-    gap plus ``basket_span`` (the longest a checkout is taken to last), so no
-    basket begun that day is still open."""
-    baskets_path, pairs_path = f"{output}/baskets", f"{output}/pairs"
-    progress: dict = {}
-
-    def restore() -> None:
-        stored = read_batches(spark, baskets_path, DAY_BASKETS_SCHEMA)
-        row = stored.agg(F.max("closed_at").alias("w")).first()
-        progress["watermark"] = row["w"]
-        progress["days"] = {r["day"] for r in stored.select("day").distinct().collect()}
-        mined = read_batches(spark, pairs_path, "day date, mined boolean")
-        progress["mined"] = {r["day"] for r in mined.select("day").distinct().collect()}
-
-    def handle(frame: DataFrame, batch_id: int) -> None:
-        if not progress:
-            restore()
-        frame = frame.withColumn("day", utc_day(F.col("basket_ts")))
-        frame.write.parquet(f"{baskets_path}/batch={batch_id:012d}-{uuid.uuid4().hex}")
-        summary = frame.groupBy("day").agg(F.max("closed_at").alias("w")).collect()
-        progress["days"].update(r["day"] for r in summary)
-        seen = [r["w"] for r in summary] + ([progress["watermark"]] if progress["watermark"] is not None else [])
-        if not seen:
-            return
-        progress["watermark"] = max(seen)
-        horizon = datetime.datetime.fromtimestamp(
-            progress["watermark"] / 1000 - close_after - basket_span, tz=datetime.timezone.utc
-        ).date()
-        ready = sorted(d for d in progress["days"] - progress["mined"] if d + datetime.timedelta(days=1) <= horizon)
-        if not ready:
-            return
-        stored = read_batches(spark, baskets_path, DAY_BASKETS_SCHEMA).filter(F.col("day").isin(ready))
-        attempt = f"batch={batch_id:012d}-{uuid.uuid4().hex}"
-        frequent_pairs_per_day(stored, support).write.parquet(f"{pairs_path}-rows/{attempt}")
-        spark.createDataFrame([(d, True) for d in ready], "day date, mined boolean").write.parquet(
-            f"{pairs_path}/{attempt}"
-        )
-        progress["mined"].update(ready)
-
-    baskets = assemble_stream_baskets(read_checkout_stream(spark, landing), close_after, keep_close_time=True)
-    _run(baskets.writeStream.foreachBatch(handle), checkpoint)
-    markers = read_batches(spark, pairs_path, "day date, mined boolean")
-    batches = sorted({f.split("/")[-2] for f in markers.inputFiles()}) if markers.columns else []
-    rows = [f"{pairs_path}-rows/{b}" for b in batches]
-    if not rows:
-        return spark.createDataFrame([], PAIRS_SCHEMA)
-    return spark.read.schema(PAIRS_SCHEMA).parquet(*rows)

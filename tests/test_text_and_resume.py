@@ -8,6 +8,7 @@ import sys
 from pyspark.sql import functions as F
 
 from basketmine.plans.batch_job import mine_levelwise, run_batch_job
+from basketmine.plans import incremental
 from basketmine.plans.incremental import incremental_item_counts_batches, upsert_latest_baskets_batches
 from basketmine.plans.model import mine
 from basketmine.sources.files import committed_attempt
@@ -128,7 +129,8 @@ LINES = [
 ]
 
 
-def test_daily_merges_are_exact_and_idempotent(spark, scratch):
+def test_daily_merges_are_exact_and_idempotent(spark, scratch, monkeypatch):
+    monkeypatch.setattr(incremental, "DATES_AT_ONCE", 1)
     lines = _purchases(spark, LINES)
     latest = upsert_latest_baskets_batches(lines, f"{scratch}/u").collect()
     assert [(r["user_id"], r["basket_id"], r["items"]) for r in latest] == [(7, 11, ["c"])]
@@ -148,6 +150,23 @@ def test_daily_merge_resumes_after_a_stop(spark, scratch):
     assert resumed == {"a": 2, "b": 1, "c": 1, "d": 1}
 
 
+def test_accounts_lose_baskets_that_turn_out_to_be_others(spark, scratch, monkeypatch):
+    monkeypatch.setattr(incremental, "DATES_AT_ONCE", 1)
+    # Made-up lines: basket 21 moves from account 1 to 2, and basket 31 of account 3 turns out to have begun before basket 30.
+    lines = [
+        (1, 20, 1, 1, "a", 1, 1.0, _ts(1, 9), _ts(1, 9)),
+        (2, 21, 1, 1, "b", 1, 1.0, _ts(1, 10), _ts(1, 10)),
+        (3, 30, 3, 1, "c", 1, 1.0, _ts(1, 9), _ts(1, 9)),
+        (4, 31, 3, 1, "d", 1, 1.0, _ts(1, 10), _ts(1, 10)),
+        (5, 40, 4, 1, "e", 1, 1.0, _ts(1, 10), _ts(1, 10)),
+        (6, 21, 2, 1, "f", 1, 1.0, _ts(1, 10), _ts(2, 10)),
+        (7, 31, 3, 1, "g", 1, 1.0, _ts(1, 8), _ts(2, 10)),
+        (8, 40, 5, 1, "h", 1, 1.0, _ts(1, 10), _ts(2, 10)),
+    ]
+    latest = upsert_latest_baskets_batches(_purchases(spark, lines), scratch).collect()
+    assert {r["user_id"]: (r["basket_id"], r["items"]) for r in latest} == {1: (20, ["a"]), 2: (21, ["b", "f"]), 3: (30, ["c"]), 5: (40, ["e", "h"])}
+
+
 def test_lines_that_arrive_after_the_first_merge_of_a_day_count(spark, scratch):
     morning = _purchases(spark, LINES).filter(F.col("ingest_ts") < F.lit(_ts(3, 10)))
     incremental_item_counts_batches(morning, f"{scratch}/c")
