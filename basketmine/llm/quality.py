@@ -21,6 +21,8 @@ from basketmine.llm.words import SPACE, Words, keyed, running, slices, split_wor
 
 # Labelled rows used for fitting, at most; their features take 24 KB each.
 MAX_LABELLED = 4000
+# With fewer labelled rows than this, none are held back.
+FEW_LABELLED = 50
 # A text is kept when it is good with at least this probability.
 KEEP_PROBABILITY = 0.5
 # Weights for each of: words, word pairs, character n-grams.
@@ -89,20 +91,13 @@ def _fit(x: np.ndarray, y: np.ndarray, ridge: float, steps: int = 300) -> np.nda
     return w
 
 
-def train(documents: DataFrame, labels: DataFrame, max_labelled: int = MAX_LABELLED) -> QualityModel | None:
-    """Fit on at most ``max_labelled`` rows of ``labels`` (doc_id, quality 0 or 1).
-
-    The rows are those with the lowest hash of their doc_id.  Every fifth is
-    held back for the probabilities.  Without examples of both kinds there is
-    no model (None).
-    """
-    known = labels.where("doc_id is not null and quality in (0, 1)").groupBy("doc_id").agg(F.min("quality").cast("int").alias("quality"))
-    known = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_labelled)
-    rows = documents.select("doc_id", "text").join(F.broadcast(known), "doc_id").select("text", "quality")
-    rows = rows.mapInArrow(_vectors, "share binary, bucket binary, quality int").limit(max_labelled).toArrow()
+def _fit_model(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Weights, slope and shift from the features of all labelled rows; nothing without examples of both kinds."""
+    held_rows = list(batches)
+    rows = pa.Table.from_batches(held_rows) if held_rows else pa.table({"quality": []})
     y = np.asarray(rows.column("quality"), np.float32)
     if len(y) == 0 or y.min() == y.max():
-        return None
+        return
     # Sorted by label and content, every fifth row goes to the end and is held back.
     share, bucket = rows.column("share").to_pylist(), rows.column("bucket").to_pylist()
     order = np.array(sorted(range(len(y)), key=lambda i: (y[i], share[i])))
@@ -115,10 +110,28 @@ def train(documents: DataFrame, labels: DataFrame, max_labelled: int = MAX_LABEL
     scale = 1 / np.sqrt(x.mean(0) + np.float32(1e-4))
     x *= scale
     w = _fit(x[:n_fit], y[:n_fit], 1e-4)
-    test = slice(n_fit, None) if len(y) >= 50 else slice(None)
+    test = slice(n_fit, None) if len(y) >= FEW_LABELLED else slice(None)
     score = (x[test] @ w).astype(np.float64)[:, None]
     slope, shift = _fit(np.hstack([score, np.ones_like(score)]), y[test], 1e-4, 2000)
-    return QualityModel((w * scale).astype(np.float64).reshape(3, BUCKETS), float(slope), float(shift))
+    yield pa.RecordBatch.from_pydict({"weights": [(w * scale).astype(np.float64).tobytes()], "slope": [float(slope)], "shift": [float(shift)]})
+
+
+def train(documents: DataFrame, labels: DataFrame, max_labelled: int = MAX_LABELLED) -> QualityModel | None:
+    """Fit on at most ``max_labelled`` rows of ``labels`` (doc_id, quality 0 or 1).
+
+    The rows are those with the lowest hash of their doc_id.  Every fifth is
+    held back for the probabilities, unless there are fewer than
+    ``FEW_LABELLED``: then all rows serve for both.  Without examples of both
+    kinds there is no model (None).  One task fits the model, so only its
+    weights reach the driver.
+    """
+    known = labels.where("doc_id is not null and quality in (0, 1)").groupBy("doc_id").agg(F.min("quality").cast("int").alias("quality"))
+    known = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_labelled)
+    rows = documents.select("doc_id", "text").join(F.broadcast(known), "doc_id").select("text", "quality")
+    rows = rows.mapInArrow(_vectors, "share binary, bucket binary, quality int").limit(max_labelled).coalesce(1)
+    for fitted in rows.mapInArrow(_fit_model, "weights binary, slope double, shift double").collect():
+        return QualityModel(np.frombuffer(fitted["weights"]).reshape(3, BUCKETS), fitted["slope"], fitted["shift"])
+    return None
 
 
 def _repeated_words(words: Words) -> np.ndarray:
