@@ -17,7 +17,7 @@ from collections.abc import Iterator
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketmine.llm.storage import stored
@@ -43,6 +43,12 @@ def _record(page_id, url: str | None, payload: bytes, digest: str, size: int, re
     return "\r\n".join(header).encode() + b"\r\n\r\n" + block + b"\r\n\r\n"
 
 
+def _qualified(spark: SparkSession, folder: str) -> str:
+    """``folder`` with the scheme and host that Spark reads a bare path from."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).makeQualified(path).toString()
+
+
 def _write(folder: str, date: str):
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, root = fs.FileSystem.from_uri(folder)
@@ -67,6 +73,7 @@ def write_archives(pages: DataFrame, folder: str, date: str = "2026-01-01T00:00:
     an empty payload.  Returns the archives that count: file, bytes.  Tasks
     that ran twice leave others, which nothing refers to.
     """
+    folder = _qualified(pages.sparkSession, folder)
     html = F.coalesce("html", F.lit(""))
     pages = pages.select("page_id", "url", html.alias("html"), F.sha1(html.cast("binary")).alias("digest"), F.octet_length(html).alias("size"))
     ids = pages.select("page_id", "digest", "size")
@@ -116,21 +123,27 @@ def _members(file, start: int, end: int) -> Iterator[bytes]:
         yield b"".join(parts)
 
 
+def _headers(block: bytes) -> dict[str, str]:
+    """Header fields below the first line, with small letters in their names; lines without a colon are left out."""
+    pairs = (line.partition(":") for line in block.decode("utf-8", "replace").split("\r\n")[1:])
+    return {name.strip().lower(): value.strip() for name, colon, value in pairs if colon}
+
+
 def _parse(record: bytes) -> dict:
     head, _, rest = record.partition(b"\r\n\r\n")
-    fields = dict(line.split(": ", 1) for line in head.decode().split("\r\n")[1:])
-    http, _, payload = rest[: int(fields["Content-Length"])].partition(b"\r\n\r\n")
-    http_fields = dict(line.lower().split(": ", 1) for line in http.decode("latin-1").split("\r\n")[1:])
-    digest = fields.get("WARC-Payload-Digest", "").removeprefix("sha1:")
-    if fields["WARC-Type"] == "response":
+    fields = _headers(head)
+    http, _, payload = rest[: int(fields["content-length"])].partition(b"\r\n\r\n")
+    digest = fields.get("warc-payload-digest", "").removeprefix("sha1:")
+    if fields["warc-type"] == "response":
         size, intact = len(payload), base64.b32encode(hashlib.sha1(payload).digest()).decode() == digest
     else:
-        size, intact, payload = int(http_fields.get("content-length", 0)), True, None
+        length = _headers(http).get("content-length", "")
+        size, intact, payload = int(length) if length.isdigit() else 0, True, None
     return {
-        "record_id": fields["WARC-Record-ID"].strip("<>"),
-        "record_type": fields["WARC-Type"],
-        "url": fields.get("WARC-Target-URI"),
-        "refers_to": fields["WARC-Refers-To"].strip("<>") if "WARC-Refers-To" in fields else None,
+        "record_id": fields["warc-record-id"].strip("<>"),
+        "record_type": fields["warc-type"],
+        "url": fields.get("warc-target-uri"),
+        "refers_to": fields["warc-refers-to"].strip("<>") if "warc-refers-to" in fields else None,
         "payload_digest": digest,
         "payload_bytes": size,
         "intact": intact,
@@ -165,8 +178,11 @@ def read_archives(archives: DataFrame, folder: str, with_payload: bool = True, s
 
     text = pa.string()
     arrow = pa.schema([("record_id", text), ("record_type", text), ("url", text), ("refers_to", text), ("payload_digest", text), ("payload_bytes", pa.int64()), ("intact", pa.bool_()), *[("payload", pa.binary())] * with_payload])
+    folder = _qualified(archives.sparkSession, folder)
     splits = archives.select("file", F.explode(F.sequence(F.lit(0).cast("long"), F.col("bytes") - 1, F.lit(split_bytes).cast("long"))).alias("start"))
-    return splits.repartition("file", "start").mapInArrow(read, _SCHEMA + ", payload binary" * with_payload)
+    # With their number given, splits stay tasks of their own however small their descriptions are.
+    n_splits = max(1, splits.count())
+    return splits.repartition(n_splits).mapInArrow(read, _SCHEMA + ", payload binary" * with_payload)
 
 
 def archive_round_trip(pages: DataFrame) -> DataFrame:
