@@ -9,6 +9,7 @@ and the cells of a table line up in columns.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html import unescape
 
@@ -16,7 +17,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-_TAG = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?/][^>]*>", re.S)
+# A tag whose quotes do not pair up ends at its first ">".
+_TAG = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+(?=>)|[^>]*)>|<[!?/][^>]*>", re.S)
 _SPACE = re.compile(r"[ \t\n\r\f]+")
 _MAY_HIDE = re.compile(r"hidden|style", re.I)
 _ATTRIBUTE = re.compile(r"([^\s/>][^\s/>=]*)(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+)))?")
@@ -65,13 +67,18 @@ def _is_hidden(attributes: str) -> bool:
 def _balanced(page: str) -> Iterator[tuple[str, str, str]]:
     """("open" | "close" | "text", tag, attributes or text), every open element closed in order."""
     stack: list[str] = []
+    opened: Counter[str] = Counter()  # elements in the stack by name, to search it only for what it holds
     at = 0
+    last_end = page.rfind(">")
 
     def close_through(kinds: set[str], walls: set[str]) -> list[str]:
+        if not any(opened[kind] for kind in kinds):
+            return []
         for depth in range(len(stack) - 1, -1, -1):
             if stack[depth] in kinds:
                 closed = stack[depth:][::-1]
                 del stack[depth:]
+                opened.subtract(closed)
                 return closed
             if stack[depth] in walls:
                 break
@@ -79,11 +86,13 @@ def _balanced(page: str) -> Iterator[tuple[str, str, str]]:
 
     def text(part: str) -> Iterator[tuple[str, str, str]]:
         if stack and stack[-1] == "head" and _SPACE.sub("", unescape(part)):
+            opened["head"] -= 1
             yield "close", stack.pop(), ""
         yield "text", "", part
 
     while at < len(page):
-        tag = _TAG.search(page, at)
+        # No tag ends beyond the last ">"; only a comment may go on to the end of the page.
+        tag = _TAG.search(page, at) if at <= last_end or "<!--" in page[at:] else None
         if tag is None:
             break
         if tag.start() > at:
@@ -100,8 +109,9 @@ def _balanced(page: str) -> Iterator[tuple[str, str, str]]:
                 yield "open", "br", ""
             continue
         if stack and stack[-1] == "head" and name not in HEAD_CONTENT:
+            opened["head"] -= 1
             yield "close", stack.pop(), ""
-        if name in BLOCKS and "p" in stack:
+        if name in BLOCKS:
             for closed in close_through({"p"}, _CELL_WALL):
                 yield "close", closed, ""
         for closed in close_through(*CLOSES.get(name, (set(), set()))):
@@ -116,6 +126,7 @@ def _balanced(page: str) -> Iterator[tuple[str, str, str]]:
             at = page.find(">", end.start()) + 1 or len(page)
             continue
         stack.append(name)
+        opened[name] += 1
     if at < len(page):
         yield from text(page[at:])
     for name in reversed(stack):
@@ -209,6 +220,8 @@ def visible_text(page: str | None) -> str:
         elif hidden:
             hidden -= 1
         elif name == "table" and tables:
+            # Text between the cells stands before the table, as in browsers.
+            flow.end_line()
             for line in _aligned([row for row in tables.pop() if any(row)]):
                 flow.line = [line]
                 flow.end_line()
