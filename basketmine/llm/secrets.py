@@ -22,15 +22,17 @@ from basketmine.llm.storage import stored
 
 CONTEXT_CHARS = 40
 # Fits into CONTEXT_CHARS, as what stands before a finding is searched for it too.
-_SETTING = r"(?i:password|passwd|secret|token|api_?key)[\"']?\s{0,13}[=:]{1,3}>?\s{0,13}"
+_SETTING = r"(?i:password|passwd|pwd|secret|token|api[_-]?key)[\"']?\s{0,13}[=:]{1,3}>?\s{0,13}"
 # What a secret setting is set to: up to the closing quote if there is one, else up to white space.
 _SET_VALUE = (
     r"(?<=[=:>\s\"'])(?<=[=:>]\s{0,13}[\"']?)(?:"
     rf"(?<={_SETTING}\")(?!\")[^\n]+?(?=(?<!\\)\")|(?<={_SETTING}')(?!')[^\n]+?(?=(?<!\\)')"
     rf"|(?<={_SETTING}[\"']?)[^\s\"'=:>]\S*?(?=,[\"']|\s|\z))"
 )
-# Such a value, or a run of 16 or more of these characters.
-CANDIDATE = rf"{_SET_VALUE}|(?<![A-Za-z0-9+/_.@-])[A-Za-z0-9+/_.@-]{{16,}}+"
+# The password of a user named in an address.
+_LOGIN = r"://[^\s:/@]{1,30}:"
+# Such values, or a run of 16 or more of these characters.
+CANDIDATE = rf"{_SET_VALUE}|(?<=:)(?<={_LOGIN})[^\s/@]+(?=@)|(?<![A-Za-z0-9+/_.@-])[A-Za-z0-9+/_.@-]{{16,}}+"
 MASK = "[secret]"
 IS_SECRET = 0.5
 
@@ -43,7 +45,7 @@ _LETTERS = "abcdefghijklmnopqrstuvwxyz0123456789"
 
 # Forms and settings that settle what a finding is.
 SURE_SECRET = r"^(?:AKIA|ASIA)[0-9A-Z]{16}$|^gh[pousr]_[A-Za-z0-9]{36}$|^xox[abprs]-[A-Za-z0-9-]+$|^[sr]k_live_[A-Za-z0-9]+$"
-SECRET_SETTING = rf"{_SETTING}[\"']?$"
+SECRET_SETTING = rf"(?:{_SETTING}[\"']?|{_LOGIN})$"
 SURE_HARMLESS = r"@|^[0-9+/_.-]+$|^[A-Za-z]+[0-9]*(?:[._/-][A-Za-z]*[0-9]{0,4})+$|^[0-9a-f]{8}-[0-9a-f]{4}-[0-9a-f]{4}-"
 # A long word that can be pronounced.
 PLAIN_WORD = r"^[A-Z]?[a-z]+$"
