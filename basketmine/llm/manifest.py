@@ -22,6 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from basketmine.llm.storage import stored
 from basketmine.operators.numbering import SMALL_TABLE_ROWS, number_rows
 from basketmine.session import broadcast_if_small
 
@@ -145,7 +146,8 @@ def prove(rows: DataFrame, part_levels: int = PART_LEVELS) -> DataFrame:
     root.  Rows that share an id are ordered by leaf; null ids and sources
     come first.  Other columns are ignored; an empty table gives an empty one.
     """
-    rows = rows.select("doc_id", "source", "leaf", "found")
+    # Written first, as numbering reads the rows twice and digests cost a pass over all texts.
+    rows = stored(rows.select("doc_id", "source", "leaf", "found"), "leaves")
     rows = number_rows(rows, [F.col("source"), F.col("doc_id"), F.col("leaf"), F.col("found")], name="row_no")
     sources = rows.groupBy("source").agg(F.min("row_no").alias("first"), F.count("*").alias("n_leaves"))
     few = sources.limit(SMALL_TABLE_ROWS + 1).count() <= SMALL_TABLE_ROWS
