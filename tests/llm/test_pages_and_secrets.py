@@ -1,5 +1,8 @@
 import base64
 import hashlib
+import time
+
+import pytest
 
 from basketmine.llm import secrets, warc
 from basketmine.llm.html_text import extract_text, visible_text
@@ -28,6 +31,39 @@ def test_only_attributes_and_styles_hide():
     assert [visible_text(f"<div {a}>text</div>") for a in hidden] == [""] * len(hidden)
 
 
+def test_text_between_cells_and_broken_tags():
+    assert visible_text("<table><tr><td>a</td></tr>late text</table>after") == "late text\na\n\nafter"
+    assert visible_text('<a title="x>link</a> and more') == "link and more"
+    assert visible_text("a <b") == "a <b" and visible_text("x<!-- never > closed") == "x"
+
+
+@pytest.mark.parametrize("page", ["<a " * 300_000, "<div>" * 200_000, "<div><b>" * 100_000 + "x</i>", '<a "' * 200_001 + ">"])
+def test_long_broken_pages_take_seconds(page):
+    start = time.process_time()
+    visible_text(page)
+    assert time.process_time() - start < 10
+
+
+def test_headers_of_other_writers():
+    block = b"HTTP/1.1 200 OK\r\nServer:nginx\r\nbroken\r\n\r\nhello"
+    head = f"WARC/1.0\r\nwarc-type:response\r\nWARC-Record-ID: <urn:x:1>\r\nContent-Length:{len(block)}\r\n\r\n".encode()
+    record = warc._parse(head + block + b"\r\n\r\n")
+    assert (record["record_id"], record["payload"], record["payload_bytes"]) == ("urn:x:1", b"hello", 5)
+
+
+def test_every_split_is_a_task(spark, scratch):
+    archives = spark.createDataFrame([("a", 1000)], "file string, bytes long")
+    assert warc.read_archives(archives, scratch, split_bytes=10).rdd.getNumPartitions() == 100
+
+
+def test_short_passwords_in_settings_and_addresses_are_candidates(spark):
+    # Made-up credentials.
+    texts = ["pwd=abc12345", "api-key: k3yk3yk3y", "see postgres://bob:Passw0rd1@db/x", "plain prose: nothing here, at all"]
+    docs = documents(spark, [(i, t, "en", "a", 0) for i, t in enumerate(texts)])
+    found = secrets.label_by_form(secrets.candidates(docs)).collect()
+    assert sorted((r.doc_id, r.value, r.is_secret) for r in found) == [(0, "abc12345", 1), (1, "k3yk3yk3y", 1), (2, "Passw0rd1", 1)]
+
+
 def test_pages_keep_their_columns(spark):
     pages = spark.createDataFrame([(1, "<b>x</b>", "old"), (2, None, None)], "page_id long, html string, text string")
     assert [tuple(r) for r in extract_text(pages).collect()] == [(1, "<b>x</b>", "x"), (2, None, "")]
