@@ -192,11 +192,9 @@ def daily_top_items_per_store(spark: SparkSession, tables: str, top: int = 3) ->
     )
 
 
-def purchase_line_validation(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
-    """Check checkout lines against the catalog.  Valid lines go to a clean
-    table, the others with their reason to a quarantine table; returns
-    (line_key, basket_id, raw_item, reason) of the quarantined lines."""
-    output = output or new_work_dir(spark, "purchase_line_validation")
+def checked_lines(spark: SparkSession, tables: str) -> DataFrame:
+    """Deduplicated checkout lines with ``clean_item`` and the ``reason`` why
+    they name no catalog item, null where they do."""
     lines = with_clean_item(dedupe_lines(read_table(spark, tables, "purchase_lines")))
     catalog = read_table(spark, tables, "item_catalog").select(F.col("item").alias("clean_item")).distinct()
     catalog, _ = broadcast_if_small(catalog, BROADCAST_MAX_ROWS)
@@ -205,9 +203,22 @@ def purchase_line_validation(spark: SparkSession, tables: str, output: str | Non
         F.when(F.col("clean_item").isNull(), F.lit("null_item"))
         .when(F.col("_known").isNull(), F.lit("unknown_item")),
     )
-    checked = materialize(checked)
-    checked.filter(F.col("reason").isNull()).drop("_known", "reason").write.parquet(f"{output}/clean")
+    return materialize(checked.drop("_known"))
+
+
+def write_quarantine(checked: DataFrame, path: str) -> DataFrame:
+    """Write the lines that have a ``reason``: (line_key, basket_id, raw_item, reason)."""
     quarantine = checked.filter(F.col("reason").isNotNull()).select(
         "line_key", "basket_id", F.col("item").alias("raw_item"), "reason"
     )
-    return _write_table(quarantine, f"{output}/quarantine")
+    return _write_table(quarantine, path)
+
+
+def purchase_line_validation(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
+    """Check checkout lines against the catalog.  Valid lines go to a clean
+    table, the others with their reason to a quarantine table; returns
+    (line_key, basket_id, raw_item, reason) of the quarantined lines."""
+    output = output or new_work_dir(spark, "purchase_line_validation")
+    checked = checked_lines(spark, tables)
+    checked.filter(F.col("reason").isNull()).drop("reason").write.parquet(f"{output}/clean")
+    return write_quarantine(checked, f"{output}/quarantine")

@@ -8,6 +8,7 @@ basket count, the level sizes) and a bounded item dictionary reach the driver.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
@@ -136,6 +137,7 @@ def mine(
     group_cols: tuple[str, ...] | list[str] = (),
     min_count_floor: int = 0,
     max_size: int | None = None,
+    keep_pairs: Callable[[ItemDictionary, DataFrame], DataFrame] | None = None,
 ) -> BasketModel:
     """Mine every frequent itemset of ``baskets`` (…, ``items`` array<string>).
 
@@ -144,6 +146,8 @@ def mine(
     counts twice); larger sets always count the baskets that hold them.
     With ``group_cols`` each group is mined against its own basket count.
     ``max_size`` bounds the itemsets: with 1 only the item dictionary is built.
+    ``keep_pairs`` may drop pairs from the frequent ones, given the dictionary;
+    no larger set then holds a dropped pair.
     """
     group_cols = tuple(group_cols)
     if group_cols:
@@ -157,5 +161,9 @@ def mine(
     encoded = dictionary.encode(baskets.select(*group_cols, "items"), "items", "codes")
     compressed = compress_codes(encoded, group_cols)
     singles = dictionary.table.select(*group_cols, F.array("code").alias("codes"), "freq")
-    itemsets = mine_levels(compressed, singles, thresholds, max_size=max_size)
+
+    def on_level(k: int, level: DataFrame, _: DataFrame | None) -> DataFrame:
+        return materialize(keep_pairs(dictionary, level)) if keep_pairs and k == 2 else level
+
+    itemsets = mine_levels(compressed, singles, thresholds, on_level, max_size=max_size)
     return BasketModel(dictionary, thresholds, itemsets, count_repeats)
