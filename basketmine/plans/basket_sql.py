@@ -283,3 +283,27 @@ per AS (SELECT CAST(c.size AS INTEGER) AS size, c.n AS n_candidates,
 SELECT * FROM per
 UNION ALL SELECT NULL, sum(n_candidates), sum(n_itemsets), sum(n_rules), sum(n_kept_rules) FROM per"""
 )
+
+CLOSED_ITEMSETS_SQL = _basket(
+    """SELECT items, CAST(len(items) AS INTEGER) AS size, freq,
+       NOT EXISTS (SELECT 1 FROM itemsets l WHERE len(l.items) > len(i.items) AND list_has_all(l.items, i.items)) AS is_maximal
+FROM itemsets i
+WHERE NOT EXISTS (SELECT 1 FROM itemsets l
+                  WHERE len(l.items) > len(i.items) AND l.freq = i.freq AND list_has_all(l.items, i.items))""",
+    repeats=False,
+)
+
+RECOMMEND_BUNDLES_SQL = _users(
+    """, brules AS (
+  SELECT a.items AS antecedent, CAST(z.freq AS DOUBLE) / CAST(a.freq AS DOUBLE) AS confidence,
+         list_sort([CASE WHEN regexp_full_match(x, '[0-9]+')
+                         THEN {'k1': 0, 'k2': length(ltrim(x, '0')), 'k3': ltrim(x, '0'), 'item': x}
+                         ELSE {'k1': 1, 'k2': 0, 'k3': '', 'item': x} END
+                    for x in z.items if NOT list_contains(a.items, x)]) AS bundle
+  FROM itemsets z JOIN itemsets a ON len(z.items) >= len(a.items) + 2 AND list_has_all(z.items, a.items)),
+bnamed AS (SELECT *, [x.item for x in bundle] AS items FROM brules),
+bmatch AS (SELECT g.items AS basket, b.items, b.confidence,
+                  row_number() OVER (PARTITION BY g.items ORDER BY b.confidence DESC, len(b.items) DESC, b.bundle) AS rn
+           FROM ugroups g JOIN bnamed b ON list_has_all(g.items, b.antecedent) AND NOT list_has_any(g.items, b.items))
+SELECT u.user_id, b.items, b.confidence FROM uenc u LEFT JOIN bmatch b ON b.basket = u.items AND b.rn = 1"""
+)

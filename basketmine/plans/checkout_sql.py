@@ -7,7 +7,9 @@ by the direct violator definition.
 
 from __future__ import annotations
 
-_LINES = """dl AS (
+def _lines(usable: str = "true") -> str:
+    """CTEs: dl (deduplicated lines), cl (with clean item), pb (baskets of the ``usable`` items)."""
+    return f"""dl AS (
   SELECT line_key, basket_id, user_id, store_id, item, qty, unit_price, event_ts, ingest_ts, n_deliveries FROM (
     SELECT *, CAST(count(*) OVER (PARTITION BY line_key) AS INTEGER) AS n_deliveries,
            row_number() OVER (PARTITION BY line_key ORDER BY ingest_ts NULLS FIRST, basket_id NULLS FIRST,
@@ -16,11 +18,14 @@ _LINES = """dl AS (
     FROM purchase_lines) WHERE rn = 1),
 cl AS (SELECT *, nullif(regexp_replace(item, '^[\\x00-\\x20]+|[\\x00-\\x20]+$', '', 'g'), '') AS clean_item FROM dl),
 pb AS (SELECT basket_id, max(user_id) AS user_id, max(store_id) AS store_id, min(event_ts) AS basket_ts,
-              coalesce(list_sort(list_distinct(list(clean_item) FILTER (WHERE clean_item IS NOT NULL))), []::VARCHAR[]) AS items,
+              coalesce(list_sort(list_distinct(list(clean_item) FILTER (WHERE clean_item IS NOT NULL AND {usable}))), []::VARCHAR[]) AS items,
               CAST(count(*) AS INTEGER) AS n_lines
        FROM cl GROUP BY basket_id)"""
 
 
+_LINES = _lines()
+
+
 def _mining(group: str, support: float, floor: int = 0) -> str:
     """CTEs mining baskets ``pb`` per group expression ``group`` (column g)."""
     return f""",
@@ -129,3 +134,16 @@ UPSERT_LATEST_BASKETS_SQL = _with(_LINES) + """SELECT user_id, basket_id, basket
 INCREMENTAL_ITEM_COUNTS_SQL = _with(_LINES) + """SELECT clean_item AS item, count(*) AS n_lines,
        CAST(sum(qty) AS BIGINT) AS units, count(DISTINCT basket_id) AS n_baskets
 FROM cl WHERE clean_item IS NOT NULL GROUP BY clean_item"""
+
+PUBLISH_ACCOUNT_OFFERS_SQL = _with(_lines("clean_item IN (SELECT item FROM item_catalog)"), _mining("0", 0.092)) + """, owned AS (
+  SELECT user_id, list_distinct(flatten(list(items))) AS items FROM pb WHERE user_id IS NOT NULL GROUP BY user_id),
+m AS (SELECT o.user_id, c.item, c.item_name, c.list_price, k.confidence,
+             row_number() OVER (PARTITION BY o.user_id ORDER BY k.confidence DESC,
+               CASE WHEN regexp_full_match(c.item, '[0-9]+') THEN 0 ELSE 1 END,
+               CASE WHEN regexp_full_match(c.item, '[0-9]+') THEN length(ltrim(c.item, '0')) ELSE 0 END,
+               CASE WHEN regexp_full_match(c.item, '[0-9]+') THEN ltrim(c.item, '0') ELSE '' END,
+               c.item) AS rn
+      FROM owned o JOIN gkept k ON list_has_all(o.items, k.antecedent) AND NOT list_contains(o.items, k.consequent)
+      JOIN item_catalog c ON c.item = k.consequent AND c.active)
+SELECT o.user_id, m.item, m.item_name, m.list_price, m.confidence
+FROM owned o LEFT JOIN m ON m.user_id = o.user_id AND m.rn = 1"""

@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from basketmine.plans import basket_jobs, basket_sql, batch_job, checkout_jobs, checkout_sql, reports
+from basketmine.plans import basket_jobs, basket_sql, batch_job, checkout_jobs, checkout_sql, itemset_jobs, offers, reports
 from tests.conftest import duck
 from tests.helpers import bag
 
@@ -64,6 +64,9 @@ JOBS = {
     "monthly_rule_changes": (checkout_jobs.monthly_rule_changes, checkout_sql.MONTHLY_RULE_CHANGES_SQL),
     "daily_top_items_per_store": (checkout_jobs.daily_top_items_per_store, checkout_sql.DAILY_TOP_ITEMS_PER_STORE_SQL),
     "purchase_line_validation": (checkout_jobs.purchase_line_validation, checkout_sql.PURCHASE_LINE_VALIDATION_SQL),
+    "closed_itemsets": (itemset_jobs.closed_itemsets, basket_sql.CLOSED_ITEMSETS_SQL),
+    "recommend_bundles": (itemset_jobs.recommend_bundles, basket_sql.RECOMMEND_BUNDLES_SQL),
+    "publish_account_offers": (offers.publish_account_offers, checkout_sql.PUBLISH_ACCOUNT_OFFERS_SQL),
 }
 
 # The odd tables hold nulls, repeated rows and repeated keys; these jobs
@@ -83,6 +86,9 @@ ODD = [
     "monthly_rule_changes",
     "recommend_from_latest_basket",
     "purchase_line_validation",
+    "closed_itemsets",
+    "recommend_bundles",
+    "publish_account_offers",
 ]
 
 
