@@ -40,9 +40,9 @@ CLASSES = OWN_CLASSES + SHARED_CLASSES + RARE_CLASSES
 # The id that stands for no word.
 NO_WORD = VOCABULARY + RARE_ROWS
 HIDDEN = 16
-ROUNDS = 3
-BATCH = 512
-_CHUNK = 16_384
+ROUNDS = 2
+BATCH = 4096
+RATE = np.float32(0.2)
 
 
 @dataclass
@@ -100,12 +100,18 @@ def learn_vocabulary(documents: DataFrame) -> Vocabulary:
     )
 
 
-def _contexts(ids: np.ndarray, first: np.ndarray, at: np.ndarray) -> np.ndarray:
-    """Ids of the words around each place; none beyond the ends of its text."""
-    row = np.searchsorted(first, at, "right") - 1
-    around = at[:, None] + np.array(SIDES)
-    inside = (around >= first[row][:, None]) & (around < first[row + 1][:, None])
-    return np.where(inside, ids[np.clip(around, 0, len(ids) - 1)], NO_WORD)
+def _contexts(ids: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """Ids of the words around each word; none beyond the ends of its text."""
+    far = max(SIDES)
+    padded = np.full(len(ids) + 2 * far, NO_WORD, np.int32)
+    padded[far : far + len(ids)] = ids
+    place = np.arange(len(ids))
+    start, end = np.repeat(first[:-1], np.diff(first)), np.repeat(first[1:], np.diff(first))
+    around = np.empty((len(ids), len(SIDES)), np.int32)
+    for k, side in enumerate(SIDES):
+        inside = place + side >= start if side < 0 else place + side < end
+        around[:, k] = np.where(inside, padded[far + side : far + side + len(ids)], NO_WORD)
+    return around
 
 
 _SHAPES = {"words": (NO_WORD + 1, HIDDEN), "sides": (len(SIDES), HIDDEN), "out": (HIDDEN, CLASSES), "bias": (CLASSES,)}
@@ -125,55 +131,61 @@ def _start() -> np.ndarray:
     return flat
 
 
-def _log_softmax(hidden: np.ndarray, net: dict[str, np.ndarray]) -> np.ndarray:
-    scores = hidden @ net["out"] + net["bias"]
-    scores -= scores.max(1, keepdims=True)
-    return scores - np.log(np.exp(scores).sum(1, keepdims=True))
-
-
-def _hidden(context: np.ndarray, net: dict[str, np.ndarray]) -> np.ndarray:
-    total = net["words"][context[:, 0]] * net["sides"][0]
-    for k in range(1, len(SIDES)):
-        total += net["words"][context[:, k]] * net["sides"][k]
-    return np.tanh(total)
-
-
-def _improve(flat: np.ndarray, memory: np.ndarray, context: np.ndarray, target: np.ndarray) -> None:
-    """One step of AdaGrad on a batch of gaps, in place.  Only rows of words in the batch change."""
-    net, past = _split(flat), _split(memory)
-    hidden = _hidden(context, net)
-    error = np.exp(_log_softmax(hidden, net))
-    error[np.arange(len(target)), target] -= 1
-    error /= len(target)
+def _hidden(words: np.ndarray, net: dict[str, np.ndarray]) -> np.ndarray:
+    """The hidden layer, from the input rows of the words around each gap."""
+    return np.tanh(np.einsum("gkh,kh->gh", words, net["sides"]))
+
+
+def _scores(hidden: np.ndarray, net: dict[str, np.ndarray]) -> np.ndarray:
+    """Log-probabilities of the classes, but for a constant in each row; small enough for exp."""
+    scores = hidden @ net["out"]
+    # Hidden values lie between -1 and 1, which bounds all scores: mostly closely enough to spare each row's maximum.
+    reach = np.abs(net["out"]).sum(0)
+    highest, lowest = (net["bias"] + reach).max(), (net["bias"] - reach).max()
+    if highest - lowest < 60:
+        scores += net["bias"] - highest
+    else:
+        scores += net["bias"]
+        scores -= scores.max(1, keepdims=True)
+    return scores
+
+
+def _improve(net: dict[str, np.ndarray], past: dict[str, np.ndarray], context: np.ndarray, target: np.ndarray) -> None:
+    """One step of AdaGrad on a batch of gaps, in place."""
+    words = net["words"].take(context, 0)
+    hidden = _hidden(words, net)
+    error = _scores(hidden, net)
+    np.exp(error, out=error)
+    error *= (1 / (len(target) * (error @ np.ones(CLASSES, np.float32))))[:, None]
+    error[np.arange(len(target)), target] -= np.float32(1 / len(target))
     back = (error @ net["out"].T) * (1 - hidden**2)
-    around = net["words"][context]
-    slopes = back[:, None, :] * net["sides"]
-    order = np.argsort(context, axis=None)
-    sorted_words = context.ravel()[order]
-    first = np.flatnonzero(np.concatenate([[True], sorted_words[1:] != sorted_words[:-1]]))
-    steps = [
-        ("out", slice(None), hidden.T @ error),
-        ("bias", slice(None), error.sum(0)),
-        ("sides", slice(None), (back[:, None, :] * around).sum(0)),
-        ("words", sorted_words[first], np.add.reduceat(slopes.reshape(-1, HIDDEN)[order], first)),
-    ]
-    for name, rows, slope in steps:
-        past[name][rows] += slope**2
-        net[name][rows] -= 0.1 * slope / np.sqrt(past[name][rows] + 1e-8)
+    # Each input row gathers the slopes of all places where its word stands.
+    slopes = (back.T[:, :, None] * net["sides"].T[:, None, :]).reshape(HIDDEN, -1)
+    places = context.ravel().astype(np.intp)
+    steps = {
+        "out": hidden.T @ error,
+        "bias": error.sum(0),
+        "sides": np.einsum("gh,gkh->kh", back, words),
+        "words": np.stack([np.bincount(places, slope, NO_WORD + 1) for slope in slopes], 1).astype(np.float32),
+    }
+    for name, slope in steps.items():
+        past[name] += slope**2
+        net[name] -= RATE * slope / np.sqrt(past[name] + np.float32(1e-8))
 
 
 def _train_copy(start: np.ndarray, hashes: np.ndarray, word_class: np.ndarray):
     vocabulary = Vocabulary(hashes, word_class, None, None)
 
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        flat, memory, seen = start.copy(), np.zeros_like(start), 0
+        flat, seen = start.copy(), 0
+        net, past = _split(flat), _split(np.zeros_like(start))
         for batch in slices(batches):
             words = split_words(batch.column("text"))
             ids = vocabulary.ids(words.hashes())
             gaps = np.random.default_rng(len(ids)).permutation(len(ids))
+            context, target = _contexts(ids, words.first)[gaps], word_class[ids[gaps]]
             for k in range(0, len(gaps), BATCH):
-                at = gaps[k : k + BATCH]
-                _improve(flat, memory, _contexts(ids, words.first, at), word_class[ids[at]])
+                _improve(net, past, context[k : k + BATCH], target[k : k + BATCH])
             seen += len(gaps)
         if seen:
             yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(flat))), pa.array(flat.astype(np.float64) * seen), pa.array(np.full(len(flat), seen))], ["place", "total", "seen"])
@@ -203,9 +215,11 @@ def _score_texts(hashes: np.ndarray, word_class: np.ndarray, within: np.ndarray,
             hashes = words.hashes()
             ids = vocabulary.ids(hashes)
             likelihood = within[ids]
-            for k in range(0, len(ids), _CHUNK):
-                at = np.arange(k, min(k + _CHUNK, len(ids)))
-                likelihood[at] += _log_softmax(_hidden(_contexts(ids, words.first, at), net), net)[at - k, word_class[ids[at]]]
+            context, target = _contexts(ids, words.first), word_class[ids]
+            for k in range(0, len(ids), BATCH):
+                scores = _scores(_hidden(net["words"].take(context[k : k + BATCH], 0), net), net)
+                likelihood[k : k + BATCH] += scores[np.arange(len(scores)), target[k : k + BATCH]]
+                likelihood[k : k + BATCH] -= np.log(np.exp(scores, out=scores) @ np.ones(CLASSES, np.float32))
             n, total = np.diff(words.first), np.diff(running(likelihood, np.float64)[words.first])
             rare = ids >= VOCABULARY
             listed = pa.ListArray.from_arrays(pa.array(running(rare)[words.first].astype(np.int32)), pa.array(hashes[rare].view(np.int64)))
