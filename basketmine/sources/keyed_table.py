@@ -80,9 +80,12 @@ class KeyedTable:
         return rows.select(*self.spark.createDataFrame([], self.schema).columns, bucket.alias("bucket"))
 
     def _write(self, rows: DataFrame) -> dict[str, dict[str, list[str]]]:
-        """Write ``rows`` into new files, one per bucket and value of the column ``rows``; their folders by both."""
+        """Write ``rows`` into new files by bucket and value of the column ``rows``; their folders by both.
+
+        A large bucket is written by several tasks, so no task grows with the table.
+        """
         folder = uuid.uuid4().hex
-        rows.repartition(self.n_buckets, "bucket").write.partitionBy("rows", "bucket").parquet(f"{self.path}/data/{folder}")
+        rows.hint("rebalance", F.col("bucket")).write.partitionBy("rows", "bucket").parquet(f"{self.path}/data/{folder}")
         written = {}
         for value in self._names(f"data/{folder}"):
             for name in self._names(f"data/{folder}/{value}") if "=" in value else []:

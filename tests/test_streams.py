@@ -3,6 +3,7 @@
 import datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from basketmine.operators.purchases import assemble_baskets, dedupe_lines, with_calendar
 from basketmine.plans.model import mine
@@ -106,3 +107,16 @@ def test_keyed_table_versions(spark, scratch):
     table.merge("20", rows((2, 100)), note=8)
     assert {r.k: r.v for r in table.read().collect()} == {k: max(0, k - 2) for k in range(14)} | {2: 100}
     assert table.version()["note"] == 8 and table.batches()[-1] == "20"
+
+
+def test_a_large_bucket_is_written_by_several_tasks(spark, scratch):
+    setting = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    spark.conf.set(setting, "64k")
+    try:
+        table = KeyedTable(spark, scratch, "k", "k long, v long", n_buckets=1)
+        rows = spark.range(0, 200_000, 1, 8).select(F.col("id").alias("k"), F.xxhash64("id").alias("v"))
+        assert len(table.insert("00", rows).inputFiles()) > 1
+        assert len(table.merge("01", rows).inputFiles()) > 1
+        assert table.read().count() == 200_000
+    finally:
+        spark.conf.unset(setting)
