@@ -1,35 +1,41 @@
-"""Streaming checkout lines: counts, late-line quarantine and daily windows.
+"""Streaming checkout lines: counts, late-line quarantine and daily counts.
 
 Checkout lines land as Parquet files in arrival order and are read with
 ``readStream``.  A line may be delivered more than once; only its first
 delivery counts.  A line is late when that first delivery arrived more than
-``LATENESS`` after the scan.  Windows close on an event-time watermark and are
-emitted once.  Baskets, which later scans may correct, are in ``basket_stream``.
+``LATENESS_SECONDS`` after the scan.  Baskets, which later scans may correct,
+are in ``basket_stream``.
 
-A replay of a finite landing ends with end-of-input rows
-(:func:`close_landing`): they have no ``line_key`` and a far-future time, so
-they advance the watermark past everything and are then filtered out.  A live
-stream never needs them.
+A replay of a finite landing ends with an end-of-input row
+(:func:`close_landing`): it has no ``line_key`` and a far-future time, so it
+moves event time past everything.  A live stream never needs it.
 
-Every job keeps its progress and state in a checkpoint folder, so a stopped
-job restarts where it left off without losing or repeating lines; file sinks
-commit each micro-batch exactly once.
+Micro-batches merge their lines into keyed tables, and each starts from the
+state before it: one that is run again after a stop gives the same result.
+Lines seen so far lie in files, so their number is not bounded by memory.
 """
 
 from __future__ import annotations
 
 import datetime
-import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketmine.functions.time import utc_day
-from basketmine.functions.tokens import clean_item
+from basketmine.operators.purchases import dedupe_lines, with_clean_item
+from basketmine.sources.keyed_table import KeyedTable
 from basketmine.sources.tables import PURCHASE_LINES_SCHEMA
 
-LATENESS = "1 hour"
 LATENESS_SECONDS = 3600
+HOUR = 3_600_000_000
+DAY = 24 * HOUR
+
+COUNTS_SCHEMA = "item string, n_lines bigint, units bigint, last_event_ts timestamp"
+DAILY_SCHEMA = "day date, item string, n_lines bigint, n_baskets bigint, units bigint"
+LATE_SCHEMA = "line_key bigint, basket_id bigint, item string, event_ts timestamp, ingest_ts timestamp, lag_seconds bigint"
+
 # Far-future time carried by the end-of-input row.
 END_OF_INPUT_TS = datetime.datetime(9999, 1, 1, tzinfo=datetime.timezone.utc)
 
@@ -42,14 +48,8 @@ def end_of_input_row(spark: SparkSession) -> DataFrame:
 
 
 def close_landing(spark: SparkSession, landing: str, name: str = "end-of-input") -> None:
-    """Append the end-of-input row to a finite landing, in two consecutive files.
-
-    The first raises the watermark past every real line; a micro-batch only
-    applies the watermark of the batches before it, so the second makes the
-    stream run once more and emit every window and basket still open.
-    """
-    for step in ("a", "b"):
-        end_of_input_row(spark).coalesce(1).write.parquet(f"{landing.rstrip('/')}/{name}-{step}")
+    """Append the end-of-input row to a finite landing, as a file of its own."""
+    end_of_input_row(spark).coalesce(1).write.parquet(f"{landing.rstrip('/')}/{name}")
 
 
 def read_checkout_stream(spark: SparkSession, landing: str, files_per_trigger: int = 1) -> DataFrame:
@@ -61,22 +61,6 @@ def read_checkout_stream(spark: SparkSession, landing: str, files_per_trigger: i
     )
 
 
-def first_deliveries(lines: DataFrame, redelivery_horizon: str | None = None) -> DataFrame:
-    """Drop end-of-input rows and every delivery of a line but the first.
-
-    Without ``redelivery_horizon`` every line key stays in the state store, so
-    a redelivery is recognised however late it comes.  With a horizon such as
-    ``"1 day"`` keys are forgotten once arrivals have moved that far past
-    them, bounding the state at the cost of counting a later redelivery again.
-    """
-    # The test names event_ts so the optimizer keeps it above any watermark:
-    # end-of-input rows must reach the watermark before they are dropped.
-    real = lines.filter(F.when(F.col("event_ts").isNotNull(), F.col("line_key")).isNotNull())
-    if redelivery_horizon:
-        return real.withWatermark("ingest_ts", redelivery_horizon).dropDuplicatesWithinWatermark(["line_key"])
-    return real.dropDuplicates(["line_key"])
-
-
 def is_late(lines: DataFrame) -> F.Column:
     return (F.unix_micros("ingest_ts") - F.unix_micros("event_ts")) > F.lit(LATENESS_SECONDS * 1_000_000)
 
@@ -88,102 +72,101 @@ def run_to_end(writer, checkpoint: str) -> None:
         raise RuntimeError(str(query.exception()))
 
 
-# -- running item counts ------------------------------------------------------------------
-def item_counts(lines: DataFrame, redelivery_horizon: str | None = None) -> DataFrame:
-    """Running per-item counts of first deliveries: (item, n_lines, units, last_event_ts)."""
-    firsts = first_deliveries(lines, redelivery_horizon)
-    cleaned = firsts.select(clean_item(F.col("item")).alias("item"), "qty", "event_ts").filter(F.col("item").isNotNull())
-    return cleaned.groupBy("item").agg(
-        F.count(F.lit(1)).alias("n_lines"),
-        F.sum("qty").cast("long").alias("units"),
-        F.max("event_ts").alias("last_event_ts"),
-    )
-
+def follow_first_deliveries(
+    spark: SparkSession, landing: str, state: str, checkpoint: str, handle: Callable[[KeyedTable, DataFrame, int, str], None], files_per_batch: int = 1
+) -> None:
+    """Read all lines landed so far; after each micro-batch call ``handle`` with the
+    table of all lines, those not delivered before, the latest scan read with
+    the batch (microseconds) and the batch's name."""
+    lines = KeyedTable(spark, state, "line_key", PURCHASE_LINES_SCHEMA)
 
-def run_item_counts(spark: SparkSession, landing: str, output: str, checkpoint: str) -> DataFrame:
-    """Process everything landed so far; each micro-batch writes a full version of
-    the (item-sized) table to ``<output>/v=<batch>-<attempt>``.  Returns the
-    newest version."""
+    def apply(frame: DataFrame, batch_id: int) -> None:
+        batch = f"{batch_id:012d}"
+        latest = frame.agg(F.max(F.unix_micros("event_ts"))).first()[0] or 0
+        fresh = lines.insert(batch, dedupe_lines(frame.where("line_key is not null and event_ts is not null")))
+        handle(lines, fresh, latest, batch)
 
-    def write_version(frame: DataFrame, batch_id: int) -> None:
-        frame.write.parquet(f"{output}/v={batch_id:012d}-{uuid.uuid4().hex}")
+    run_to_end(read_checkout_stream(spark, landing, files_per_batch).writeStream.foreachBatch(apply), checkpoint)
 
-    counts = item_counts(read_checkout_stream(spark, landing))
-    run_to_end(counts.writeStream.outputMode("complete").foreachBatch(write_version), checkpoint)
-    return latest_version(spark, output, "item string, n_lines bigint, units bigint, last_event_ts timestamp")
 
+# -- running item counts ------------------------------------------------------------------
+def _add_counts(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("item").agg(
+        F.sum("n_lines").cast("long").alias("n_lines"),
+        F.sum("units").cast("long").alias("units"),
+        F.max("last_event_ts").alias("last_event_ts"),
+    )
 
-def latest_version(spark: SparkSession, output: str, schema: str) -> DataFrame:
-    """The newest committed version folder written by :func:`run_item_counts`."""
-    from basketmine.sources.files import committed
 
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    root = jvm.org.apache.hadoop.fs.Path(output)
-    fs = root.getFileSystem(conf)
-    if not fs.exists(root):
-        return spark.createDataFrame([], schema)
-    names = sorted(s.getPath().getName() for s in fs.listStatus(root) if s.getPath().getName().startswith("v="))
-    for name in reversed(names):
-        if committed(spark, f"{output}/{name}"):
-            return spark.read.schema(schema).parquet(f"{output}/{name}")
-    return spark.createDataFrame([], schema)
+def run_item_counts(spark: SparkSession, landing: str, output: str, checkpoint: str, files_per_batch: int = 1) -> DataFrame:
+    """Keep running per-item counts of first deliveries in the keyed table at
+    ``output``: (item, n_lines, units, last_event_ts)."""
+    counts = KeyedTable(spark, output, "item", COUNTS_SCHEMA)
 
+    def handle(lines: KeyedTable, fresh: DataFrame, latest: int, batch: str) -> None:
+        sold = with_clean_item(fresh).where("clean_item is not null")
+        sold = sold.select(F.col("clean_item").alias("item"), F.lit(1).alias("n_lines"), F.col("qty").alias("units"), F.col("event_ts").alias("last_event_ts"))
+        counts.merge(batch, _add_counts(sold), _add_counts)
 
-# -- late lines -------------------------------------------------------------------------------
-def late_lines(lines: DataFrame, redelivery_horizon: str | None = None) -> DataFrame:
-    """First deliveries that arrived more than an hour after their scan:
-    (line_key, basket_id, item, event_ts, ingest_ts, lag_seconds)."""
-    return late_columns(first_deliveries(lines, redelivery_horizon))
+    follow_first_deliveries(spark, landing, f"{output}-state", checkpoint, handle, files_per_batch)
+    return counts.read()
 
 
+# -- late lines -------------------------------------------------------------------------------
 def late_columns(firsts: DataFrame) -> DataFrame:
-    """The late ones of lines that are first deliveries."""
+    """The late ones of lines that are first deliveries:
+    (line_key, basket_id, item, event_ts, ingest_ts, lag_seconds)."""
     lag = F.floor((F.unix_micros("ingest_ts") - F.unix_micros("event_ts")) / F.lit(1_000_000)).cast("long")
     return firsts.filter(is_late(firsts)).select(
         "line_key", "basket_id", "item", "event_ts", "ingest_ts", lag.alias("lag_seconds")
     )
 
 
-def run_late_line_quarantine(spark: SparkSession, landing: str, output: str, checkpoint: str) -> DataFrame:
-    """Append late lines to the quarantine table at ``output`` as they arrive."""
-    late = late_lines(read_checkout_stream(spark, landing))
-    run_to_end(late.writeStream.format("parquet").outputMode("append").option("path", output), checkpoint)
-    return spark.read.parquet(output)
+def run_late_line_quarantine(spark: SparkSession, landing: str, output: str, checkpoint: str, files_per_batch: int = 1) -> DataFrame:
+    """Add late lines to the keyed table at ``output`` as they arrive."""
+    late = KeyedTable(spark, output, "line_key", LATE_SCHEMA)
 
+    def handle(lines: KeyedTable, fresh: DataFrame, latest: int, batch: str) -> None:
+        late.insert(batch, late_columns(fresh))
 
-# -- daily windows -----------------------------------------------------------------------------
-def on_time_lines(lines: DataFrame, redelivery_horizon: str | None = None) -> DataFrame:
-    """First deliveries that are not late, with ``clean_item``, on an event-time
-    watermark one lateness behind the newest scan.  Files arrive in arrival
-    order, so a line that is on time is never behind that watermark."""
-    watermarked = lines.withWatermark("event_ts", LATENESS)
-    firsts = first_deliveries(watermarked, redelivery_horizon)
-    return firsts.filter(~is_late(firsts)).withColumn("clean_item", clean_item(F.col("item")))
+    follow_first_deliveries(spark, landing, f"{output}-state", checkpoint, handle, files_per_batch)
+    return late.read()
 
 
-def daily_item_counts(lines: DataFrame) -> DataFrame:
+# -- daily counts ------------------------------------------------------------------------------
+def daily_item_counts(firsts: DataFrame) -> DataFrame:
     """Per UTC day of scan and item, on-time lines, baskets and units:
-    (day, item, n_lines, n_baskets, units), emitted when the day's window closes.
-
-    Lines are first combined per (day, item, basket), so a basket counts once
-    per item; the second aggregation is chained on that window's time."""
-    on_time = on_time_lines(lines).filter(F.col("clean_item").isNotNull())
-    per_basket = on_time.groupBy(F.window("event_ts", "1 day").alias("w"), F.col("clean_item").alias("item"), "basket_id").agg(
-        F.count(F.lit(1)).alias("n_lines"), F.sum("qty").cast("long").alias("units")
+    (day, item, n_lines, n_baskets, units).  A basket counts once per item."""
+    on_time = with_clean_item(firsts.where(~is_late(firsts))).where("clean_item is not null")
+    per_basket = on_time.groupBy(utc_day(F.col("event_ts")).alias("day"), F.col("clean_item").alias("item"), "basket_id").agg(
+        F.count(F.lit(1)).alias("n_lines"), F.sum("qty").alias("units")
     )
-    per_item = per_basket.groupBy(F.window(F.window_time("w"), "1 day").alias("day_w"), "item").agg(
+    return per_basket.groupBy("day", "item").agg(
         F.sum("n_lines").cast("long").alias("n_lines"),
         F.count(F.lit(1)).alias("n_baskets"),
         F.sum("units").cast("long").alias("units"),
     )
-    return per_item.select(utc_day(F.col("day_w.start")).alias("day"), "item", "n_lines", "n_baskets", "units")
 
 
-def run_daily_item_counts(spark: SparkSession, landing: str, output: str, checkpoint: str) -> DataFrame:
-    counts = daily_item_counts(read_checkout_stream(spark, landing))
-    run_to_end(counts.writeStream.format("parquet").outputMode("append").option("path", output), checkpoint)
-    return spark.read.parquet(output)
+def run_daily_item_counts(spark: SparkSession, landing: str, output: str, checkpoint: str, files_per_batch: int = 1) -> DataFrame:
+    """Add the counts of each day to the keyed table at ``output`` once the day has closed.
+
+    A day closes when event time is an hour past its end: lines arrive in
+    order, so none that follows can belong to it and be on time.
+    """
+    counts = KeyedTable(spark, output, ["day", "item"], DAILY_SCHEMA)
+
+    def handle(lines: KeyedTable, fresh: DataFrame, latest: int, batch: str) -> None:
+        before = counts.version(before=batch)["note"] or 0
+        now = max(before, latest)
+        first_open = lambda clock: F.timestamp_micros(F.lit((clock - HOUR) // DAY * DAY))
+        closed = lines.read().where(F.col("event_ts") < first_open(now))
+        if before:
+            closed = closed.where(F.col("event_ts") >= first_open(before))
+        counts.merge(batch, daily_item_counts(closed), note=now)
+
+    follow_first_deliveries(spark, landing, f"{output}-state", checkpoint, handle, files_per_batch)
+    return counts.read()
 
 
 # -- pairs of a day's baskets -------------------------------------------------------------------

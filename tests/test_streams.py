@@ -120,3 +120,17 @@ def test_a_large_bucket_is_written_by_several_tasks(spark, scratch):
         assert table.read().count() == 200_000
     finally:
         spark.conf.unset(setting)
+
+
+def test_counts_and_late_lines_of_a_stream_with_several_files_a_batch(spark, scratch):
+    land(spark, scratch, [2, 3, 4, 6, 8])
+    run = lambda job, name: [tuple(r) for r in job(spark, f"{scratch}/landing/*", f"{scratch}/{name}", f"{scratch}/{name}-checkpoint", files_per_batch=2).collect()]
+    day = lambda d: datetime.date(2026, 3, d)
+    first = {(day(1), "a", 2, 2, 2), (day(1), "b", 1, 1, 1), (day(1), "c", 1, 1, 1)}
+    assert set(run(checkout_stream.run_daily_item_counts, "daily")) == first
+    checkout_stream.close_landing(spark, f"{scratch}/landing", "99")
+    daily = run(checkout_stream.run_daily_item_counts, "daily")
+    assert sorted(daily) == sorted(first | {(day(4), "a", 1, 1, 1), (day(4), "b", 2, 2, 2)})
+    counts = run(checkout_stream.run_item_counts, "counts")
+    assert sorted(r[:3] for r in counts) == [("a", 3, 3), ("b", 3, 3), ("c", 1, 1), ("z", 1, 1)]
+    assert [(r[0], r[5]) for r in run(checkout_stream.run_late_line_quarantine, "late")] == [(5, 10_800)]
