@@ -23,20 +23,13 @@ from basketmine.operators.purchases import assemble_baskets, dedupe_lines
 from basketmine.plans.model import BasketModel, mine
 from basketmine.session import materialize
 from basketmine.sources.keyed_table import KeyedTable
-from basketmine.streaming.checkout_stream import frequent_pairs_per_day, is_late, late_columns, read_checkout_stream, run_to_end
+from basketmine.sources.tables import PURCHASE_LINES_SCHEMA
+from basketmine.streaming.checkout_stream import DAY, HOUR, LATE_SCHEMA, frequent_pairs_per_day, is_late, late_columns, read_checkout_stream, run_to_end
 
-LINE_SCHEMA = (
-    "line_key bigint, basket_id bigint, user_id bigint, store_id int, item string, qty int, "
-    "unit_price double, event_ts timestamp, ingest_ts timestamp"
-)
-LATE_SCHEMA = "line_key bigint, basket_id bigint, item string, event_ts timestamp, ingest_ts timestamp, lag_seconds bigint"
 BASKET_SCHEMA = "basket_id bigint, user_id bigint, store_id int, basket_ts timestamp, items array<string>, n_lines int"
 BASKET_COLUMNS = ["basket_id", "user_id", "store_id", "basket_ts", "items", "n_lines"]
 SCORE_SCHEMA = "basket_id bigint, item string, confidence double"
 
-HOUR = 3_600_000_000
-DAY = 24 * HOUR
-
 
 def _join_halves(rows: DataFrame) -> DataFrame:
     """One row per basket from its earlier state and its new lines."""
@@ -60,7 +53,7 @@ class BasketState:
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.lines = KeyedTable(spark, f"{folder}/lines", "line_key", LINE_SCHEMA)
+        self.lines = KeyedTable(spark, f"{folder}/lines", "line_key", PURCHASE_LINES_SCHEMA)
         schema = f"{BASKET_SCHEMA}, last_us bigint, old_ts timestamp, is_new boolean"
         self.baskets = KeyedTable(spark, f"{folder}/baskets", "basket_id", schema)
         self.before = self.now = 0
@@ -100,7 +93,7 @@ def follow_baskets(
     run_to_end(read_checkout_stream(spark, landing, files_per_batch).writeStream.foreachBatch(apply), checkpoint)
 
 
-def run_basket_assembly(spark: SparkSession, landing: str, output: str, late_output: str, checkpoint: str) -> DataFrame:
+def run_basket_assembly(spark: SparkSession, landing: str, output: str, late_output: str, checkpoint: str, files_per_batch: int = 1) -> DataFrame:
     """Keep the closed baskets of on-time lines at ``output``, one row per basket, and
     late lines at ``late_output``: both keyed tables.  Returns the baskets."""
     closed = KeyedTable(spark, output, "basket_id", BASKET_SCHEMA)
@@ -110,11 +103,11 @@ def run_basket_assembly(spark: SparkSession, landing: str, output: str, late_out
         late.merge(batch, late_columns(fresh))
         closed.merge(batch, state.closed(batch))
 
-    follow_baskets(spark, landing, f"{output}-state", checkpoint, handle)
+    follow_baskets(spark, landing, f"{output}-state", checkpoint, handle, files_per_batch)
     return closed.read()
 
 
-def run_stream_recommend(spark: SparkSession, landing: str, model: BasketModel, output: str, checkpoint: str) -> DataFrame:
+def run_stream_recommend(spark: SparkSession, landing: str, model: BasketModel, output: str, checkpoint: str, files_per_batch: int = 1) -> DataFrame:
     """Score each basket when it closes, and again when it is corrected, with a fixed
     ``model`` loaded once for the run: (basket_id, item, confidence)."""
     scores = KeyedTable(spark, output, "basket_id", SCORE_SCHEMA)
@@ -122,12 +115,12 @@ def run_stream_recommend(spark: SparkSession, landing: str, model: BasketModel,
     def handle(state: BasketState, fresh: DataFrame, batch: str) -> None:
         scores.merge(batch, model.score(state.closed(batch).select("basket_id", "items"), "basket_id"))
 
-    follow_baskets(spark, landing, f"{output}-state", checkpoint, handle)
+    follow_baskets(spark, landing, f"{output}-state", checkpoint, handle, files_per_batch)
     return scores.read()
 
 
 def run_model_refresh(
-    spark: SparkSession, landing: str, output: str, checkpoint: str, support: float = DEFAULT_SUPPORT, growth: float = 1.5
+    spark: SparkSession, landing: str, output: str, checkpoint: str, support: float = DEFAULT_SUPPORT, growth: float = 1.5, files_per_batch: int = 1
 ) -> DataFrame:
     """Score baskets with a rule model mined from the stream itself:
     (basket_id, item, confidence, model_version).
@@ -151,7 +144,7 @@ def run_model_refresh(
         scored = current["model"].score(new.select("basket_id", "items"), "basket_id")
         scores.merge(batch, scored.withColumn("model_version", F.lit(current["version"])))
 
-    follow_baskets(spark, landing, f"{output}/state", checkpoint, handle)
+    follow_baskets(spark, landing, f"{output}/state", checkpoint, handle, files_per_batch)
     return scores.read()
 
 
@@ -165,7 +158,9 @@ def _days_to_mine(state: BasketState, batch: str) -> list[datetime.date]:
     return [r["day"] for r in closing.union(changed).select(utc_day(F.col("basket_ts")).alias("day")).distinct().collect()]
 
 
-def run_daily_frequent_pairs(spark: SparkSession, landing: str, output: str, checkpoint: str, support: float = DEFAULT_SUPPORT) -> DataFrame:
+def run_daily_frequent_pairs(
+    spark: SparkSession, landing: str, output: str, checkpoint: str, support: float = DEFAULT_SUPPORT, files_per_batch: int = 1
+) -> DataFrame:
     """Per UTC day of on-time baskets, the pairs held by a ``support`` share of them:
     (day, item_a, item_b, freq).
 
@@ -186,5 +181,5 @@ def run_daily_frequent_pairs(spark: SparkSession, landing: str, output: str, che
             found = found.withColumn("pairs", F.lit(None))
         pairs.merge(batch, found)
 
-    follow_baskets(spark, landing, f"{output}-state", checkpoint, handle)
+    follow_baskets(spark, landing, f"{output}-state", checkpoint, handle, files_per_batch)
     return pairs.read().select("day", F.explode("pairs").alias("p")).select("day", "p.*")
