@@ -29,11 +29,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import Window
 
 from basketmine.llm.components import components
-from basketmine.llm.storage import stored
+from basketmine.llm.storage import short_batches, stored
 from basketmine.llm.words import mix, slices, span_hashes, split_words
 
 # Text bytes behind one fragment of the first pass (about 1.5 million n-grams).
 FRAGMENT_BYTES = 20_000_000
+# Text bytes hashed at once: hashing takes some forty times their memory.
+HASHED_BYTES = 1 << 18
 # Fragments in which the overlap of a pair is counted.
 OVERLAP_FRAGMENTS = 8
 
@@ -41,11 +43,21 @@ _CUT = "fragment int, doc_id long, text_key long, n long, n_sent long, content l
 _SHARED = "doc_id long, text_key long, n long, n_sent long, content long"
 
 
-def _ngram_sets(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct n-grams of each text as (row, hash), ordered by row.
+def _ngram_sets(batch: pa.RecordBatch, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct n-grams of each text of ``batch`` as (row, hash), ordered by row.
 
     A text with fewer words than ``size`` has its whole word sequence as one.
     """
+    rows, ngrams, before = [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)], 0
+    for part in slices([batch], limit=HASHED_BYTES):
+        row, hashes = _hashed_ngrams(part.column("text"), size)
+        rows.append(row + before)
+        ngrams.append(hashes)
+        before += len(part)
+    return np.concatenate(rows), np.concatenate(ngrams)
+
+
+def _hashed_ngrams(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
     words = split_words(texts, lower=True)
     hashes = words.hashes()
     at, ngrams = words.windows(size, hashes)
@@ -79,7 +91,7 @@ def _cut_into_fragments(size: int, fragments: int):
         names = [field.split(" ")[0] for field in _CUT.split(", ")]
         width = np.uint64(2**63 // fragments + 1)
         for batch in slices(batches):
-            row, ngrams = _ngram_sets(batch.column("text"), size)
+            row, ngrams = _ngram_sets(batch, size)
             content = _contents(row, ngrams, len(batch))
             count = np.bincount(row, minlength=len(batch))
             # Half of the order is enough to rule texts out.
@@ -140,7 +152,7 @@ def _find_shared(table: pa.Table) -> pa.Table:
 def _pack_sets(size: int):
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            row, ngrams = _ngram_sets(batch.column("text"), size)
+            row, ngrams = _ngram_sets(batch, size)
             content = _contents(row, ngrams, len(batch))
             first = np.searchsorted(row, np.arange(len(batch) + 1)).astype(np.int32)
             sets = pa.ListArray.from_arrays(pa.array(first), pa.array(ngrams.view(np.int64)))
@@ -213,7 +225,8 @@ def near_duplicates(documents: DataFrame, size: int = 5, percent: int = 75) -> D
     total = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     fragments = max(1, -(-total // FRAGMENT_BYTES))
     cut = documents.mapInArrow(_cut_into_fragments(size, fragments), _CUT)
-    counted = stored(cut.repartition(fragments, "fragment").groupBy("fragment").applyInArrow(_find_shared, _SHARED), "shared-ngrams")
+    with short_batches(spark):
+        counted = stored(cut.repartition(fragments, "fragment").groupBy("fragment").applyInArrow(_find_shared, _SHARED), "shared-ngrams")
     texts = counted.where("n is not null")
 
     shared = counted.where("n is null").groupBy("content").agg(F.count("*").alias("n_shared"))
@@ -224,7 +237,8 @@ def near_duplicates(documents: DataFrame, size: int = 5, percent: int = 75) -> D
     hopeful = classes.join(shared, "content", "left").where(100 * n_single <= (100 - percent) * F.col("n"))
     example = hopeful.select(F.col("example.doc_id").alias("example_id"), F.col("example.text_key").alias("example_key"))
     chosen = documents.join(example, documents.doc_id.eqNullSafe(example.example_id) & (documents.text_key == example.example_key), "left_semi")
-    sets = stored(chosen.select("text").mapInArrow(_pack_sets(size), "content long, n long, ngrams array<long>").dropDuplicates(["content"]), "ngram-sets")
+    with short_batches(spark):
+        sets = stored(chosen.select("text").mapInArrow(_pack_sets(size), "content long, n long, ngrams array<long>").dropDuplicates(["content"]), "ngram-sets")
 
     groups = components(_link_contents(sets, percent))
     grouped = classes.join(groups, classes.content == groups.node, "left").withColumn("group", F.coalesce("component", "content"))

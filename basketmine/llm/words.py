@@ -137,11 +137,11 @@ def split_words(texts: pa.Array, lower: bool = False) -> Words:
     return Words(data, offsets, start, end, np.searchsorted(start, offsets))
 
 
-def slices(batches: Iterator[pa.RecordBatch], text: str = "text") -> Iterator[pa.RecordBatch]:
-    """The same rows in runs of about ``SLICE_BYTES`` of text, to bound memory."""
+def slices(batches: Iterator[pa.RecordBatch], text: str = "text", limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """The same rows in runs of about ``limit`` bytes of text, to bound memory."""
     for batch in batches:
         size = pc.binary_length(batch.column(text)).fill_null(0).to_numpy(zero_copy_only=False)
-        part = np.cumsum(size, dtype=np.int64) // SLICE_BYTES
+        part = np.cumsum(size, dtype=np.int64) // limit
         cuts = [0, *(np.flatnonzero(np.diff(part)) + 1), len(part)]
         for a, b in zip(cuts, cuts[1:]):
             if b > a:

@@ -1,5 +1,6 @@
 import hashlib
 import os
+import tracemalloc
 import zlib
 from collections import Counter, defaultdict
 
@@ -43,6 +44,19 @@ def test_near_duplicates_match_all_pairs(spark, monkeypatch, fragment_bytes):
     assert sorted(map(key, got)) == sorted(map(key, want))
 
 
+def test_hashing_many_texts_takes_little_memory():
+    batch = pa.RecordBatch.from_pydict({"text": [sentence(i, 2000) for i in range(150)]})
+    jaccard_join._ngram_sets(batch.slice(0, 1), 5)
+    tracemalloc.start()
+    row, ngrams = jaccard_join._ngram_sets(batch, 5)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert batch.nbytes > 1_500_000 and peak < 20 * batch.nbytes
+    alone = [jaccard_join._ngram_sets(batch.slice(i, 1), 5)[1] for i in range(len(batch))]
+    assert ngrams.tolist() == np.concatenate(alone).tolist()
+    assert np.bincount(row).tolist() == [len(x) for x in alone]
+
+
 def test_one_document_of_each_group_stays(spark):
     kept = jaccard_join.keep_one_per_group(documents(spark))
     assert kept.columns == documents(spark).columns
