@@ -13,11 +13,11 @@ from __future__ import annotations
 import datetime
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketmine.functions.time import utc_day
-from basketmine.operators.purchases import assemble_baskets, dedupe_lines, with_clean_item
+from basketmine.operators.purchases import LINE_COLUMNS, assemble_baskets, dedupe_lines, with_clean_item
 from basketmine.session import materialize, new_work_dir
 from basketmine.sources.keyed_table import KeyedTable
 from basketmine.sources.tables import read_table
@@ -37,18 +37,38 @@ BASKET_SCHEMA = (
 LATEST_SCHEMA = "user_id bigint, basket_id bigint, basket_ts timestamp, items array<string>, is_new boolean, replaces boolean"
 
 
+def _midnight(date: datetime.date) -> Column:
+    return F.lit(datetime.datetime.combine(date, datetime.time(), datetime.timezone.utc))
+
+
+def _by_batch(lines: DataFrame, starts: list[datetime.date]) -> DataFrame:
+    """The lines that arrived since the first of ``starts``, in one folder per batch, so
+    that a backlog of many batches is read once and not once for each."""
+    batch = F.lit(str(starts[0]))
+    for start in starts[1:]:
+        batch = F.when(F.col("ingest_ts") >= _midnight(start), str(start)).otherwise(batch)
+    path = new_work_dir(lines.sparkSession, "lines-by-batch")
+    lines.where(F.col("ingest_ts") >= _midnight(starts[0])).select(*LINE_COLUMNS, batch.alias("batch")).write.partitionBy("batch").parquet(path)
+    return lines.sparkSession.read.schema(f"{LINE_SCHEMA}, batch string").parquet(path)
+
+
 def _merge_dates(lines: DataFrame, seen: KeyedTable, target: KeyedTable, apply: Callable[[DataFrame, str], None]) -> None:
     """Call ``apply`` with the newly delivered lines of each batch that is not final in
     ``target``.  A batch bears the name of its first date."""
     dates = sorted(r["d"] for r in lines.select(utc_day(F.col("ingest_ts")).alias("d")).distinct().collect())
     done = target.batches()
     waiting = [d for d in dates if not done or str(d) >= done[-1]]
-    for k in range(0, len(waiting), DATES_AT_ONCE):
-        days = waiting[k : k + DATES_AT_ONCE]
-        first, last = (F.lit(datetime.datetime.combine(d, datetime.time(), datetime.timezone.utc)) for d in (days[0], days[-1]))
+    starts = waiting[::DATES_AT_ONCE]
+    if len(starts) > 1:
+        lines = _by_batch(lines, starts)
+    for start, following in zip(starts, [*starts[1:], None]):
         # A plain range of ingest_ts reaches the scan, which skips the files and row groups of other days.
-        arrived = lines.where((F.col("ingest_ts") >= first) & (F.col("ingest_ts") < last + F.expr("interval 24 hours")))
-        apply(seen.insert(str(days[0]), dedupe_lines(arrived)), str(days[0]))
+        arrived = lines.where(F.col("ingest_ts") >= _midnight(start))
+        if following is not None:
+            arrived = arrived.where(F.col("ingest_ts") < _midnight(following))
+        if len(starts) > 1:
+            arrived = arrived.where(F.col("batch") == str(start))
+        apply(seen.insert(str(start), dedupe_lines(arrived)), str(start))
 
 
 def incremental_item_counts_batches(lines: DataFrame, state: str) -> DataFrame:
