@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Characters stripped from both ends of a line or an item: U+0000 to U+0020.
-EDGE_CHARS = "[\\x00-\\x20]"
+EDGE_CHARS = "".join(map(chr, range(0x21)))
 # Characters that separate tokens inside a line: space, tab, CR, LF, VT, FF.
 SEPARATORS = "[ \\t\\r\\n\\x0B\\f]+"
 
@@ -14,10 +14,10 @@ SEPARATORS = "[ \\t\\r\\n\\x0B\\f]+"
 def strip_edges(col: Column) -> Column:
     """Remove characters U+0000-U+0020 from both ends of a string.
 
-    Spark's ``trim`` removes only spaces, so tabs and carriage returns would
-    survive and produce empty tokens.
+    Left to itself Spark's ``trim`` removes only spaces, so tabs and carriage
+    returns would survive and produce empty tokens.
     """
-    return F.regexp_replace(col, f"^{EDGE_CHARS}+|{EDGE_CHARS}+\\z", "")
+    return F.btrim(col, F.lit(EDGE_CHARS))
 
 
 def split_tokens(line: Column) -> Column:

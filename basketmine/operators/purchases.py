@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketmine.functions.time import utc_day, utc_month
@@ -18,11 +18,12 @@ def dedupe_lines(lines: DataFrame) -> DataFrame:
     Redeliveries repeat a line with a later ``ingest_ts``; should two rows
     share a key yet differ elsewhere, the earliest delivery (then the smallest
     values) wins, so the result never depends on arrival order in the files.
-    A key has only a handful of deliveries, so the shuffle on it is even.
+    A key has only a handful of deliveries, so the shuffle on it is even, and
+    there is little to combine before it: lines are sorted once, after it.
     """
     rest = [c for c in LINE_COLUMNS if c != "line_key"]
     first = F.min(F.struct(F.col("ingest_ts"), *[F.col(c) for c in rest if c != "ingest_ts"])).alias("_first")
-    grouped = lines.groupBy("line_key").agg(first, F.count(F.lit(1)).cast("int").alias("n_deliveries"))
+    grouped = lines.repartition("line_key").groupBy("line_key").agg(first, F.count(F.lit(1)).cast("int").alias("n_deliveries"))
     return grouped.select("line_key", *[F.col(f"_first.{c}").alias(c) for c in rest], "n_deliveries")
 
 
@@ -32,22 +33,23 @@ def with_clean_item(lines: DataFrame) -> DataFrame:
     return lines.withColumn("clean_item", clean_item(F.col("item")))
 
 
-def assemble_baskets(lines: DataFrame) -> DataFrame:
+def assemble_baskets(lines: DataFrame, *more: Column) -> DataFrame:
     """One row per checkout from deduplicated lines:
-    (basket_id, user_id, store_id, basket_ts, items, n_lines).
+    (basket_id, user_id, store_id, basket_ts, items, n_lines), and the aggregates ``more``.
 
     ``items`` are the distinct clean items in code-point order (possibly
     empty); ``basket_ts`` is the earliest scan.  A basket has at most a few
-    hundred lines, so collecting its item set is bounded; the set collection
-    is partial on the map side.
+    hundred lines, so collecting its item set is bounded.  They are brought
+    together first: sets of one or two lines each would only swell the shuffle.
     """
-    cleaned = with_clean_item(lines)
+    cleaned = with_clean_item(lines).repartition("basket_id")
     return cleaned.groupBy("basket_id").agg(
         F.max("user_id").alias("user_id"),
         F.max("store_id").alias("store_id"),
         F.min("event_ts").alias("basket_ts"),
         F.array_sort(F.collect_set("clean_item")).alias("items"),
         F.count(F.lit(1)).cast("int").alias("n_lines"),
+        *more,
     )
 
 

@@ -1,7 +1,7 @@
 """A table of rows by key in shared storage that batches insert into, merge into or replace.
 
-Rows are hashed by key into buckets, and a batch reads and rewrites only the
-buckets its keys fall into.  Every batch writes new files and then commits a
+Rows are hashed by key into buckets.  A merge reads and rewrites only the
+buckets its keys fall into; an insertion reads all keys and only adds files.  Every batch writes new files and then commits a
 small version file that names the files of each bucket.  Nothing is
 overwritten: readers follow the newest version, a batch that is run again
 starts from the version before it, and one that stopped part way leaves no
@@ -30,6 +30,7 @@ class KeyedTable:
     def __init__(self, spark: SparkSession, path: str, key: str | list[str], schema: str, n_buckets: int | None = None):
         self.spark, self.path, self.schema = spark, path.rstrip("/"), schema
         self.key = [key] if isinstance(key, str) else key
+        self.columns = spark.createDataFrame([], schema).columns
         self._hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
         self._files = self._hadoop.Path(self.path).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
         wanted = n_buckets or int(spark.conf.get(BUCKETS_SETTING, str(N_BUCKETS)))
@@ -77,7 +78,7 @@ class KeyedTable:
 
     def _in_buckets(self, rows: DataFrame) -> DataFrame:
         bucket = F.pmod(F.xxhash64(*self.key), F.lit(self.n_buckets))
-        return rows.select(*self.spark.createDataFrame([], self.schema).columns, bucket.alias("bucket"))
+        return rows.select(*self.columns, bucket.alias("bucket"))
 
     def _write(self, rows: DataFrame) -> dict[str, dict[str, list[str]]]:
         """Write ``rows`` into new files by bucket and value of the column ``rows``; their folders by both.
@@ -106,11 +107,10 @@ class KeyedTable:
     def insert(self, batch: str, rows: DataFrame) -> DataFrame:
         """Add the rows whose key the table does not hold yet, and return them.  Keys of ``rows`` are unique."""
         old = self.version(before=batch)["buckets"]
-        rows = self._in_buckets(rows).persist()
-        touched = self._touched(rows)
-        known = self._read({b: old[b] for b in touched if b in old}).select(*self.key)
-        added = self._write(rows.join(known, self.key, "left_anti").withColumn("rows", F.lit("new"))).get("new", {})
-        rows.unpersist()
+        rows = self._in_buckets(rows)
+        if old:
+            rows = rows.join(self._read(old).select(*self.key), self.key, "left_anti")
+        added = self._write(rows.withColumn("rows", F.lit("new"))).get("new", {})
         buckets = old | {b: old.get(b, []) + folders for b, folders in added.items()}
         full = {b: folders for b, folders in buckets.items() if len(folders) > MAX_FILES}
         if full:

@@ -65,8 +65,7 @@ class BasketState:
         self.now = max(self.before, latest)
         fresh = self.lines.insert(batch, dedupe_lines(frame.where("line_key is not null")))
         on_time = fresh.where(~is_late(fresh))
-        last = on_time.groupBy("basket_id").agg(F.max(F.unix_micros("event_ts")).alias("last_us"))
-        new = assemble_baskets(on_time).join(last, "basket_id")
+        new = assemble_baskets(on_time, F.max(F.unix_micros("event_ts")).alias("last_us"))
         new = new.withColumn("old_ts", F.lit(None).cast("timestamp")).withColumn("is_new", F.lit(True))
         self.baskets.merge(batch, new, _join_halves, note=self.now)
         return fresh
