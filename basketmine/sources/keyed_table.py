@@ -84,9 +84,12 @@ class KeyedTable:
         """Write ``rows`` into new files by bucket and value of the column ``rows``; their folders by both.
 
         A large bucket is written by several tasks, so no task grows with the table.
+        A single bucket is written as its rows lie: there is nothing to bring together.
         """
         folder = uuid.uuid4().hex
-        rows.hint("rebalance", F.col("bucket")).write.partitionBy("rows", "bucket").parquet(f"{self.path}/data/{folder}")
+        if self.n_buckets > 1:
+            rows = rows.hint("rebalance", F.col("bucket"))
+        rows.write.partitionBy("rows", "bucket").parquet(f"{self.path}/data/{folder}")
         written = {}
         for value in self._names(f"data/{folder}"):
             for name in self._names(f"data/{folder}/{value}") if "=" in value else []:

@@ -34,6 +34,8 @@ DAY = 24 * HOUR
 
 COUNTS_SCHEMA = "item string, n_lines bigint, units bigint, last_event_ts timestamp"
 DAILY_SCHEMA = "day date, item string, n_lines bigint, n_baskets bigint, units bigint"
+# What the jobs here need of a line once its first delivery is known.
+LINE_SCHEMA = "line_key bigint, basket_id bigint, item string, qty int, event_ts timestamp, ingest_ts timestamp"
 LATE_SCHEMA = "line_key bigint, basket_id bigint, item string, event_ts timestamp, ingest_ts timestamp, lag_seconds bigint"
 
 # Far-future time carried by the end-of-input row.
@@ -78,7 +80,8 @@ def follow_first_deliveries(
     """Read all lines landed so far; after each micro-batch call ``handle`` with the
     table of all lines, those not delivered before, the latest scan read with
     the batch (microseconds) and the batch's name."""
-    lines = KeyedTable(spark, state, "line_key", PURCHASE_LINES_SCHEMA)
+    # Lines are only ever added, and all keys are read each time: buckets would not save any work.
+    lines = KeyedTable(spark, state, "line_key", LINE_SCHEMA, n_buckets=1)
 
     def apply(frame: DataFrame, batch_id: int) -> None:
         batch = f"{batch_id:012d}"
@@ -136,11 +139,14 @@ def run_late_line_quarantine(spark: SparkSession, landing: str, output: str, che
 # -- daily counts ------------------------------------------------------------------------------
 def daily_item_counts(firsts: DataFrame) -> DataFrame:
     """Per UTC day of scan and item, on-time lines, baskets and units:
-    (day, item, n_lines, n_baskets, units).  A basket counts once per item."""
+    (day, item, n_lines, n_baskets, units).  A basket counts once per item.
+
+    Lines of a basket are brought together first: few of them share an item, so
+    there is little to add up before that, and much after it.
+    """
     on_time = with_clean_item(firsts.where(~is_late(firsts))).where("clean_item is not null")
-    per_basket = on_time.groupBy(utc_day(F.col("event_ts")).alias("day"), F.col("clean_item").alias("item"), "basket_id").agg(
-        F.count(F.lit(1)).alias("n_lines"), F.sum("qty").alias("units")
-    )
+    on_time = on_time.select(utc_day(F.col("event_ts")).alias("day"), F.col("clean_item").alias("item"), "basket_id", "qty")
+    per_basket = on_time.repartition("basket_id").groupBy("day", "item", "basket_id").agg(F.count(F.lit(1)).alias("n_lines"), F.sum("qty").alias("units"))
     return per_basket.groupBy("day", "item").agg(
         F.sum("n_lines").cast("long").alias("n_lines"),
         F.count(F.lit(1)).alias("n_baskets"),

@@ -122,6 +122,12 @@ def test_a_large_bucket_is_written_by_several_tasks(spark, scratch):
         spark.conf.unset(setting)
 
 
+def test_rows_of_a_single_bucket_are_written_where_they_lie(spark, scratch):
+    table = KeyedTable(spark, scratch, "k", "k long", n_buckets=1)
+    assert len(table.insert("00", spark.range(0, 1000, 1, 4).withColumnRenamed("id", "k")).inputFiles()) == 4
+    assert table.read().count() == 1000
+
+
 def test_counts_and_late_lines_of_a_stream_with_several_files_a_batch(spark, scratch):
     land(spark, scratch, [2, 3, 4, 6, 8])
     run = lambda job, name: [tuple(r) for r in job(spark, f"{scratch}/landing/*", f"{scratch}/{name}", f"{scratch}/{name}-checkpoint", files_per_batch=2).collect()]
